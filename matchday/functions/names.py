@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
+# Ship this module's code with the UDF so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def normalize_text(s: str | None) -> str | None:
     """NFC, full lower-casing, each white-space run to one space, trimmed."""
     if s is None:
