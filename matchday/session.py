@@ -62,3 +62,37 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job``."""
     return f"{state_root(spark)}/matchday/{job}/run-{uuid.uuid4().hex}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small marker file (no Spark job), replacing an older one."""
+    p, fs = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_markers(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Name and text of every marker file in ``folder`` (empty if none)."""
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return {}
+    jvm = spark.sparkContext._jvm
+    out = {}
+    for status in fs.listStatus(p):
+        if status.isFile():
+            stream = fs.open(status.getPath())
+            try:
+                data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+            finally:
+                stream.close()
+            out[status.getPath().getName()] = bytes(data).decode("utf-8")
+    return out
