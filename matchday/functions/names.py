@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 # Ship this module's code with the UDF so executors need no installed copy.
@@ -23,7 +24,7 @@ def normalize_text(s: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFC", s).lower().split())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _normalize(names: pd.Series) -> pd.Series:
     return names.map(lambda s: normalize_text(s) if isinstance(s, str) else None)
 

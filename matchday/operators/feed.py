@@ -188,11 +188,13 @@ def matching_tags(rules: Column, annotations: Column | str = "annotations") -> C
     return F.transform(matched, lambda r: r["tag"])
 
 
-def topic_records(posts: DataFrame) -> DataFrame:
+def topic_records(posts: DataFrame, *extra: str) -> DataFrame:
     """Keyed topic records: id, tweet and created_at as JSON string literals,
-    key equal to id, and the athletes as JSON string literals."""
+    key equal to id, and the athletes as JSON string literals. ``extra``
+    columns of the posts are carried along."""
     return posts.select(
         "line_id",
+        *extra,
         json_literal("tweet_id").alias("key"),
         json_literal("tweet_id").alias("id"),
         json_literal("text").alias("tweet"),

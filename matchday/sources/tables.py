@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 # Declared schemas of the landed tables. Streams need them up front, and
 # batch reads use them so that a drifting file fails instead of silently
 # changing a model.
-TABLE_SCHEMAS: dict[str, StructType] = {
-    name: StructType.fromDDL(ddl)
+TABLE_SCHEMAS: dict[str, str] = {
+    name: ddl
     for name, ddl in {
         "feed_lines": "line_id bigint, received_at timestamp, source_file string, value string",
         "feed_rules": "rule_id int, tag string, "
@@ -43,8 +44,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read a landed table as an unbounded stream of its files."""
+    """Read a landed table as an unbounded stream of its files.
+
+    A table landed as a folder is watched for new files; a table landed as a
+    single file is read through a glob that matches exactly that file, since
+    a file stream needs a folder or a pattern.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if os.path.isfile(path):
+        folder, file_name = path.rsplit("/", 1)
+        path = f"{folder}/{{{file_name}}}"
+    return reader.parquet(path)
