@@ -1,8 +1,11 @@
 """Captured change feeds (insert/update/delete per key, ordered by lsn).
 
-Redelivered changes share their lsn and count once. For each key the
-change with the greatest lsn decides, whatever order changes arrive in;
-a delete leaves a tombstone so that a late, older change cannot bring the
+A redelivered change repeats its lsn and content (only the capture time
+differs) and counts once. For each key the change with the greatest lsn
+decides, whatever order changes arrive in; should one key carry two
+different changes with the same lsn, the ordering continues over the
+change time and values so that the result never depends on arrival. A
+delete leaves a tombstone so that a late, older change cannot bring the
 row back.
 """
 
@@ -15,17 +18,18 @@ from pyspark.sql.window import Window
 DELETE = "d"
 
 
-def distinct_changes(changes: DataFrame, seq: str = "lsn") -> DataFrame:
-    return changes.dropDuplicates([seq])
+def distinct_changes(changes: DataFrame, content: list[str]) -> DataFrame:
+    """One row per change: copies agree on every ``content`` column."""
+    return changes.dropDuplicates(content)
 
 
 def latest_per_key(changes: DataFrame, key: str, seq: str, cols: list[str]) -> DataFrame:
     """The change with the greatest ``seq`` per key, tombstones included.
 
-    ``max_by`` combines map-side, so a key with very many changes is
-    reduced before the shuffle.
+    The winner is the greatest struct led by ``seq``; ``max`` combines
+    map-side, so a key with very many changes is reduced before the shuffle.
     """
-    winner = F.max_by(F.struct(*[F.col(c) for c in [seq, "op", *cols]]), F.col(seq))
+    winner = F.max(F.struct(*[F.col(c) for c in [seq, *cols, "op"]]))
     return changes.groupBy(key).agg(winner.alias("w")).select(key, "w.*")
 
 
@@ -36,7 +40,7 @@ def apply_changes(table: DataFrame | None, changes: DataFrame, key: str, seq: st
     The state has ``key, seq, op, *cols``; replaying a batch leaves it
     unchanged because the same lsn wins again.
     """
-    batch = distinct_changes(changes, seq).select(key, seq, "op", *cols)
+    batch = changes.select(key, seq, "op", *cols).dropDuplicates()
     merged = batch if table is None else table.select(key, seq, "op", *cols).unionByName(batch)
     return latest_per_key(merged, key, seq, cols).select(key, seq, "op", *cols)
 
@@ -57,7 +61,7 @@ def history_from_changes(changes: DataFrame, key: str, seq: str, time_col: str,
     latest non-delete change, so comparing with the previous change is
     enough. A version ends at the next opening or closing change.
     """
-    w = Window.partitionBy(key).orderBy(seq)
+    w = Window.partitionBy(key).orderBy(seq, time_col, *check, "op")
     prev_op = F.lag("op").over(w)
     same = F.lit(True)
     for c in check:

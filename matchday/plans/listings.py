@@ -20,7 +20,7 @@ from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history,
 from matchday.operators.hybrid import overlay
 from matchday.operators.incremental import upsert
 from matchday.plans.common import table
-from matchday.plans.lookups import calendar_from_lines
+from matchday.plans.lookups import LOAD_CALENDAR_SQL, calendar_from_lines
 from matchday.session import new_run_dir
 
 LISTING_COLUMNS = [
@@ -288,11 +288,13 @@ def event_ticket_supply(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     totals = per_event.groupBy("tickets").agg(F.count(F.lit(1)).alias("events"))
     above = Window.orderBy(F.col("tickets").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = totals.where(F.col("tickets").isNotNull()).select(
-        "tickets", (F.coalesce(F.sum("events").over(above), F.lit(0)) + 1).cast("int").alias("rank")
+    # Events without a ticket total rank after every event with one.
+    ranks = totals.select(
+        F.col("tickets").alias("_t"),
+        (F.coalesce(F.sum("events").over(above), F.lit(0)) + 1).cast("int").alias("rank"),
     )
-    return per_event.join(ranks, "tickets", "left").select(
-        "eventid", "listings", "sellers", "tickets", F.coalesce("rank", F.lit(1)).alias("rank")
+    return per_event.join(ranks, F.col("tickets").eqNullSafe(F.col("_t"))).select(
+        "eventid", "listings", "sellers", "tickets", "rank"
     )
 
 
@@ -382,3 +384,114 @@ def sample_listings(spark: SparkSession, tables_dir: str, fraction: float = SAMP
     live = latest_extract(spark, tables_dir)
     u = F.pmod(F.xxhash64(F.lit(seed), "listid"), F.lit(_SAMPLE_BUCKETS))
     return live.where(u < F.lit(int(fraction * _SAMPLE_BUCKETS))).select("run_ts", *LISTING_COLUMNS)
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------
+# The history is stated in closed form: a version starts at a run where
+# the listing's Type 2 columns differ (null-safely) from its previous
+# extract row, and ends where the next version starts.
+
+_T1_HASH = (
+    "md5(concat_ws('-', coalesce(CAST(numtickets AS VARCHAR), '_dbt_utils_surrogate_key_null_'), "
+    "coalesce(CAST(priceperticket AS VARCHAR), '_dbt_utils_surrogate_key_null_'), "
+    "coalesce(CAST(totalprice AS VARCHAR), '_dbt_utils_surrogate_key_null_'), "
+    "coalesce(strftime(listtime, '%Y-%m-%d %H:%M:%S'), '_dbt_utils_surrogate_key_null_')))"
+)
+
+LISTING_HISTORY_SNAPSHOT_SQL = f"""
+WITH s AS (SELECT DISTINCT * FROM listing_states),
+o AS (SELECT *, row_number() OVER w AS rn, lag(sellerid) OVER w AS ps, lag(eventid) OVER w AS pe,
+             lag(dateid) OVER w AS pd
+      FROM s WINDOW w AS (PARTITION BY listid ORDER BY run_ts)),
+v AS (SELECT * FROM o WHERE rn = 1 OR ps IS DISTINCT FROM sellerid OR pe IS DISTINCT FROM eventid
+                            OR pd IS DISTINCT FROM dateid)
+SELECT CAST(listid AS VARCHAR) || '-' || strftime(run_ts, '%Y%m%d%H%M%S') AS listing_key,
+       listid, sellerid, eventid, dateid, numtickets, priceperticket, totalprice, listtime,
+       {_T1_HASH} AS t1_key,
+       md5(CAST(listid AS VARCHAR) || '|' || strftime(run_ts, '%Y-%m-%d %H:%M:%S')) AS dbt_scd_id,
+       run_ts AS dbt_updated_at, run_ts AS dbt_valid_from,
+       lead(run_ts) OVER (PARTITION BY listid ORDER BY run_ts) AS dbt_valid_to
+FROM v
+"""
+
+LISTINGS_AS_OF_SQL = f"""
+SELECT listid, listing_key, sellerid, eventid, dateid, numtickets, priceperticket
+FROM ({LISTING_HISTORY_SNAPSHOT_SQL})
+WHERE dbt_valid_from <= TIMESTAMP '{DEFAULT_AS_OF}'
+  AND (dbt_valid_to IS NULL OR TIMESTAMP '{DEFAULT_AS_OF}' < dbt_valid_to)
+"""
+
+_LIVE = "SELECT DISTINCT * FROM listing_states WHERE run_ts = (SELECT max(run_ts) FROM listing_states)"
+
+DIM_LISTING_REBUILD_SQL = f"""
+WITH t AS ({LISTING_HISTORY_SNAPSHOT_SQL}),
+s AS (SELECT listid AS s_listid, numtickets AS s_numtickets, priceperticket AS s_priceperticket,
+             totalprice AS s_totalprice, listtime AS s_listtime, {_T1_HASH} AS s_h FROM ({_LIVE})),
+j AS (SELECT t.*, s.*, coalesce(t.dbt_valid_to IS NULL AND t.t1_key <> s.s_h, false) AS c
+      FROM t LEFT JOIN s ON s.s_listid = t.listid)
+SELECT listing_key, listid, sellerid, eventid, dateid,
+       CASE WHEN c THEN s_numtickets ELSE numtickets END AS numtickets,
+       CASE WHEN c THEN s_priceperticket ELSE priceperticket END AS priceperticket,
+       CASE WHEN c THEN s_totalprice ELSE totalprice END AS totalprice,
+       CASE WHEN c THEN s_listtime ELSE listtime END AS listtime,
+       CASE WHEN c THEN (SELECT max(run_ts) FROM listing_states) ELSE dbt_updated_at END AS dbt_updated_at,
+       dbt_valid_from, dbt_valid_to
+FROM j
+"""
+
+LISTING_LATEST_STATE_SQL = """
+SELECT listid, sellerid, eventid, dateid, numtickets, priceperticket, totalprice, listtime, run_ts AS last_run_ts
+FROM (SELECT DISTINCT * FROM listing_states)
+QUALIFY row_number() OVER (PARTITION BY listid ORDER BY run_ts DESC) = 1
+"""
+
+LISTING_CHANGES_PER_RUN_SQL = """
+WITH s AS (SELECT DISTINCT * FROM listing_states),
+runs AS (SELECT run_ts, lag(run_ts) OVER (ORDER BY run_ts) AS prev_run FROM (SELECT DISTINCT run_ts FROM s)),
+cur AS (SELECT s.*, runs.prev_run FROM s JOIN runs USING (run_ts)),
+prev AS (SELECT s.*, runs.run_ts AS next_run FROM s JOIN runs ON runs.prev_run = s.run_ts),
+j AS (SELECT coalesce(c.run_ts, p.next_run) AS run_ts,
+             CASE WHEN p.listid IS NULL THEN 'new'
+                  WHEN c.listid IS NULL THEN 'deleted'
+                  WHEN c.sellerid IS DISTINCT FROM p.sellerid OR c.eventid IS DISTINCT FROM p.eventid
+                       OR c.dateid IS DISTINCT FROM p.dateid THEN 'type2'
+                  WHEN c.numtickets IS DISTINCT FROM p.numtickets OR c.priceperticket IS DISTINCT FROM p.priceperticket
+                       OR c.totalprice IS DISTINCT FROM p.totalprice OR c.listtime IS DISTINCT FROM p.listtime THEN 'type1'
+                  ELSE 'unchanged' END AS change
+      FROM cur c FULL JOIN prev p ON c.run_ts = p.next_run AND c.listid = p.listid)
+SELECT run_ts, change, count(*) AS listings FROM j GROUP BY 1, 2
+"""
+
+SELLER_LISTING_SUMMARY_SQL = f"""
+SELECT sellerid, count(listid) AS listings, sum(numtickets) AS tickets,
+       CAST(sum(totalprice) AS DECIMAL(22, 2)) AS total_value, max(priceperticket) AS max_price
+FROM ({_LIVE}) GROUP BY sellerid
+"""
+
+EVENT_TICKET_SUPPLY_SQL = f"""
+SELECT eventid, listings, sellers, tickets,
+       CAST(rank() OVER (ORDER BY tickets DESC NULLS LAST) AS INTEGER) AS rank
+FROM (SELECT eventid, count(listid) AS listings, count(DISTINCT sellerid) AS sellers,
+             sum(numtickets) AS tickets FROM ({_LIVE}) GROUP BY eventid)
+"""
+
+LISTING_CALENDAR_ROLLUP_SQL = f"""
+SELECT c.year, c.month, count(l.listid) AS listings, sum(l.numtickets) AS tickets,
+       count(*) FILTER (WHERE c.holiday) AS holiday_listings
+FROM ({_LIVE}) l LEFT JOIN ({LOAD_CALENDAR_SQL}) c ON c.dateid = l.dateid
+GROUP BY 1, 2
+"""
+
+LISTING_SOURCE_CHECKS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM listing_states),
+cal AS ({LOAD_CALENDAR_SQL}),
+rows AS (SELECT run_ts, count(*) AS rows FROM listing_states GROUP BY run_ts)
+SELECT d.run_ts, any_value(rows.rows) AS rows, count(DISTINCT d.listid) AS listings,
+       any_value(rows.rows) - count(DISTINCT d.listid) AS repeated_rows,
+       count(DISTINCT d.listid) FILTER (WHERE d.sellerid IS NULL) AS null_sellerid,
+       count(DISTINCT d.listid) FILTER (WHERE d.eventid IS NULL) AS null_eventid,
+       count(DISTINCT d.listid) FILTER (WHERE cal.dateid IS NULL) AS unknown_dateid,
+       count(DISTINCT d.listid) FILTER (WHERE d.totalprice <> d.numtickets * d.priceperticket) AS total_mismatch
+FROM d JOIN rows USING (run_ts) LEFT JOIN cal ON cal.dateid = d.dateid
+GROUP BY d.run_ts
+"""

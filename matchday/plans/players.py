@@ -255,7 +255,9 @@ def player_team_stints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- change feed ---------------------------------------------------------
 
-PLAYER_CHANGE_COLUMNS = ["name", "team_id", "changed_at"]
+PLAYER_CHANGE_COLUMNS = ["changed_at", "name", "team_id"]
+# Columns that identify one change; redelivered copies agree on all of them.
+CHANGE_CONTENT = ["lsn", "op", "id", "name", "team_id", "changed_at"]
 
 
 def changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,7 +288,7 @@ def apply_player_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def player_history_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type 2 player history at change-time precision from the change feed."""
-    feed = distinct_changes(changes(spark, tables_dir))
+    feed = distinct_changes(changes(spark, tables_dir), CHANGE_CONTENT)
     return history_from_changes(feed, "id", "lsn", "changed_at", ["name", "team_id"]).select(
         "id", "lsn", "name", "team_id", "valid_from", "valid_to"
     )
@@ -294,7 +296,125 @@ def player_history_from_changes(spark: SparkSession, tables_dir: str) -> DataFra
 
 def players_as_of_changes(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_CHANGES_AS_OF) -> DataFrame:
     """The players table as it stood at ``as_of`` (UTC), from the change feed."""
-    feed = distinct_changes(changes(spark, tables_dir)).where(
+    feed = distinct_changes(changes(spark, tables_dir), CHANGE_CONTENT).where(
         F.col("changed_at") <= F.lit(as_of).cast("timestamp")
     )
-    return live_rows(latest_per_key(feed, "id", "lsn", ["name", "team_id"])).select("id", "name", "team_id", "lsn")
+    return live_rows(latest_per_key(feed, "id", "lsn", PLAYER_CHANGE_COLUMNS)).select("id", "name", "team_id", "lsn")
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------
+# Closed form of the history: runs are numbered; a version starts where an
+# id is absent from the previous run or its name or team differs from it,
+# spans the following runs with equal values, and closes at the first run
+# after that span (where the id is absent or changed).
+
+PLAYER_HISTORY_SNAPSHOT_SQL = """
+WITH runs AS (SELECT run_ts, row_number() OVER (ORDER BY run_ts) AS r
+              FROM (SELECT DISTINCT run_ts FROM player_states)),
+s AS (SELECT DISTINCT p.id, p.name, p.team_id, runs.r FROM player_states p JOIN runs USING (run_ts)),
+o AS (SELECT *, lag(r) OVER w AS pr, lag(name) OVER w AS pn, lag(team_id) OVER w AS pt
+      FROM s WINDOW w AS (PARTITION BY id ORDER BY r)),
+g AS (SELECT *, sum(CASE WHEN pr IS NULL OR pr <> r - 1 OR pn IS DISTINCT FROM name
+                         OR pt IS DISTINCT FROM team_id THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY id ORDER BY r ROWS UNBOUNDED PRECEDING) AS grp
+      FROM o),
+v AS (SELECT id, grp, min(r) AS r0, max(r) AS r1, any_value(name) AS name, any_value(team_id) AS team_id
+      FROM g GROUP BY id, grp)
+SELECT v.id, v.name, v.team_id,
+       md5(CAST(v.id AS VARCHAR) || '|' || strftime(a.run_ts, '%Y-%m-%d %H:%M:%S')) AS dbt_scd_id,
+       a.run_ts AS dbt_updated_at, a.run_ts AS dbt_valid_from, b.run_ts AS dbt_valid_to
+FROM v JOIN runs a ON a.r = v.r0 LEFT JOIN runs b ON b.r = v.r1 + 1
+"""
+
+_PLAYER_KEY = (
+    "md5(concat_ws('-', coalesce(CAST(h.id AS VARCHAR), '_dbt_utils_surrogate_key_null_'), "
+    "coalesce(h.name, '_dbt_utils_surrogate_key_null_'), coalesce(t.team, '_dbt_utils_surrogate_key_null_')))"
+)
+
+DIM_PLAYERS_REBUILD_SQL = f"""
+SELECT {_PLAYER_KEY} AS player_key, h.id AS player_id, h.name AS player_name, t.team,
+       h.dbt_updated_at, h.dbt_valid_from, h.dbt_valid_to
+FROM ({PLAYER_HISTORY_SNAPSHOT_SQL}) h LEFT JOIN teams t ON t.id = h.team_id
+"""
+
+# Each version reaches the appended dimension in the run that inserts it,
+# while it is still open; later closures never reach loaded rows.
+DIM_PLAYERS_SQL = f"""
+SELECT player_key, player_id, player_name, team, dbt_updated_at, dbt_valid_from,
+       CAST(NULL AS TIMESTAMP) AS dbt_valid_to
+FROM ({DIM_PLAYERS_REBUILD_SQL})
+"""
+
+DIM_PLAYERS_INTEGRITY_SQL = f"""
+SELECT player_id, count(*) AS open_rows, count(DISTINCT player_key) AS distinct_keys,
+       min(dbt_valid_from) AS first_from, max(dbt_valid_from) AS last_from
+FROM ({DIM_PLAYERS_SQL}) GROUP BY player_id HAVING count(*) >= 2
+"""
+
+PLAYERS_CURRENT_SQL = f"""
+SELECT h.id, h.name, h.team_id, t.team, h.dbt_valid_from
+FROM ({PLAYER_HISTORY_SNAPSHOT_SQL}) h LEFT JOIN teams t ON t.id = h.team_id
+WHERE h.dbt_valid_to IS NULL
+"""
+
+PLAYERS_AS_OF_SQL = f"""
+SELECT h.id, h.name, h.team_id, t.team
+FROM ({PLAYER_HISTORY_SNAPSHOT_SQL}) h LEFT JOIN teams t ON t.id = h.team_id
+WHERE h.dbt_valid_from <= TIMESTAMP '{DEFAULT_AS_OF}'
+  AND (h.dbt_valid_to IS NULL OR TIMESTAMP '{DEFAULT_AS_OF}' < h.dbt_valid_to)
+"""
+
+PLAYER_CHANGE_CLASSES_SQL = """
+WITH runs AS (SELECT run_ts, row_number() OVER (ORDER BY run_ts) AS r
+              FROM (SELECT DISTINCT run_ts FROM player_states)),
+s AS (SELECT DISTINCT p.id, p.name, p.team_id, runs.r FROM player_states p JOIN runs USING (run_ts)),
+j AS (SELECT coalesce(c.r, p.r + 1) AS r,
+             coalesce(c.id, p.id) AS id,
+             CASE WHEN p.id IS NULL THEN 'new' WHEN c.id IS NULL THEN 'deleted'
+                  WHEN c.name IS NOT DISTINCT FROM p.name AND c.team_id IS NOT DISTINCT FROM p.team_id
+                  THEN 'unchanged' ELSE 'changed' END AS change
+      FROM s c FULL JOIN s p ON c.id = p.id AND c.r = p.r + 1)
+SELECT runs.run_ts, j.id, j.change FROM j JOIN runs USING (r)
+"""
+
+PLAYER_TEAM_STINTS_SQL = f"""
+WITH h AS ({PLAYER_HISTORY_SNAPSHOT_SQL}),
+m AS (SELECT *, CASE WHEN lag(dbt_valid_to) OVER w IS NULL OR lag(dbt_valid_to) OVER w <> dbt_valid_from
+                          OR lag(team_id) OVER w IS DISTINCT FROM team_id THEN 1 ELSE 0 END AS brk
+      FROM h WINDOW w AS (PARTITION BY id ORDER BY dbt_valid_from)),
+g AS (SELECT *, sum(brk) OVER (PARTITION BY id ORDER BY dbt_valid_from ROWS UNBOUNDED PRECEDING) AS st FROM m)
+SELECT id, any_value(team_id) AS team_id, min(dbt_valid_from) AS stint_start,
+       arg_max_null(dbt_valid_to, dbt_valid_from) AS stint_end, count(*) AS versions
+FROM g GROUP BY id, st
+"""
+
+_CHANGES = "SELECT DISTINCT ON (lsn, op, id, name, team_id, changed_at) * FROM player_changes"
+_LATEST_FIRST = (
+    "lsn DESC NULLS LAST, changed_at DESC NULLS LAST, name DESC NULLS LAST, "
+    "team_id DESC NULLS LAST, op DESC NULLS LAST"
+)
+
+APPLY_PLAYER_CHANGES_SQL = f"""
+SELECT id, name, team_id, lsn, changed_at FROM ({_CHANGES})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_LATEST_FIRST}) = 1 AND op <> 'd'
+"""
+
+PLAYERS_AS_OF_CHANGES_SQL = f"""
+SELECT id, name, team_id, lsn FROM ({_CHANGES})
+WHERE changed_at <= TIMESTAMPTZ '{DEFAULT_CHANGES_AS_OF}+00'
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_LATEST_FIRST}) = 1 AND op <> 'd'
+"""
+
+PLAYER_HISTORY_FROM_CHANGES_SQL = f"""
+WITH c AS (SELECT *, lag(op) OVER w AS pop, lag(name) OVER w AS pn, lag(team_id) OVER w AS pt
+           FROM ({_CHANGES}) WINDOW w AS (PARTITION BY id ORDER BY lsn NULLS FIRST, changed_at NULLS FIRST,
+                                                       name NULLS FIRST, team_id NULLS FIRST, op NULLS FIRST)),
+e AS (SELECT * FROM c WHERE CASE WHEN op = 'd' THEN pop IS NOT NULL AND pop <> 'd'
+                                 ELSE pop IS NULL OR pop = 'd' OR pn IS DISTINCT FROM name
+                                      OR pt IS DISTINCT FROM team_id END)
+SELECT id, lsn, name, team_id, valid_from, valid_to FROM (
+  SELECT id, lsn, op, name, team_id, changed_at AS valid_from,
+         lead(changed_at) OVER (PARTITION BY id ORDER BY lsn NULLS FIRST, changed_at NULLS FIRST,
+                                name NULLS FIRST, team_id NULLS FIRST, op NULLS FIRST) AS valid_to FROM e)
+WHERE op <> 'd'
+"""

@@ -426,3 +426,138 @@ def team_mentions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         .join(teams.select(F.col("id").alias("team_id"), "team"), "team_id", "left")
     )
     return with_team.groupBy("day", "team").agg(F.count(F.lit(1)).alias("mentions"))
+
+
+# --- reference SQL (DuckDB) stating what the queries above return ---------
+
+_MESSAGES = 'SELECT DISTINCT ON (topic, "partition", "offset") * FROM tweet_records'
+_MENTIONS = (
+    f"SELECT m.*, json_extract_string(p.player, '$') AS player "
+    f"FROM ({_MESSAGES}) m, unnest(m.players) AS p(player)"
+)
+
+FACT_TWEETS_SQL = f"""
+SELECT md5(concat_ws('-', coalesce(CAST(tweet_id AS VARCHAR), '_dbt_utils_surrogate_key_null_'),
+                          coalesce(player, '_dbt_utils_surrogate_key_null_'))) AS tweet_key,
+       tweet_id, tweet, player
+FROM (SELECT CAST(replace(m.id, '"', '') AS BIGINT) AS tweet_id, replace(m.tweet, '"', '') AS tweet,
+             replace(p.player, '"', '') AS player
+      FROM ({_MESSAGES}) m, unnest(m.players) AS p(player))
+"""
+
+EXPLODE_MENTIONS_SQL = f"""
+SELECT topic, "partition", "offset", CAST(pos AS INTEGER) AS position, player, ts
+FROM (SELECT topic, "partition", "offset", ts, unnest(players) AS player,
+             generate_subscripts(players, 1) AS pos FROM ({_MESSAGES}))
+"""
+
+MENTION_TOTALS_SQL = f"""
+SELECT player, count(*) AS mentions, count(DISTINCT id) AS posts, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({_MENTIONS}) GROUP BY player
+"""
+
+CONFORM_RECORDS_SQL = """
+SELECT topic, "partition", "offset", id, tweet AS text, players FROM tweet_records
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS deliveries
+FROM tweet_records GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+REPUBLISHED_POSTS_SQL = f"""
+SELECT regexp_replace(id, '^"|"$', '', 'g') AS tweet_id, count(*) AS messages,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({_MESSAGES}) GROUP BY 1 HAVING count(*) >= 2
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM (SELECT topic, "partition", "offset",
+             lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM tweet_records))
+WHERE nxt > "offset" + 1
+"""
+
+_LAGS = f"""
+SELECT topic, "partition", "offset", regexp_replace(id, '^"|"$', '', 'g') AS tweet_id,
+       CAST(regexp_replace(created_at, '^"|"$', '', 'g') AS TIMESTAMPTZ) AS created, ts,
+       (epoch_us(ts) - epoch_us(CAST(regexp_replace(created_at, '^"|"$', '', 'g') AS TIMESTAMPTZ)))
+         / 1000000.0 AS lag_seconds
+FROM ({_MESSAGES})
+"""
+
+LATE_MESSAGES_SQL = f"SELECT * FROM ({_LAGS}) WHERE lag_seconds > 3600"
+
+DAILY_PLAYER_REACH_SQL = f"""
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, player, count(DISTINCT id) AS posts, count(*) AS mentions
+FROM ({_MENTIONS}) GROUP BY 1, 2
+"""
+
+SLIDING_MENTION_COUNTS_SQL = f"""
+SELECT to_timestamp(w) AS window_start, to_timestamp(w + 60) AS window_end, player, count(*) AS mentions
+FROM (SELECT player, unnest(generate_series(s - 50, s, 10)) AS w
+      FROM (SELECT player, CAST(floor(epoch_us(ts) / 10000000) AS BIGINT) * 10 AS s FROM ({_MENTIONS})))
+GROUP BY w, player
+"""
+
+_HOURLY = f"""
+SELECT date_trunc('hour', ts) AS hour_start, player, count(*) AS mentions FROM ({_MENTIONS}) GROUP BY 1, 2
+"""
+
+TOP_PLAYERS_PER_HOUR_SQL = f"""
+SELECT hour_start, player, mentions, CAST(rnk AS INTEGER) AS rank
+FROM (SELECT *, rank() OVER (PARTITION BY hour_start ORDER BY mentions DESC) AS rnk FROM ({_HOURLY}))
+WHERE rnk <= 3
+"""
+
+TRENDING_PLAYERS_SQL = f"""
+SELECT hour_start, player, mentions, baseline FROM (
+  SELECT *, coalesce(sum(mentions) OVER (PARTITION BY player ORDER BY epoch(hour_start)
+                     RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING), 0) / 24.0 AS baseline
+  FROM ({_HOURLY}))
+WHERE mentions >= 5 AND mentions >= 3 * baseline
+"""
+
+PLAYER_CO_MENTIONS_SQL = f"""
+WITH pp AS (SELECT DISTINCT id, player FROM ({_MENTIONS}))
+SELECT a.player AS player_a, b.player AS player_b, count(*) AS posts
+FROM pp a JOIN pp b ON a.id = b.id AND a.player < b.player
+GROUP BY 1, 2
+"""
+
+PLAYER_MENTION_SESSIONS_SQL = f"""
+WITH m AS (SELECT player, ts, id FROM ({_MENTIONS})),
+g AS (SELECT *, sum(CASE WHEN prev IS NULL OR ts >= prev + INTERVAL 15 MINUTE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY player ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sess
+      FROM (SELECT *, lag(ts) OVER (PARTITION BY player ORDER BY ts) AS prev FROM m))
+SELECT player, min(ts) AS session_start, max(ts) + INTERVAL 15 MINUTE AS session_end,
+       count(*) AS mentions, count(DISTINCT id) AS posts
+FROM g GROUP BY player, sess
+"""
+
+MENTION_PLAYER_MATCH_SQL = f"""
+WITH names AS (SELECT player, count(*) AS mentions FROM ({_MENTIONS}) GROUP BY player),
+latest AS (SELECT DISTINCT id, name FROM player_states
+           WHERE run_ts = (SELECT max(run_ts) FROM player_states) AND name IS NOT NULL),
+norm_players AS (SELECT trim(regexp_replace(lower(nfc_normalize(name)), '\\s+', ' ', 'g')) AS norm,
+                        count(DISTINCT id) AS ids, min(id) AS any_id FROM latest GROUP BY 1)
+SELECT n.player, CASE WHEN ids = 1 THEN 'matched' WHEN ids > 1 THEN 'ambiguous' ELSE 'unmatched' END AS status,
+       CASE WHEN ids = 1 THEN any_id END AS player_id, n.mentions
+FROM names n LEFT JOIN norm_players p
+  ON trim(regexp_replace(lower(nfc_normalize(n.player)), '\\s+', ' ', 'g')) = p.norm
+"""
+
+TEAM_MENTIONS_BY_DAY_SQL = f"""
+WITH matched AS (SELECT player, player_id FROM ({MENTION_PLAYER_MATCH_SQL}) WHERE status = 'matched'),
+m AS (SELECT mt.player_id,
+             CAST(json_extract_string(x.created_at, '$') AS TIMESTAMPTZ) AS created
+      FROM ({_MENTIONS}) x JOIN matched mt USING (player)),
+runs AS (SELECT DISTINCT timezone('UTC', run_ts) AS run_start, run_ts FROM player_states),
+in_force AS (SELECT m.player_id, m.created, r.run_ts FROM m ASOF LEFT JOIN runs r ON m.created >= r.run_start),
+st AS (SELECT DISTINCT id, run_ts, team_id FROM player_states)
+SELECT CAST(timezone('UTC', a.created) AS DATE) AS day, t.team, count(*) AS mentions
+FROM in_force a LEFT JOIN st ON st.id = a.player_id AND st.run_ts = a.run_ts
+LEFT JOIN teams t ON t.id = st.team_id
+GROUP BY 1, 2
+"""
