@@ -74,3 +74,10 @@ def diff(expected: Counter, actual: Counter, limit: int = 5) -> str:
     missing = list((expected - actual).elements())[:limit]
     extra = list((actual - expected).elements())[:limit]
     return f"missing {sum((expected - actual).values())}: {missing}\nextra {sum((actual - expected).values())}: {extra}"
+
+
+def write_tables(spark, folder: str, tables: dict[str, tuple[list, str]]) -> str:
+    """Write small built tables as ``folder/<name>.parquet`` and return ``folder``."""
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    return folder
