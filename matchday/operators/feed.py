@@ -43,17 +43,33 @@ def _text(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
+def evaluate_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns``, each evaluated exactly once per row.
+
+    The columns are produced by a one-row generator. The optimizer neither
+    inlines generator outputs into later expressions nor pushes filters on
+    them below the generator, so an expensive expression (a JSON parse) is
+    not repeated inside every filter and projection that uses its result.
+    """
+    return df.select(
+        "*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()])))
+    )
+
+
 def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the parsed post fields and a ``reason`` (null when accepted).
 
     Added columns: ``reason``, ``tweet_id`` (text), ``text`` (decoded),
     ``created_at_text``, ``lang`` and ``annotations`` (array of
     ``domain_id``, ``entity_id``, ``name``; ids as text without quotes).
+    Each line is parsed once.
     """
     value = F.col(value_col)
-    parsed = F.try_parse_json(value)
-    data = F.try_variant_get(parsed, "$.data", _DATA_STRUCT)
-    anns_raw = F.try_variant_get(data["context_annotations"], "$", "array<variant>")
+    staged = evaluate_once(lines, {"_parsed": F.try_parse_json(value)})
+    staged = evaluate_once(
+        staged, {"_data": F.try_variant_get(F.col("_parsed"), "$.data", _DATA_STRUCT)}
+    )
+    anns_raw = F.try_variant_get(F.col("_data.context_annotations"), "$", "array<variant>")
     annotations = F.transform(
         anns_raw,
         lambda a: F.struct(
@@ -62,21 +78,15 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
             F.try_variant_get(a, "$.entity.name", "string").alias("name"),
         ),
     )
-    staged = lines.withColumns(
-        {
-            "_blank": value.rlike(r"^\s*$"),
-            "_parsed_ok": parsed.isNotNull(),
-            "_is_object": value.rlike(r"^\s*\{"),
-            "_data": data,
-        }
-    ).withColumns(
+    staged = evaluate_once(
+        staged,
         {
             "tweet_id": _text(F.col("_data.id")),
             "text": _text(F.col("_data.text")),
             "created_at_text": _text(F.col("_data.created_at")),
             "lang": _text(F.col("_data.lang")),
             "annotations": annotations,
-        }
+        },
     )
     unnamed_athlete = F.exists(
         "annotations", lambda a: (a["domain_id"] == ATHLETE_DOMAIN) & a["name"].isNull()
@@ -89,13 +99,13 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         | unnamed_athlete
     )
     reason = (
-        F.when(F.col("_blank"), F.lit(BLANK))
-        .when(~F.col("_parsed_ok"), F.lit(MALFORMED))
-        .when(~F.col("_is_object"), F.lit(NOT_OBJECT))
+        F.when(value.rlike(r"^\s*$"), F.lit(BLANK))
+        .when(F.col("_parsed").isNull(), F.lit(MALFORMED))
+        .when(~value.rlike(r"^\s*\{"), F.lit(NOT_OBJECT))
         .when(F.col("_data").isNull(), F.lit(NO_DATA))
         .when(missing, F.lit(MISSING_FIELD))
     )
-    return staged.withColumn("reason", reason).drop("_blank", "_parsed_ok", "_is_object", "_data")
+    return evaluate_once(staged, {"reason": reason}).drop("_parsed", "_data")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -252,11 +252,16 @@ def maintain_history(spark: SparkSession, extracts: DataFrame, spec: Scd2Spec, r
         # Validation guarantees one distinct row per key, so deduplicating on
         # the key alone is exact and leaves the source partitioned for the join.
         source = extracts.where(F.col(run_col) == run_ts).select(*spec.columns).dropDuplicates([spec.key])
-        previous = store.open_versions(seq) if seq > 0 else None
-        touched = snapshot_step(previous, source, spec, run_ts)
-        seq += 1
-        store.write_run(seq, run_text, touched)
-        if after_run is not None:
-            written = store.touched_by_runs().where(F.col("seq") == seq).drop("seq", "state")
-            after_run(seq, run_text, written, source, store)
+        # The extract feeds the step and the dependent model: read it once.
+        source = source.persist()
+        try:
+            previous = store.open_versions(seq) if seq > 0 else None
+            touched = snapshot_step(previous, source, spec, run_ts)
+            seq += 1
+            store.write_run(seq, run_text, touched)
+            if after_run is not None:
+                written = store.touched_by_runs().where(F.col("seq") == seq).drop("seq", "state")
+                after_run(seq, run_text, written, source, store)
+        finally:
+            source.unpersist()
     return store

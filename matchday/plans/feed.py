@@ -22,10 +22,11 @@ from matchday.operators.feed import (
     topic_records,
 )
 from matchday.plans.common import table
+from matchday.sources.tables import spread
 
 
 def parsed_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_lines(table(spark, tables_dir, "feed_lines"))
+    return parse_lines(spread(table(spark, tables_dir, "feed_lines")))
 
 
 def tagged_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

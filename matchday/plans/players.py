@@ -15,7 +15,6 @@ from pyspark.sql.window import Window
 
 from matchday.functions import surrogate_key
 from matchday.operators.changes import (
-    apply_changes,
     distinct_changes,
     history_from_changes,
     latest_per_key,
@@ -265,22 +264,15 @@ def changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_player_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current copy of the players table, applied from the change feed in
-    daily batches of capture time; each batch's state is written and read
-    back as the next batch's input."""
-    feed = changes(spark, tables_dir)
-    days = [
-        r["d"]
-        for r in feed.select(F.to_date("captured_at").cast("string").alias("d")).distinct().orderBy("d").collect()
-    ]
-    root = new_run_dir(spark, "player_changes_applied")
-    state = None
-    for i, day in enumerate(days, start=1):
-        batch = feed.where(F.to_date("captured_at") == F.lit(day).cast("date"))
-        nxt = apply_changes(state, batch, "id", "lsn", PLAYER_CHANGE_COLUMNS)
-        path = f"{root}/state/batch={i:06d}"
-        nxt.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
+    """Current copy of the players table, kept by streaming the change feed
+    in arrival order and merging each micro-batch into the stored state."""
+    from matchday.sources import read_table_stream
+    from matchday.streaming.jobs import apply_changes_stream, current_state
+
+    job = new_run_dir(spark, "player_changes_applied")
+    feed = read_table_stream(spark, tables_dir, "player_changes")
+    apply_changes_stream(feed, f"{job}/state", f"{job}/checkpoint", "id", "lsn", PLAYER_CHANGE_COLUMNS)
+    state = current_state(spark, f"{job}/state")
     if state is None:
         return spark.createDataFrame([], "id bigint, name string, team_id int, lsn bigint, changed_at timestamp")
     return live_rows(state).select("id", "name", "team_id", "lsn", "changed_at")

@@ -58,3 +58,13 @@ def read_table_stream(
         folder, file_name = path.rsplit("/", 1)
         path = f"{folder}/{{{file_name}}}"
     return reader.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin an input that arrives in fewer splits than the cluster
+    has cores, so per-row work (JSON parsing) runs in parallel. Inputs with
+    enough splits, as every large table has, are returned unchanged."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

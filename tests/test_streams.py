@@ -15,6 +15,7 @@ from matchday.plans import streams
 from matchday.sources import read_table_stream
 from matchday.sources.tables import TABLE_SCHEMAS
 from matchday.streaming.jobs import (
+    AVRO,
     archive_stream,
     compact_archive_files,
     ingest_feed_stream,
@@ -73,7 +74,7 @@ def test_landing_replay_adds_nothing(spark, small_tables, scratch_dir):
 
 
 def _rows_per_file(spark, folder: str) -> dict[str, int]:
-    files = spark.read.option("basePath", folder).parquet(folder).select(F.input_file_name().alias("f"))
+    files = spark.read.format(AVRO).option("basePath", folder).load(folder).select(F.input_file_name().alias("f"))
     return {r.f: r["count"] for r in files.groupBy("f").count().collect()}
 
 
