@@ -60,22 +60,36 @@ class Scd2Spec:
         return self.leading + self.columns + extra + HISTORY_COLUMNS
 
 
-def validate_extracts(extracts: DataFrame, key: str, run_col: str = "run_ts") -> None:
-    """Fail on a null key or on two different rows for one key in one run.
-
-    Identical repeated rows are allowed (they count once). All runs are
-    checked in one pass before any run is applied.
+def one_row_per_key(extract: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The extract with one row per key; the job fails on a null key or on
+    two different rows for one key. Identical repeated rows count once.
+
+    One aggregation per key keeps, for every column, its least and greatest
+    value and how many rows have it set. Rows of a key are all identical
+    exactly when each column has one value and is set in all rows or none,
+    so the check rides on the deduplication itself; every buffer is a plain
+    value, so the aggregation stays hash-based and combines map-side.
     """
-    bad = (
-        extracts.dropDuplicates()
-        .groupBy(run_col, key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col(key).isNull() | (F.col("n") > 1))
-        .limit(1)
-        .collect()
+    values = [c for c in columns if c != key]
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for c in values:
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_set_{c}")]
+    grouped = extract.groupBy(key).agg(*aggs)
+    bad = F.col(key).isNull()
+    for c in values:
+        bad = bad | (F.col(f"_lo_{c}") != F.col(f"_hi_{c}"))
+        bad = bad | ((F.col(f"_set_{c}") > 0) & (F.col(f"_set_{c}") < F.col("_n")))
+    # The failure is part of the key column, which every consumer reads.
+    checked_key = F.when(
+        bad,
+        F.raise_error(
+            F.concat(F.lit(f"extract has a null or repeated {key}: "), F.coalesce(F.col(key).cast("string"), F.lit("null")))
+        ),
+    ).otherwise(F.col(key))
+    return grouped.select(
+        *[checked_key.cast(extract.schema[key].dataType).alias(key) if c == key else F.col(f"_lo_{c}").alias(c)
+          for c in columns]
     )
-    if bad:
-        raise ValueError(f"an extract has a null or repeated {key}: {bad[0].asDict()}")
 
 
 def snapshot_step(open_versions: DataFrame | None, source: DataFrame, spec: Scd2Spec,
@@ -241,17 +255,11 @@ def maintain_history(spark: SparkSession, extracts: DataFrame, spec: Scd2Spec, r
     seq, last_done = done[-1] if done else (0, None)
     pending = [r for r in runs if last_done is None or r > last_done]
     check_run_seconds(([last_done] if last_done else []) + pending)
-    if pending:
-        validate_extracts(
-            extracts.where(F.col(run_col) > run_literal(last_done)) if last_done else extracts,
-            spec.key,
-            run_col,
-        )
     for run_text in pending:
         run_ts = run_literal(run_text)
         # Validation guarantees one distinct row per key, so deduplicating on
         # the key alone is exact and leaves the source partitioned for the join.
-        source = extracts.where(F.col(run_col) == run_ts).select(*spec.columns).dropDuplicates([spec.key])
+        source = one_row_per_key(extracts.where(F.col(run_col) == run_ts), spec.key, spec.columns)
         # The extract feeds the step and the dependent model: read it once.
         source = source.persist()
         try:

@@ -73,13 +73,16 @@ def kept_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_records(tagged)
 
 
-def fact_rows(records: DataFrame) -> DataFrame:
+def fact_rows(records: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Mention fact rows from topic records: one per players element.
 
     Quotes are removed everywhere (backslashes stay), the id becomes a
     bigint (a non-integer fails the job) and the key hashes id and player.
+    ``carry`` columns of the records follow the fact columns.
     """
+    carry = carry or []
     exploded = records.select(
+        *carry,
         remove_quotes("id").cast("bigint").alias("tweet_id"),
         remove_quotes("tweet").alias("tweet"),
         F.explode("players").alias("_player"),
@@ -89,6 +92,7 @@ def fact_rows(records: DataFrame) -> DataFrame:
         "tweet_id",
         "tweet",
         remove_quotes("_player").alias("player"),
+        *carry,
     )
 
 

@@ -231,7 +231,7 @@ def daily_player_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Relative standard deviation of the distinct-post estimate.
-REACH_RSD = 0.01
+REACH_RSD = 0.015
 
 
 def approx_daily_player_reach(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchday.operators.history import maintain_history
@@ -73,11 +74,8 @@ def test_history_rerun_adds_nothing_and_null_keys_fail(spark, scratch_dir):
     assert Counter(map(tuple, again.history().collect())) == before
     assert len(again.completed()) == 3
     bad = src.union(spark.createDataFrame([(R3 + dt.timedelta(days=1), None, "x", 1)], PLAYER_SCHEMA))
-    try:
+    with pytest.raises(Exception, match="null or repeated id"):
         maintain_history(spark, bad, players.PLAYER_SPEC, os.path.join(scratch_dir, "bad"))
-        raise AssertionError("a null id must fail the run")
-    except ValueError:
-        pass
 
 
 def listing_tables(spark, folder):
