@@ -495,3 +495,15 @@ SELECT d.run_ts, any_value(rows.rows) AS rows, count(DISTINCT d.listid) AS listi
 FROM d JOIN rows USING (run_ts) LEFT JOIN cal ON cal.dateid = d.dateid
 GROUP BY d.run_ts
 """
+
+# Versions open after run R are those with dbt_valid_from <= R and no end
+# by R; their stored hash is compared with R's extract row.
+LISTING_TYPE1_DRIFT_SQL = f"""
+WITH t AS ({LISTING_HISTORY_SNAPSHOT_SQL}),
+runs AS (SELECT DISTINCT run_ts FROM listing_states),
+s AS (SELECT DISTINCT run_ts, listid, {_T1_HASH} AS h FROM (SELECT DISTINCT * FROM listing_states))
+SELECT r.run_ts, t.listing_key, t.listid
+FROM runs r JOIN t ON t.dbt_valid_from <= r.run_ts AND (t.dbt_valid_to IS NULL OR t.dbt_valid_to > r.run_ts)
+JOIN s ON s.run_ts = r.run_ts AND s.listid = t.listid
+WHERE t.t1_key <> s.h
+"""
