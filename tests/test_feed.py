@@ -148,3 +148,108 @@ def test_feed_to_fact_does_not_shuffle_or_leave_the_jvm(spark, small_tables):
     assert all("RoundRobinPartitioning" in line for line in exchanges)
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _python_feed(tables_dir):
+    """Accepted lines parsed with the json module, plus every line's reason."""
+    lines = pq.read_table(f"{tables_dir}/feed_lines.parquet").to_pylist()
+    posts = python_posts(tables_dir)
+    parsed = {}
+    for line in lines:
+        if line["line_id"] in posts:
+            data = json.loads(line["value"])["data"]
+            parsed[line["line_id"]] = dict(line, data=data, **posts[line["line_id"]])
+    return lines, parsed
+
+
+def _iso(text):
+    import datetime as dt
+    import re
+
+    if not isinstance(text, str) or not re.match(
+        r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$", text
+    ):
+        return None
+    base, frac, zone = re.match(r"^(.{19})(\.\d+)?(.*)$", text).groups()
+    fraction = (frac + "000000")[:7] if frac else ""
+    value = dt.datetime.fromisoformat(base + fraction + ("+00:00" if zone == "Z" else zone))
+    return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def _utc(ts):
+    return ts.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None) if ts.tzinfo else ts
+
+
+@pytest.mark.parametrize("tables_dir", table_sets())
+def test_feed_reports_match_python(spark, tables_dir):
+    lines, parsed = _python_feed(tables_dir)
+    got = {r.line_id: r for r in feed.parse_feed(spark, tables_dir).collect()}
+    assert set(got) == set(parsed)
+    for line_id, p in parsed.items():
+        r = got[line_id]
+        assert (r.tweet_id, r.text, r.annotations) == (p["id"], p["text"], len(p["data"]["context_annotations"]))
+        assert r.lang == (str(p["data"]["lang"]) if p["data"].get("lang") is not None else None)
+        assert (r.created_at and _utc(r.created_at)) == _iso(p["data"]["created_at"])
+
+    by_id = {}
+    for line_id in sorted(parsed):
+        by_id.setdefault(parsed[line_id]["id"], []).append(parsed[line_id])
+    resent = {r.tweet_id: (r.copies, r.first_line_id, r.last_line_id, r.identical)
+              for r in feed.resent_posts(spark, tables_dir).collect()}
+    assert resent == {
+        k: (len(v), v[0]["line_id"], v[-1]["line_id"], len({x["value"] for x in v}) == 1)
+        for k, v in by_id.items() if len(v) > 1
+    }
+    dedup = {r.tweet_id: (r.line_id, r.text, r.copies) for r in feed.dedup_feed_posts(spark, tables_dir).collect()}
+    assert dedup == {k: (v[0]["line_id"], v[0]["text"], len(v)) for k, v in by_id.items()}
+
+    tag_counts = {}
+    for p in parsed.values():
+        for tag in p["tags"]:
+            key = (_utc(p["received_at"]).replace(minute=0, second=0, microsecond=0), tag)
+            tag_counts[key] = tag_counts.get(key, 0) + 1
+    got_tags = {(_utc(r.hour_start), r.tag): r.posts for r in feed.feed_tag_counts(spark, tables_dir).collect()}
+    assert got_tags == tag_counts
+
+    quality = {}
+    for line in lines:
+        reason = python_reason(line["value"])
+        outcome = reason or ("kept" if parsed[line["line_id"]]["tags"] else "filtered")
+        key = (_utc(line["received_at"]).replace(minute=0, second=0, microsecond=0), outcome)
+        quality[key] = quality.get(key, 0) + 1
+    got_quality = {(_utc(r.hour_start), r.outcome): r.lines for r in feed.feed_quality_by_hour(spark, tables_dir).collect()}
+    assert got_quality == quality
+
+
+@pytest.mark.parametrize("tables_dir", table_sets())
+def test_entity_catalog_and_name_variants_match_python(spark, tables_dir):
+    from collections import Counter
+
+    _, parsed = _python_feed(tables_dir)
+    entities = {}
+    for p in parsed.values():
+        for a in p["data"]["context_annotations"]:
+            if not isinstance(a, dict):
+                continue
+            d = a.get("domain") or {}
+            e = a.get("entity") or {}
+            key = (str(d["id"]) if d.get("id") is not None else None, str(e["id"]) if e.get("id") is not None else None)
+            entry = entities.setdefault(key, {"n": 0, "lines": set(), "names": Counter(), "seen": []})
+            entry["n"] += 1
+            entry["lines"].add(p["line_id"])
+            if e.get("name") is not None:
+                entry["names"][e["name"]] += 1
+            entry["seen"].append(_utc(p["received_at"]))
+    expected = {}
+    for key, v in entities.items():
+        name = min(v["names"].items(), key=lambda kv: (-kv[1], kv[0]))[0] if v["names"] else None
+        expected[key] = (v["n"], len(v["lines"]), name, len(v["names"]), min(v["seen"]), max(v["seen"]))
+    got = {(r.domain_id, r.entity_id): (r.annotations, r.posts, r.name, r.names, _utc(r.first_seen), _utc(r.last_seen))
+           for r in feed.entity_catalog(spark, tables_dir).collect()}
+    assert got == expected
+    variants = {(r.entity_id, r.name): r.annotations for r in feed.player_name_variants(spark, tables_dir).collect()}
+    assert variants == {
+        (k[1], name): n
+        for k, v in entities.items() if k[0] == "60" and len(v["names"]) > 1
+        for name, n in v["names"].items()
+    }
