@@ -233,3 +233,22 @@ def dedup_feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
             "copies",
         )
     )
+
+
+# Rank accuracy of the latency percentiles.
+LATENCY_ACCURACY = 10_000
+
+
+def feed_latency_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC arrival hour, how long kept posts took from creation to
+    arrival: the count of kept lines and approximate p50/p95 of
+    ``received_at - created_at`` in seconds (posts whose creation time
+    cannot be read are counted but have no latency)."""
+    tagged = tagged_feed(spark, tables_dir).where(F.size("tags") > 0)
+    latency = (F.unix_micros("received_at") - F.unix_micros(iso_instant("created_at_text"))) / F.lit(1e6)
+    q = F.percentile_approx(latency, [0.5, 0.95], LATENCY_ACCURACY)
+    return (
+        tagged.groupBy(F.date_trunc("hour", "received_at").alias("hour_start"))
+        .agg(F.count(F.lit(1)).alias("posts"), q.alias("q"))
+        .select("hour_start", "posts", F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p95_seconds"))
+    )

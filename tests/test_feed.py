@@ -253,3 +253,26 @@ def test_entity_catalog_and_name_variants_match_python(spark, tables_dir):
         for k, v in entities.items() if k[0] == "60" and len(v["names"]) > 1
         for name, n in v["names"].items()
     }
+
+
+def test_feed_latency_percentiles_within_rank_bounds(spark, tables):
+    _, parsed = _python_feed(tables)
+    per_hour = {}
+    for p in parsed.values():
+        if not p["tags"]:
+            continue
+        hour = _utc(p["received_at"]).replace(minute=0, second=0, microsecond=0)
+        created = _iso(p["data"]["created_at"])
+        entry = per_hour.setdefault(hour, [0, []])
+        entry[0] += 1
+        if created is not None:
+            entry[1].append((_utc(p["received_at"]) - created).total_seconds())
+    got = {_utc(r.hour_start): r for r in feed.feed_latency_by_hour(spark, tables).collect()}
+    assert set(got) == set(per_hour)
+    for hour, (posts, lags) in per_hour.items():
+        r = got[hour]
+        assert r.posts == posts
+        for q, value in ((0.5, r.p50_seconds), (0.95, r.p95_seconds)):
+            below = sum(v < value - 1e-6 for v in lags)
+            at_most = sum(v <= value + 1e-6 for v in lags)
+            assert below - 0.01 * len(lags) <= q * len(lags) <= at_most + 0.01 * len(lags) + 1
