@@ -19,7 +19,6 @@ source extract, not to the accumulated history.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -79,16 +78,16 @@ def one_row_per_key(extract: DataFrame, key: str, columns: list[str]) -> DataFra
     for c in values:
         bad = bad | (F.col(f"_lo_{c}") != F.col(f"_hi_{c}"))
         bad = bad | ((F.col(f"_set_{c}") > 0) & (F.col(f"_set_{c}") < F.col("_n")))
-    # The failure is part of the key column, which every consumer reads.
-    checked_key = F.when(
+    # A filter is evaluated for every row and keeps the key column as it is,
+    # so the result stays hash-partitioned on the key for the join after it.
+    guard = F.when(
         bad,
         F.raise_error(
             F.concat(F.lit(f"extract has a null or repeated {key}: "), F.coalesce(F.col(key).cast("string"), F.lit("null")))
         ),
-    ).otherwise(F.col(key))
-    return grouped.select(
-        *[checked_key.cast(extract.schema[key].dataType).alias(key) if c == key else F.col(f"_lo_{c}").alias(c)
-          for c in columns]
+    ).otherwise(F.lit(True))
+    return grouped.where(guard).select(
+        *[F.col(key) if c == key else F.col(f"_lo_{c}").alias(c) for c in columns]
     )
 
 

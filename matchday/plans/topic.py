@@ -18,7 +18,6 @@ from matchday.operators.mentions import (
     MESSAGE_KEY,
     conform_schema,
     created_instant,
-    decoded_players,
     distinct_messages,
     mention_rows,
     seconds_between,

@@ -64,7 +64,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{state_root(spark)}/matchday/{job}/run-{uuid.uuid4().hex}"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """Hadoop path and file system for ``path`` (any scheme the cluster supports)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -72,7 +73,7 @@ def _fs(spark: SparkSession, path: str):
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (no Spark job), replacing an older one."""
-    p, fs = _fs(spark, path)
+    p, fs = filesystem(spark, path)
     out = fs.create(p, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -82,7 +83,7 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 def read_markers(spark: SparkSession, folder: str) -> dict[str, str]:
     """Name and text of every marker file in ``folder`` (empty if none)."""
-    p, fs = _fs(spark, folder)
+    p, fs = filesystem(spark, folder)
     if not fs.exists(p):
         return {}
     jvm = spark.sparkContext._jvm

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from matchday.operators.mentions import distinct_messages
 from matchday.plans import streams
 from matchday.sources import read_table_stream
-from matchday.sources.tables import TABLE_SCHEMAS
 from matchday.streaming.jobs import (
     AVRO,
     archive_stream,
