@@ -116,12 +116,16 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull())
 
 
+def entity_names(annotations: Column | str = "annotations", domain: str = ATHLETE_DOMAIN) -> Column:
+    """Names of the annotations of one domain, in order, repeats kept; an
+    empty array when there are none."""
+    anns = F.col(annotations) if isinstance(annotations, str) else annotations
+    return F.transform(F.filter(anns, lambda a: a["domain_id"] == domain), lambda a: a["name"])
+
+
 def athlete_names(annotations: Column | str = "annotations") -> Column:
     """Names of athlete annotations, in order, repeats kept."""
-    anns = F.col(annotations) if isinstance(annotations, str) else annotations
-    return F.transform(
-        F.filter(anns, lambda a: a["domain_id"] == ATHLETE_DOMAIN), lambda a: a["name"]
-    )
+    return entity_names(annotations, ATHLETE_DOMAIN)
 
 
 RULES_TYPE = ArrayType(

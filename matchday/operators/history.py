@@ -150,6 +150,11 @@ def snapshot_step(open_versions: DataFrame | None, source: DataFrame, spec: Scd2
     return joined.select(F.inline(rows)).select(*spec.output)
 
 
+def is_current(valid_to: Column | str = "dbt_valid_to") -> Column:
+    """Whether a version is open (its validity has no end)."""
+    return (F.col(valid_to) if isinstance(valid_to, str) else valid_to).isNull()
+
+
 def run_literal(run_text: str) -> Column:
     """A run time, written as text, as a ``timestamp_ntz`` constant."""
     return F.lit(run_text).cast("timestamp_ntz")

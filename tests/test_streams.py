@@ -8,6 +8,7 @@ import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from matchday.operators.mentions import distinct_messages
@@ -135,3 +136,39 @@ def test_event_time_counts_within_bounds(spark, small_tables):
     for (start, player, n) in upper.elements():
         assert got.get((start, player), 0) <= n
     assert set(got) <= {(s, p) for s, p, _ in upper}
+
+
+def test_read_landed_feed_files_and_parse(spark, scratch_dir):
+    from matchday.operators.feed import accepted, parse_lines
+    from matchday.sources.feed import read_feed
+
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(folder)
+    # Made-up feed lines for the test: one good post, a blank and a broken line.
+    good = '{"data": {"id": "7", "text": "a \\\\ b", "created_at": "2026-03-01T00:00:00Z", "context_annotations": []}}'
+    with open(os.path.join(folder, "stream-000.jsonl"), "w") as out:
+        out.write(good + "\n\n{broken\n")
+    batch = read_feed(spark, folder)
+    assert batch.count() == 3
+    parsed = parse_lines(batch)
+    assert [r.text for r in accepted(parsed).collect()] == ["a \\ b"]
+    assert sorted(r.reason for r in parsed.where("reason IS NOT NULL").collect()) == ["blank", "malformed"]
+    stream = read_feed(spark, folder, streaming=True)
+    q = stream.writeStream.format("memory").queryName("landed_feed").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.table("landed_feed").count() == 3
+
+
+def test_read_delimited_file(spark, scratch_dir):
+    from matchday.sources.delimited import VENUE_SCHEMA, read_delimited
+
+    path = os.path.join(scratch_dir, "venue_pipe.txt")
+    # Made-up venues: an apostrophe, an ampersand, unknown city and seats, zero seats.
+    with open(path, "w") as out:
+        out.write("1|O'Hara & Sons Field|\\N|NV|\\N\n2|Bay Arena|Bayrock|WA|0\n")
+    rows = sorted(map(tuple, read_delimited(spark, path, VENUE_SCHEMA).collect()))
+    assert rows == [(1, "O'Hara & Sons Field", None, "NV", None), (2, "Bay Arena", "Bayrock", "WA", 0)]
+    with open(path, "a") as out:
+        out.write("3|Too|Few\n")
+    with pytest.raises(Exception):
+        read_delimited(spark, path, VENUE_SCHEMA).collect()
