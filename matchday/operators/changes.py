@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from matchday.operators.ordering import DEFAULT_BLOCK, neighbour_in_key
 
 DELETE = "d"
 
@@ -51,7 +52,7 @@ def live_rows(state: DataFrame) -> DataFrame:
 
 
 def history_from_changes(changes: DataFrame, key: str, seq: str, time_col: str,
-                         check: list[str]) -> DataFrame:
+                         check: list[str], block: int = DEFAULT_BLOCK) -> DataFrame:
     """Type 2 versions at change-time precision.
 
     Per key in ``seq`` order: a non-delete change opens a version when none
@@ -60,22 +61,26 @@ def history_from_changes(changes: DataFrame, key: str, seq: str, time_col: str,
     carries its values, the open version always holds the values of the
     latest non-delete change, so comparing with the previous change is
     enough. A version ends at the next opening or closing change.
+
+    The previous and next changes of a key are found block by block of
+    ``seq`` (see :mod:`matchday.operators.ordering`), so a key with a very
+    large share of all changes is still spread over many tasks.
     """
-    w = Window.partitionBy(key).orderBy(seq, time_col, *check, "op")
-    prev_op = F.lag("op").over(w)
+    order = [seq, time_col, *check, "op"]
+    block_of = F.floor(F.col(seq) / F.lit(block))
+    with_prev = neighbour_in_key(changes, key, order, block_of, ["op", *check], "_prev_")
+    prev_op = F.col("_prev_op")
     same = F.lit(True)
     for c in check:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
-    marked = changes.select(
-        key, seq, "op", time_col, *check,
+        same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    events = with_prev.where(
         F.when(
             F.col("op") == DELETE,
             # A delete is an event only when it closes an open version.
             prev_op.isNotNull() & (prev_op != DELETE),
-        ).otherwise(prev_op.isNull() | (prev_op == DELETE) | ~same).alias("event"),
-    ).where("event")
-    return (
-        marked.withColumn("valid_to", F.lead(time_col).over(w))
-        .where(F.col("op") != DELETE)
-        .select(key, seq, *check, F.col(time_col).alias("valid_from"), "valid_to")
+        ).otherwise(prev_op.isNull() | (prev_op == DELETE) | ~same)
+    ).select(key, seq, "op", time_col, *check)
+    with_next = neighbour_in_key(events, key, order, block_of, [time_col], "_next_", after=True)
+    return with_next.where(F.col("op") != DELETE).select(
+        key, seq, *check, F.col(time_col).alias("valid_from"), F.col(f"_next_{time_col}").alias("valid_to")
     )

@@ -7,7 +7,6 @@ history and the dimension are maintained run by run in stored tables (see
 
 from __future__ import annotations
 
-import os
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +20,7 @@ from matchday.operators.hybrid import overlay
 from matchday.operators.incremental import upsert
 from matchday.plans.common import table
 from matchday.plans.lookups import LOAD_CALENDAR_SQL, calendar_from_lines
-from matchday.session import new_run_dir
+from matchday.session import fingerprint, new_run_dir
 
 LISTING_COLUMNS = [
     "listid", "sellerid", "eventid", "dateid", "numtickets", "priceperticket", "totalprice", "listtime",
@@ -79,13 +78,12 @@ class ListingWarehouse:
 _BUILDS: dict[tuple, ListingWarehouse] = {}
 
 
-def _fingerprint(tables_dir: str) -> tuple:
-    path = f"{tables_dir.rstrip('/')}/listing_states.parquet"
-    try:
-        st = os.stat(path)
-        return (path, st.st_mtime_ns, st.st_size)
-    except OSError:
-        return (path, None, None)
+def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple | None:
+    parts = tuple(
+        fingerprint(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
+        for name in ("listing_states",)
+    )
+    return None if any(part is None for part in parts) else parts
 
 
 def build_listing_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> ListingWarehouse:
@@ -96,8 +94,10 @@ def build_listing_warehouse(spark: SparkSession, tables_dir: str, root: str | No
     and are never rewritten. A build for unchanged inputs is reused within
     the session.
     """
-    key = (id(spark.sparkContext), _fingerprint(tables_dir))
-    if root is None and key in _BUILDS:
+    # A build is reused within the session only while its inputs are unchanged.
+    inputs = _fingerprint(spark, tables_dir)
+    key = (id(spark.sparkContext), inputs)
+    if root is None and inputs is not None and key in _BUILDS:
         return _BUILDS[key]
     root = root or new_run_dir(spark, "listing_warehouse")
     dim = HistoryStore(spark, f"{root}/dim_listing")
@@ -118,7 +118,8 @@ def build_listing_warehouse(spark: SparkSession, tables_dir: str, root: str | No
 
     history = maintain_history(spark, src, LISTING_SPEC, f"{root}/history", after_run=update_dim)
     build = ListingWarehouse(history, dim, [r for _, r in history.completed()])
-    _BUILDS[key] = build
+    if inputs is not None:
+        _BUILDS[key] = build
     return build
 
 

@@ -7,7 +7,6 @@
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from matchday.operators.changes import (
 from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history, run_literal
 from matchday.operators.incremental import guard_schema
 from matchday.plans.common import table
-from matchday.session import new_run_dir, read_markers, write_marker
+from matchday.session import fingerprint, new_run_dir, read_markers, write_marker
 
 PLAYER_SPEC = Scd2Spec(key="id", columns=["id", "name", "team_id"], check=["name", "team_id"],
                        hard_deletes=True)
@@ -74,16 +73,12 @@ class PlayerWarehouse:
 _BUILDS: dict[tuple, PlayerWarehouse] = {}
 
 
-def _fingerprint(tables_dir: str) -> tuple:
-    out = []
-    for name in ("player_states", "teams"):
-        path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-        try:
-            st = os.stat(path)
-            out.append((path, st.st_mtime_ns, st.st_size))
-        except OSError:
-            out.append((path, None, None))
-    return tuple(out)
+def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple | None:
+    parts = tuple(
+        fingerprint(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
+        for name in ("player_states", "teams")
+    )
+    return None if any(part is None for part in parts) else parts
 
 
 def build_player_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> PlayerWarehouse:
@@ -94,8 +89,10 @@ def build_player_warehouse(spark: SparkSession, tables_dir: str, root: str | Non
     with their team names into a new folder, and logs the mark and the
     number of rows appended. Loaded rows are never rewritten.
     """
-    key = (id(spark.sparkContext), _fingerprint(tables_dir))
-    if root is None and key in _BUILDS:
+    # A build is reused within the session only while its inputs are unchanged.
+    inputs = _fingerprint(spark, tables_dir)
+    key = (id(spark.sparkContext), inputs)
+    if root is None and inputs is not None and key in _BUILDS:
         return _BUILDS[key]
     root = root or new_run_dir(spark, "player_warehouse")
     dim_root = f"{root}/dim_players"
@@ -127,7 +124,8 @@ def build_player_warehouse(spark: SparkSession, tables_dir: str, root: str | Non
     src = table(spark, tables_dir, "player_states")
     history = maintain_history(spark, src, PLAYER_SPEC, f"{root}/history", after_run=append_dim)
     build = PlayerWarehouse(history, dim_root, [r for _, r in history.completed()])
-    _BUILDS[key] = build
+    if inputs is not None:
+        _BUILDS[key] = build
     return build
 
 

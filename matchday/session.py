@@ -97,3 +97,16 @@ def read_markers(spark: SparkSession, folder: str) -> dict[str, str]:
                 stream.close()
             out[status.getPath().getName()] = bytes(data).decode("utf-8")
     return out
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple | None:
+    """Size, file count and modification time of a file or folder, or
+    ``None`` when the file system cannot tell; used to reuse work only while
+    its inputs are unchanged."""
+    try:
+        p, fs = filesystem(spark, path)
+        status = fs.getFileStatus(p)
+        summary = fs.getContentSummary(p)
+        return (path, status.getModificationTime(), summary.getLength(), summary.getFileCount())
+    except Exception:
+        return None

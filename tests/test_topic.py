@@ -132,3 +132,16 @@ def test_trending_counts_quiet_hours_as_zero(spark, scratch_dir):
     tables_dir = write_tables(spark, scratch_dir, {"tweet_records": (rows, RECORD_SCHEMA)})
     got = {(r.hour_start.hour, r.mentions, r.baseline) for r in topic.trending_players(spark, tables_dir).collect()}
     assert got == {(6, 6, 0.0), (7, 7, 0.25)}
+
+
+def test_change_history_is_the_same_for_any_block_width(spark, tables):
+    from matchday.operators.changes import distinct_changes, history_from_changes
+    from matchday.plans.players import CHANGE_CONTENT
+
+    feed = distinct_changes(spark.read.parquet(f"{tables}/player_changes.parquet"), CHANGE_CONTENT)
+    results = [
+        sorted(map(tuple, history_from_changes(feed, "id", "lsn", "changed_at", ["name", "team_id"], block=b).collect()),
+               key=repr)
+        for b in (7, 1000, 1 << 30)
+    ]
+    assert results[0] == results[1] == results[2]
