@@ -172,3 +172,28 @@ def test_read_delimited_file(spark, scratch_dir):
         out.write("3|Too|Few\n")
     with pytest.raises(Exception):
         read_delimited(spark, path, VENUE_SCHEMA).collect()
+
+
+def test_live_counts_resume_after_stop_without_loss_or_double_counting(spark, small_tables, scratch_dir):
+    from matchday.plans.streams import live_counts_job
+
+    staged = os.path.join(scratch_dir, "staged")
+    parts = _split_copy(f"{small_tables}/tweet_records.parquet", staged, 3)
+    landing = os.path.join(scratch_dir, "tables", "tweet_records.parquet")
+    os.makedirs(landing)
+    tables_dir = os.path.join(scratch_dir, "tables")
+    out, ck = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ck")
+    # The table is out of order by days; a wide watermark keeps every record.
+    delay = "30 days"
+    for path in parts[:2]:
+        shutil.copy(path, landing)
+    live_counts_job(read_table_stream(spark, tables_dir, "tweet_records", max_files_per_trigger=1), out, ck, delay)
+    shutil.copy(parts[2], landing)
+    final = live_counts_job(read_table_stream(spark, tables_dir, "tweet_records", max_files_per_trigger=1),
+                            out, ck, delay)
+    got = Counter((r.window_start, r.player, r.mentions) for r in final.collect())
+    messages = distinct_messages(spark.read.parquet(f"{small_tables}/tweet_records.parquet"))
+    expected = _batch_counts(messages.select("ts", F.explode("players").alias("p")), "ts", "10 seconds", "p")
+    assert got == expected
+    written = spark.read.parquet(out).groupBy("window_start", "player").count()
+    assert written.where("count > 1").count() == 0
