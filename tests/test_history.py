@@ -141,3 +141,29 @@ def test_history_laws_on_generated_tables(spark, tables):
                           & (F.col("a.dbt_valid_from") < F.col("b.dbt_valid_from"))
                           & (F.col("a.dbt_valid_to").isNull() | (F.col("a.dbt_valid_to") > F.col("b.dbt_valid_from"))))
         assert overlaps.count() == 0
+
+
+def test_change_feed_batches_replays_and_late_changes(spark):
+    from matchday.operators.changes import apply_changes, live_rows
+
+    schema = "lsn bigint, op string, changed_at timestamp, captured_at timestamp, id bigint, name string, team_id int"
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    cols = ["changed_at", "name", "team_id"]
+    # Made-up changes for two players; batch two carries a late, older change.
+    first = spark.createDataFrame([
+        (1, "r", t, t, 1, "Ada Stone", 10),
+        (2, "r", t, t, 2, "Bo Reyes", 20),
+        (5, "u", t + dt.timedelta(hours=2), t, 1, "Ada Stone", 30),
+        (6, "d", t + dt.timedelta(hours=3), t, 2, None, None),
+    ], schema)
+    second = spark.createDataFrame([
+        (3, "u", t + dt.timedelta(hours=1), t + dt.timedelta(days=1), 1, "Ada Stone", 20),
+        (4, "c", t + dt.timedelta(hours=1), t + dt.timedelta(days=1), 2, "Bo Reyes", 20),
+        (5, "u", t + dt.timedelta(hours=2), t + dt.timedelta(days=1), 1, "Ada Stone", 30),
+    ], schema)
+    state = apply_changes(None, first, "id", "lsn", cols)
+    state = apply_changes(state, second, "id", "lsn", cols)
+    replayed = apply_changes(state, second, "id", "lsn", cols)
+    rows = {r.id: (r.name, r.team_id, r.lsn) for r in live_rows(state).collect()}
+    assert rows == {1: ("Ada Stone", 30, 5)}
+    assert sorted(map(tuple, replayed.collect()), key=repr) == sorted(map(tuple, state.collect()), key=repr)
