@@ -7,6 +7,7 @@ from matchday.functions.columns import (
     json_literal,
     remove_quotes,
     scd_id,
+    strict_cast,
     strip_edge_quotes,
     surrogate_key,
     text_of,
@@ -22,6 +23,7 @@ __all__ = [
     "normalize_name",
     "remove_quotes",
     "scd_id",
+    "strict_cast",
     "strip_edge_quotes",
     "surrogate_key",
     "text_of",

@@ -82,3 +82,14 @@ def iso_instant(c: Column | str) -> Column:
     anything else gives null."""
     c = _col(c)
     return F.when(c.rlike(ISO_INSTANT_PATTERN), c.try_cast("timestamp"))
+
+
+def strict_cast(c: Column | str, data_type: str, what: str = "value") -> Column:
+    """Cast, failing the job on a value that does not convert (whatever the
+    session's ANSI setting); null stays null."""
+    c = _col(c)
+    converted = c.try_cast(data_type)
+    return F.when(
+        c.isNotNull() & converted.isNull(),
+        F.raise_error(F.concat(F.lit(f"cannot read {what} as {data_type}: "), c.cast("string"))),
+    ).otherwise(converted)

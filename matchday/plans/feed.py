@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from matchday.functions import iso_instant, remove_quotes, surrogate_key
+from matchday.functions import iso_instant, remove_quotes, strict_cast, surrogate_key
 from matchday.operators.feed import (
     accepted,
     athlete_names,
@@ -83,7 +83,7 @@ def fact_rows(records: DataFrame, carry: list[str] | None = None) -> DataFrame:
     carry = carry or []
     exploded = records.select(
         *carry,
-        remove_quotes("id").cast("bigint").alias("tweet_id"),
+        strict_cast(remove_quotes("id"), "bigint", "post id").alias("tweet_id"),
         remove_quotes("tweet").alias("tweet"),
         F.explode("players").alias("_player"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.functions import decode_json_string, remove_quotes, surrogate_key
+from matchday.functions import decode_json_string, remove_quotes, strict_cast, surrogate_key
 from matchday.operators.mentions import created_instant
 from matchday.plans.players import dimension_rows, player_history_snapshot, teams
 from matchday.plans.players import PLAYER_HISTORY_SNAPSHOT_SQL
@@ -24,7 +24,7 @@ def mentions_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     is split by adaptive skew handling.
     """
     rows = messages(spark, tables_dir).select(
-        remove_quotes("id").cast("bigint").alias("tweet_id"),
+        strict_cast(remove_quotes("id"), "bigint", "post id").alias("tweet_id"),
         created_instant("created_at").alias("created"),
         F.explode("players").alias("_element"),
     ).select(

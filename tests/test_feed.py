@@ -276,3 +276,17 @@ def test_feed_latency_percentiles_within_rank_bounds(spark, tables):
             below = sum(v < value - 1e-6 for v in lags)
             at_most = sum(v <= value + 1e-6 for v in lags)
             assert below - 0.01 * len(lags) <= q * len(lags) <= at_most + 0.01 * len(lags) + 1
+
+
+def test_non_integer_post_id_fails_even_without_ansi(spark):
+    from matchday.functions import strict_cast
+
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        df = spark.createDataFrame([("12",), (None,)], "id string")
+        assert [r.v for r in df.select(strict_cast("id", "bigint").alias("v")).collect()] == [12, None]
+        with pytest.raises(Exception, match="cannot read"):
+            spark.createDataFrame([("1.5",)], "id string").select(strict_cast("id", "bigint")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
