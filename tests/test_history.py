@@ -167,3 +167,72 @@ def test_change_feed_batches_replays_and_late_changes(spark):
     rows = {r.id: (r.name, r.team_id, r.lsn) for r in live_rows(state).collect()}
     assert rows == {1: ("Ada Stone", 30, 5)}
     assert sorted(map(tuple, replayed.collect()), key=repr) == sorted(map(tuple, state.collect()), key=repr)
+
+
+def _python_dim_listing(tables_dir):
+    """Literal simulation: per run, snapshot every listing, then upsert one
+    dimension row for every history version."""
+    import hashlib
+
+    import pyarrow.parquet as pq
+
+    token = "_dbt_utils_surrogate_key_null_"
+
+    def text(v):
+        if v is None:
+            return token
+        if isinstance(v, dt.datetime):
+            return v.strftime("%Y-%m-%d %H:%M:%S")
+        if isinstance(v, Decimal):
+            return f"{v:.2f}"
+        return str(v)
+
+    def h(row):
+        return hashlib.md5("-".join(text(row[c]) for c in T1).encode()).hexdigest()
+
+    T1 = ["numtickets", "priceperticket", "totalprice", "listtime"]
+    T2 = ["sellerid", "eventid", "dateid"]
+    rows = pq.read_table(f"{tables_dir}/listing_states.parquet").to_pylist()
+    runs = sorted({r["run_ts"] for r in rows})
+    history, dim = {}, {}
+    for i, run in enumerate(runs):
+        source = {r["listid"]: r for r in rows if r["run_ts"] == run}
+        for listid, s in source.items():
+            open_v = [v for v in history.values() if v["listid"] == listid and v["dbt_valid_to"] is None]
+            if open_v and all(open_v[0][c] == s[c] for c in T2):
+                continue
+            if open_v:
+                open_v[0]["dbt_valid_to"] = run
+            key = f"{listid}-{run:%Y%m%d%H%M%S}"
+            history[key] = dict(s, listing_key=key, t1_key=h(s), dbt_updated_at=run, dbt_valid_from=run,
+                                dbt_valid_to=None)
+        new_dim = {}
+        for key, t in history.items():
+            s = source.get(t["listid"])
+            d = dim.get(key)
+            row = {c: t[c] for c in ["listid", *T2, "dbt_valid_from", "dbt_valid_to"]}
+            if i == 0:
+                cond = t["dbt_valid_to"] is None and s is not None and t["t1_key"] != h(s)
+                for c in T1:
+                    row[c] = s[c] if cond else t[c]
+                row["dbt_updated_at"] = run if cond else t["dbt_updated_at"]
+            else:
+                differs = d is not None and s is not None and h(d) != h(s)
+                for c in T1:
+                    row[c] = s[c] if (d is not None and d["dbt_valid_to"] is None and differs) else (d or t)[c]
+                row["dbt_updated_at"] = run if (t["dbt_valid_to"] is None and differs) else (d or t)["dbt_updated_at"]
+            new_dim[key] = row
+        dim.update(new_dim)
+    return dim
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_incremental_hybrid_dimension_matches_literal_simulation(spark, table_set):
+    from tests.conftest import data_root
+
+    tables_dir = os.path.join(data_root(), table_set)
+    expected = _python_dim_listing(tables_dir)
+    cols = ["listid", "sellerid", "eventid", "dateid", "numtickets", "priceperticket", "totalprice", "listtime",
+            "dbt_updated_at", "dbt_valid_from", "dbt_valid_to"]
+    got = {r.listing_key: tuple(r[c] for c in cols) for r in listings.dim_listing(spark, tables_dir).collect()}
+    assert got == {k: tuple(v[c] for c in cols) for k, v in expected.items()}
