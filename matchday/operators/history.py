@@ -231,7 +231,12 @@ class HistoryStore:
 
     def history(self) -> DataFrame:
         """Every version: the closed parts of all runs plus the last open part."""
-        last = self.completed()[-1][0]
+        done = self.completed()
+        if not done:
+            if self.schema is None:
+                raise ValueError(f"no history stored at {self.root}")
+            return self.spark.createDataFrame([], self.schema)
+        last = done[-1][0]
         runs = self._runs()
         return runs.where(
             ((F.col("state") == "closed") & (F.col("seq") <= last))
@@ -254,6 +259,9 @@ def maintain_history(spark: SparkSession, extracts: DataFrame, spec: Scd2Spec, r
     run, from the rows the run wrote.
     """
     store = HistoryStore(spark, root)
+    # The layout of the stored rows, known without running anything.
+    empty = extracts.limit(0).select(*spec.columns)
+    store.schema = snapshot_step(None, empty, spec, run_literal("1970-01-01 00:00:00")).schema
     runs = run_times(extracts, run_col)
     done = store.completed()
     seq, last_done = done[-1] if done else (0, None)
