@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, TimestampNTZType, TimestampType
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 # Placeholder that stands for a null part inside a surrogate key, so that
 # (null, "a") and ("", "a") hash differently.
@@ -50,8 +50,7 @@ def text_of(c: Column | str, data_type) -> Column:
     c = _col(c)
     if isinstance(data_type, (TimestampType, TimestampNTZType)):
         return F.date_format(c, HASH_TIMESTAMP_FORMAT)
-    if isinstance(data_type, DecimalType):
-        return c.cast("string")
+    # Decimals print with their scale (2.50 stays 2.50), other types plainly.
     return c.cast("string")
 
 
