@@ -350,10 +350,17 @@ def mention_player_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = mention_rows(messages(spark, tables_dir)).groupBy("player").agg(
         F.count(F.lit(1)).alias("mentions")
     )
-    names = names.withColumn("norm", normalize_name("player"))
+    latest = latest_players(spark, tables_dir)
+    # One normalisation pass over the distinct names of both sides.
+    spellings = (
+        names.select(F.col("player").alias("spelling"))
+        .union(latest.select(F.col("name").alias("spelling")))
+        .distinct()
+        .withColumn("norm", normalize_name("spelling"))
+    )
+    names = names.join(spellings, names["player"].eqNullSafe(spellings["spelling"])).drop("spelling")
     players = (
-        latest_players(spark, tables_dir)
-        .select("id", normalize_name("name").alias("norm"))
+        latest.join(spellings, latest["name"] == spellings["spelling"])
         .groupBy("norm")
         .agg(F.count_distinct("id").alias("ids"), F.min("id").alias("any_id"))
     )
@@ -390,20 +397,24 @@ def team_mentions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     states = table(spark, tables_dir, "player_states").dropDuplicates(["id", "run_ts"])
     runs = states.select(F.col("run_ts").cast("timestamp").alias("run_start"), "run_ts").distinct()
+    # The run list is tiny (one row per extract), so its window is cheap.
     runs = runs.withColumn("run_end", F.lead("run_start").over(Window.orderBy("run_start")))
-    last_day = mentions.select(F.max("day")).scalar()
+    # Closed intervals are listed once per day they touch; the open-ended
+    # last interval only on its first day, and later mentions fall back to
+    # the last run below.
     run_days = runs.withColumn(
         "day",
         F.explode(
             F.sequence(
                 F.to_date("run_start"),
-                F.greatest(
-                    F.to_date("run_start"),
-                    F.coalesce(F.to_date(F.col("run_end") - F.expr("INTERVAL 1 MICROSECOND")), last_day),
+                F.coalesce(
+                    F.to_date(F.col("run_end") - F.expr("INTERVAL 1 MICROSECOND")), F.to_date("run_start")
                 ),
             )
         ),
     )
+    last_start = runs.select(F.max("run_start")).scalar()
+    last_run = states.select(F.max("run_ts")).scalar()
     # Intervals are disjoint, so at most one run matches; a mention created
     # before the first run keeps a single row with no run.
     r = run_days.alias("r")
@@ -414,7 +425,11 @@ def team_mentions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         & (F.col("r.run_start") <= F.col("m.created"))
         & (F.col("r.run_end").isNull() | (F.col("m.created") < F.col("r.run_end"))),
         "left",
-    ).select(F.col("m.day").alias("day"), "m.player_id", "r.run_ts")
+    ).select(
+        F.col("m.day").alias("day"),
+        "m.player_id",
+        F.coalesce(F.col("r.run_ts"), F.when(F.col("m.created") >= last_start, last_run)).alias("run_ts"),
+    )
     teams = table(spark, tables_dir, "teams")
     with_team = (
         per_mention.join(
