@@ -197,3 +197,27 @@ def test_live_counts_resume_after_stop_without_loss_or_double_counting(spark, sm
     assert got == expected
     written = spark.read.parquet(out).groupBy("window_start", "player").count()
     assert written.where("count > 1").count() == 0
+
+
+def test_event_time_counts_resume_after_stop(spark, small_tables, scratch_dir):
+    from matchday.operators.mentions import created_instant, decoded_players
+    from matchday.plans.streams import event_time_counts_job
+
+    staged = os.path.join(scratch_dir, "staged")
+    parts = _split_copy(f"{small_tables}/tweet_records.parquet", staged, 3)
+    landing = os.path.join(scratch_dir, "tables", "tweet_records.parquet")
+    os.makedirs(landing)
+    tables_dir = os.path.join(scratch_dir, "tables")
+    out, ck = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ck")
+    delay = "30 days"  # wide enough that no record of this table is late
+    shutil.copy(parts[0], landing)
+    event_time_counts_job(read_table_stream(spark, tables_dir, "tweet_records", max_files_per_trigger=1), out, ck, delay)
+    for path in parts[1:]:
+        shutil.copy(path, landing)
+    final = event_time_counts_job(read_table_stream(spark, tables_dir, "tweet_records", max_files_per_trigger=1),
+                                  out, ck, delay)
+    got = Counter((r.window_start, r.player, r.mentions) for r in final.collect())
+    messages = distinct_messages(spark.read.parquet(f"{small_tables}/tweet_records.parquet")).withColumn(
+        "created", created_instant("created_at"))
+    expected = _batch_counts(messages.select("created", F.explode(decoded_players()).alias("p")), "created", "1 hour", "p")
+    assert got == expected
