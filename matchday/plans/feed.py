@@ -22,6 +22,7 @@ from matchday.operators.feed import (
     topic_records,
 )
 from matchday.plans.common import table
+from matchday.session import new_run_dir
 from matchday.sources.tables import spread
 
 
@@ -35,11 +36,33 @@ def tagged_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accepted(parsed_feed(spark, tables_dir)).withColumn("tags", matching_tags(rules))
 
 
+REJECT_COLUMNS = ["line_id", "received_at", "value", "reason"]
+
+
+def route_feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the feed once and route it: topic records of accepted lines that
+    match a rule to one table, rejected lines with their reason to another.
+
+    Both tables are written to a new job folder and returned read back, so
+    the two outputs come from a single parse and stay apart.
+    """
+    job = new_run_dir(spark, "feed_routing")
+    rules = rules_literal(table(spark, tables_dir, "feed_rules"))
+    parsed = parsed_feed(spark, tables_dir).withColumn(
+        "tags", F.when(F.col("reason").isNull(), matching_tags(rules))
+    ).persist()
+    try:
+        topic_records(accepted(parsed).where(F.size("tags") > 0)).write.parquet(f"{job}/records")
+        rejected(parsed).select(*REJECT_COLUMNS).write.parquet(f"{job}/rejects")
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{job}/records"), spark.read.parquet(f"{job}/rejects")
+
+
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines that cannot become records, each with the first failing reason."""
-    return rejected(parsed_feed(spark, tables_dir)).select(
-        "line_id", "received_at", "value", "reason"
-    )
+    """Lines that cannot become records, each with the first failing reason,
+    from the rejects table the routing step writes."""
+    return route_feed(spark, tables_dir)[1]
 
 
 def parse_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,8 +120,9 @@ def fact_rows(records: DataFrame, carry: list[str] | None = None) -> DataFrame:
 
 
 def feed_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which athletes each kept post mentions, as cleaned fact rows."""
-    return fact_rows(kept_records(spark, tables_dir))
+    """Which athletes each kept post mentions, as cleaned fact rows, built
+    from the records table of the routing step (rejects go to their own)."""
+    return fact_rows(route_feed(spark, tables_dir)[0])
 
 
 def feed_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
