@@ -168,38 +168,21 @@ def _annotation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def entity_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annotated entities with their usual name and activity span.
 
-    Two aggregations over the annotations: per (entity, name) counts, then
-    per entity. Both combine map-side, so an entity named in a large share
-    of posts does not concentrate raw rows in one task.
+    One aggregation per entity over a single parse of the feed: the usual
+    name is the mode of its non-null names, ties going to the smallest in
+    code point order. Distinct counts are planned as partial aggregations,
+    so an entity annotated on most posts does not gather raw rows in one
+    task.
     """
     anns = _annotation_rows(spark, tables_dir)
-    keys = ["domain_id", "entity_id"]
-    per_entity = anns.groupBy(*keys).agg(
+    return anns.groupBy("domain_id", "entity_id").agg(
         F.count(F.lit(1)).alias("annotations"),
         F.count_distinct("line_id").alias("posts"),
+        F.mode("name", deterministic=True).alias("name"),
+        F.count_distinct("name").alias("names"),
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
     )
-    per_name = (
-        anns.where(F.col("name").isNotNull())
-        .groupBy(*keys, "name")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy(*keys)
-        .agg(
-            # Most frequent name; ties go to the smallest in code point order.
-            F.min_by("name", F.struct(-F.col("n"), F.col("name"))).alias("name"),
-            F.count(F.lit(1)).alias("names"),
-        )
-    )
-    return per_entity.join(per_name, keys, "left").select(
-        *keys,
-        "annotations",
-        "posts",
-        "name",
-        F.coalesce("names", F.lit(0)).cast("bigint").alias("names"),
-        "first_seen",
-        "last_seen",
-    )
 
 
 def player_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
