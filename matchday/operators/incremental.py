@@ -25,11 +25,15 @@ def high_water_mark(df: DataFrame, col: str) -> Column:
     return df.select(F.max(col)).scalar()
 
 
-def newer_than(df: DataFrame, col: str, mark) -> DataFrame:
-    """Rows strictly past the mark; a null mark keeps everything."""
+def newer_than(df: DataFrame, col: str, mark: Column | None) -> DataFrame:
+    """Rows strictly past the mark; a missing or null mark keeps everything.
+
+    ``mark`` is a column expression, such as :func:`high_water_mark` of the
+    target (a scalar subquery) or a constant.
+    """
     if mark is None:
         return df
-    return df.where(F.col(col) > F.lit(mark))
+    return df.where(mark.isNull() | (F.col(col) > mark))
 
 
 def guard_schema(target_schema, batch: DataFrame, on_change: str = "fail") -> DataFrame:

@@ -20,7 +20,7 @@ from matchday.operators.changes import (
     live_rows,
 )
 from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history, run_literal
-from matchday.operators.incremental import guard_schema
+from matchday.operators.incremental import guard_schema, newer_than
 from matchday.plans.common import table
 from matchday.session import fingerprint, new_run_dir, read_markers, write_marker
 
@@ -108,7 +108,7 @@ def build_player_warehouse(spark: SparkSession, tables_dir: str, root: str | Non
             if existing is not None
             else None
         )
-        new = history if mark is None else history.where(F.col("dbt_updated_at") > run_literal(mark))
+        new = newer_than(history, "dbt_updated_at", run_literal(mark) if mark is not None else None)
         rows = dimension_rows(new, team_names)
         if existing is not None:
             rows = guard_schema(existing.schema, rows, "fail")

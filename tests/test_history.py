@@ -236,3 +236,19 @@ def test_incremental_hybrid_dimension_matches_literal_simulation(spark, table_se
             "dbt_updated_at", "dbt_valid_from", "dbt_valid_to"]
     got = {r.listing_key: tuple(r[c] for c in cols) for r in listings.dim_listing(spark, tables_dir).collect()}
     assert got == {k: tuple(v[c] for c in cols) for k, v in expected.items()}
+
+
+def test_high_water_mark_and_schema_guard(spark):
+    from matchday.operators.incremental import guard_schema, high_water_mark, newer_than, upsert
+
+    rows = spark.createDataFrame([(1, R1), (2, R2), (3, R3)], "id int, updated timestamp_ntz")
+    empty = rows.limit(0)
+    assert newer_than(rows, "updated", high_water_mark(empty, "updated")).count() == 3
+    target = rows.where(F.col("id") <= 2)
+    assert [r.id for r in newer_than(rows, "updated", high_water_mark(target, "updated")).collect()] == [3]
+    assert newer_than(rows, "updated", None).count() == 3
+    with pytest.raises(ValueError):
+        guard_schema(rows.schema, rows.withColumn("extra", F.lit(1)), "fail")
+    assert guard_schema(rows.schema, rows.withColumn("extra", F.lit(1)), "ignore").columns == ["id", "updated"]
+    merged = upsert(rows, spark.createDataFrame([(2, R3)], "id int, updated timestamp_ntz"), ["id"])
+    assert sorted((r.id, r.updated) for r in merged.collect()) == [(1, R1), (2, R3), (3, R3)]
