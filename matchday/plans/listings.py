@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType, TimestampNTZType
 from pyspark.sql.window import Window
 
 from matchday.functions import surrogate_key, text_of, version_key
-from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history, run_literal
+from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history, run_literal, run_times
 from matchday.operators.hybrid import overlay
 from matchday.operators.incremental import upsert
 from matchday.plans.common import table
@@ -203,8 +203,6 @@ def listing_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each run's state is written to its own folder and read back as the next
     run's input.
     """
-    from matchday.operators.history import run_times
-
     src = extracts(spark, tables_dir)
     root = new_run_dir(spark, "listing_latest_state")
     state = None
