@@ -145,3 +145,25 @@ def test_change_history_is_the_same_for_any_block_width(spark, tables):
         for b in (7, 1000, 1 << 30)
     ]
     assert results[0] == results[1] == results[2]
+
+
+def test_co_mention_groups_on_a_long_chain(spark, scratch_dir):
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up players: a chain p0-p1-...-p9 (each link in three posts), a
+    # separate pair, and a link seen in only two posts that must not join.
+    links = [(f"p{i}", f"p{i + 1}") for i in range(9)] + [("x1", "x2")]
+    rows, offset = [], 0
+    for a, b in links:
+        for _ in range(3):
+            rows.append(("tweets", 0, offset, t, f'"{offset}"', f'"{offset}"', '"x"', '"2026-03-01T00:00:00Z"',
+                         [f'"{b}"', f'"{a}"']))
+            offset += 1
+    for _ in range(2):
+        rows.append(("tweets", 0, offset, t, f'"{offset}"', f'"{offset}"', '"x"', '"2026-03-01T00:00:00Z"',
+                     ['"p9"', '"x1"']))
+        offset += 1
+    tables_dir = write_tables(spark, scratch_dir, {"tweet_records": (rows, RECORD_SCHEMA)})
+    got = {r.player: (r.group_id, r.group_size) for r in topic.co_mention_groups(spark, tables_dir).collect()}
+    expected = {f"p{i}": ("p0", 10) for i in range(10)}
+    expected.update({"x1": ("x1", 2), "x2": ("x1", 2)})
+    assert got == expected
