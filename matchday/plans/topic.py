@@ -442,6 +442,18 @@ def team_mentions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_team.groupBy("day", "team").agg(F.count(F.lit(1)).alias("mentions"))
 
 
+def team_mention_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's share of a day's matched mentions, crediting the team the
+    player belonged to when the post was created (null team included).
+
+    Built on the per-day team counts; the window per day runs over that
+    day's teams only.
+    """
+    per_team = team_mentions_by_day(spark, tables_dir)
+    day_total = F.sum("mentions").over(Window.partitionBy("day"))
+    return per_team.select("day", "team", "mentions", (F.col("mentions") / day_total).alias("share"))
+
+
 # --- reference SQL (DuckDB) stating what the queries above return ---------
 
 _MESSAGES = 'SELECT DISTINCT ON (topic, "partition", "offset") * FROM tweet_records'
@@ -575,3 +587,8 @@ FROM in_force a LEFT JOIN st ON st.id = a.player_id AND st.run_ts = a.run_ts
 LEFT JOIN teams t ON t.id = st.team_id
 GROUP BY 1, 2
 """
+
+TEAM_MENTION_SHARE_BY_DAY_SQL = f"""
+SELECT day, team, mentions, mentions / sum(mentions) OVER (PARTITION BY day) AS share
+FROM ({TEAM_MENTIONS_BY_DAY_SQL})
+"""

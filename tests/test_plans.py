@@ -10,7 +10,7 @@ import pytest
 from matchday.plans import feed, listings, lookups, players, star, topic
 
 # Queries that call the Arrow-batched name normalisation.
-NORMALISING = {"mention_player_match", "team_mentions_by_day", "mentions_star"}
+NORMALISING = {"mention_player_match", "team_mentions_by_day", "team_mention_share_by_day", "mentions_star"}
 
 
 def batch_queries():
