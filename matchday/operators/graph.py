@@ -7,44 +7,50 @@ from pyspark.sql import functions as F
 
 from matchday.session import ensure_checkpoint_dir
 
-# Guard against a non-converging loop; label propagation needs at most as
-# many rounds as the longest shortest path, far below this.
-MAX_ROUNDS = 10_000
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the least vertex around it."""
+    around = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = around.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return (
+        around.where("b > a").join(least.withColumnRenamed("a", "u"), F.col("a") == F.col("u"))
+        .select(F.col("b").alias("a"), F.col("m").alias("b"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the least of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    smaller = (
+        edges.join(least.withColumnRenamed("a", "u"), F.col("a") == F.col("u"))
+        .select(F.col("b").alias("a"), F.col("m").alias("b"))
+    )
+    return least.select("a", F.col("m").alias("b")).union(smaller).where("a > b").distinct()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
-    Minimum-label propagation: each round, every vertex takes the least
-    label among itself and its neighbours, until no label changes. Each
-    round is one join and one aggregation; lineage is cut with
-    ``checkpoint`` so plans stay small however many rounds run.
+    Alternates the large-star and small-star steps until every vertex points
+    straight at the least vertex of its component. Stars fold onto each
+    other, so the number of rounds grows with the logarithm of the longest
+    chain, not with its length. Each round is checkpointed, which keeps plans
+    short and lets a lost executor's work be redone from files. An edge with
+    a null end is ignored; a vertex linked only to itself is its own component.
     Returns ``(vertex, component)``.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .union(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .distinct()
-        .checkpoint()
+    ensure_checkpoint_dir(edges.sparkSession)
+    given = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    given = given.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    stars, before = given.where("a > b"), None
+    while True:
+        stars = _small_star(_large_star(stars)).checkpoint()
+        state = stars.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("x")).first()
+        if state == before or state.n == 0:
+            break
+        before = state
+    roots = given.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
+    return roots.join(stars.withColumnRenamed("a", "vertex"), "vertex", "left").select(
+        "vertex", F.coalesce("b", "vertex").alias("component")
     )
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label"))
-    labels = labels.withColumnRenamed("a", "vertex").checkpoint()
-    for _ in range(MAX_ROUNDS):
-        proposed = (
-            both.join(labels.withColumnRenamed("vertex", "b"), "b")
-            .groupBy("a")
-            .agg(F.min("label").alias("proposal"))
-            .withColumnRenamed("a", "vertex")
-        )
-        updated = (
-            labels.join(proposed, "vertex", "left")
-            .select("vertex", F.least("label", F.coalesce("proposal", "label")).alias("label"),
-                    (F.col("proposal") < F.col("label")).alias("changed"))
-            .checkpoint()
-        )
-        if updated.where("changed").isEmpty():
-            return updated.select("vertex", F.col("label").alias("component"))
-        labels = updated.drop("changed")
-    raise RuntimeError("connected components did not converge")

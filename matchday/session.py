@@ -2,61 +2,41 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_STATE_ROOT: dict[int, str] = {}
-
-
 def use_utc(spark: SparkSession) -> None:
     """Pin the session zone: every day, hour and run time is read in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    sc = spark.sparkContext
-    value = sc.getConf().get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    try:
-        value = spark.conf.get("spark.checkpoint.dir")
-    except Exception:
-        value = None
-    return value or None
-
-
 def state_root(spark: SparkSession) -> str:
-    """Shared folder for job state, read from ``spark.checkpoint.dir``.
+    """Shared folder for job state and checkpoints.
 
-    On a cluster the folder must be shared storage named by that setting; a
-    missing setting is an error there. A local session without the setting
-    gets a fresh scratch folder, which is also registered as the checkpoint
-    folder so that ``DataFrame.checkpoint`` works.
+    It is the session's checkpoint folder: the one named by
+    ``spark.checkpoint.dir`` or set with ``SparkContext.setCheckpointDir``.
+    On a cluster it must be storage that the driver and all executors share,
+    so a missing setting is an error there. A local session without one gets a
+    fresh scratch folder.
     """
-    configured = _configured_checkpoint_dir(spark)
-    if configured:
-        return configured.rstrip("/")
     sc = spark.sparkContext
-    key = id(sc)
-    if key not in _LOCAL_STATE_ROOT:
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not configured:
         if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder for job state"
-            )
-        root = tempfile.mkdtemp(prefix="matchday-")
-        sc.setCheckpointDir(os.path.join(root, "checkpoints"))
-        _LOCAL_STATE_ROOT[key] = root
-    return _LOCAL_STATE_ROOT[key]
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder for job state")
+        configured = tempfile.mkdtemp(prefix="matchday-")
+        sc.setCheckpointDir(configured)
+        configured = sc.getCheckpointDir()
+    return configured.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable, honouring a configured folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(state_root(spark) + "/checkpoints")
+    """Make ``DataFrame.checkpoint`` usable, keeping a folder that is already set."""
+    root = state_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
