@@ -166,8 +166,7 @@ def _leaders(near: float, far: float):
                     left &= ~within(near, rows[one], rows)
                     left[one] = False
             if ties:
-                pairs = np.unique(np.sort(np.array(ties, dtype=np.int64), axis=1), axis=0)
-                pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+                pairs = _stars(ties)
                 none = pa.nulls(len(pairs))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), none.cast(pa.int64()), none.cast(pa.binary())],
@@ -179,6 +178,21 @@ def _leaders(near: float, far: float):
     return lead
 
 
+def _stars(ties: list[tuple[int, int]]) -> np.ndarray:
+    """The same components with fewer ties: each member tied to the least one."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := above.setdefault(x, x)) != x:
+            above[x] = x = above[up]
+        return x
+
+    for a, b in ties:
+        a, b = top(a), top(b)
+        above[max(a, b)] = min(a, b)
+    return np.array([(x, top(x)) for x in list(above) if top(x) != x], dtype=np.int64).reshape(-1, 2)
+
+
 def _handed_over(key: int, leaders: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
     ids = pa.array([int(x) for x, _ in leaders], pa.int64())
     return pa.RecordBatch.from_arrays(
