@@ -339,7 +339,8 @@ def _verified_links(texts: DataFrame, families: DataFrame, percent: int, folder:
         "id", "family", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks")
     )
     sets = (
-        texts.join(member, F.col("doc_id") == F.col("id"))
+        # The members grow with the corpus, so they are never broadcast.
+        texts.join(member.hint("merge"), F.col("doc_id") == F.col("id"))
         .select("id", "family", "blocks", "text")
         .mapInArrow(_sets, "id long, family long, blocks int, shingles array<long>")
     )
