@@ -9,9 +9,9 @@ are judged on the texts as given.
 2. Each shard sends the distinct hashes of its windows, packed by hash bucket;
    the bucket tells every shard which of them an earlier shard holds. A very
    common passage costs one entry per shard, however many documents have it.
-3. Each shard confirms its recurring phrases, compiles them into Aho-Corasick
-   automata and streams its documents through them to find every occurrence.
-   Words are single characters there, so a phrase is a short string.
+3. Each shard confirms its recurring passages (runs of such windows), compiles
+   them into Aho-Corasick automata and streams its documents through them to
+   find every occurrence. Words are single characters there.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ WINDOW_WORDS = 13
 SHARD_BYTES = 4_000_000  # text of a shard
 BUCKET_BYTES = 8_000_000  # text whose windows one hash bucket compares
 RANGES = 1000  # cut points taken from the distribution of doc_id
-AUTOMATON_PHRASES = 50_000
+AUTOMATON_WORDS = 250_000
 
 
 def _shard_of(docs: DataFrame, shards: int) -> Column:
@@ -83,25 +83,40 @@ def _seen_before(table: pa.Table) -> pa.Table:
     return pa.table({"shard": found, "hashes": pa.array(packed, pa.binary())})
 
 
-def _occurrences(words: Words, phrases: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every place where a phrase occurs: its first word, and the phrase's number.
-
-    ``phrases`` holds the first word of one occurrence of each phrase."""
-    alphabet = np.unique(words.hashes[(phrases[:, None] + np.arange(size)).reshape(-1)])
+def _occurrences(words: Words, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every place where one of the given passages occurs: its first word, and
+    the passage's number. Passages are given by their words in the texts."""
+    inside = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    alphabet = np.unique(words.hashes[inside])
     code = np.searchsorted(alphabet, words.hashes)
     known = alphabet[np.minimum(code, len(alphabet) - 1)] == words.hashes
     code = np.where(known, code + 2, 1).astype(np.uint32)
     code[code >= 0xD800] += 0x800  # these code points are no characters
     code = np.insert(code, words.first[1:-1], 0)  # between two texts
-    shift = words.text_of  # characters that texts before this one add
     stream = code.astype("<u4").tobytes().decode("utf-32-le")
     automaton = ahocorasick.Automaton()
-    for number, at in enumerate((phrases + shift[phrases]).tolist()):
-        automaton.add_word(stream[at : at + size], number)
+    at = starts + words.text_of[starts]  # one more character for each text before
+    for number, (low, size) in enumerate(zip(at.tolist(), sizes.tolist(), strict=True)):
+        automaton.add_word(stream[low : low + size], number)
     automaton.make_automaton()
     hits = np.fromiter((x for hit in automaton.iter(stream) for x in hit), dtype=np.int64).reshape(-1, 2)
     place = np.delete(np.arange(len(code)), words.first[1:-1] + np.arange(len(words.counts) - 1))
-    return np.searchsorted(place, hits[:, 0] - size + 1), hits[:, 1]
+    return np.searchsorted(place, hits[:, 0] - sizes[hits[:, 1]] + 1), hits[:, 1]
+
+
+def _passages(at: np.ndarray, source: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of consecutive windows that earlier documents hold: the first word,
+    the number of windows and the latest of the documents they first stand in."""
+    again = np.flatnonzero(source < owner)
+    if not len(again):
+        return again, again, again
+    new = np.ones(len(again), dtype=bool)
+    new[1:] = (at[again][1:] != at[again][:-1] + 1) | (owner[again][1:] != owner[again][:-1])
+    # A very long run is cut, so that one automaton can hold each part.
+    run = np.cumsum(new) - 1
+    step = np.arange(len(again)) - np.flatnonzero(new)[run]
+    begin = np.flatnonzero(step % AUTOMATON_WORDS == 0)
+    return at[again][begin], np.diff(np.append(begin, len(again))), np.maximum.reduceat(source[again], begin)
 
 
 def _remove(docs: pa.Table, earlier: pa.Table, size: int) -> pa.Table:
@@ -110,25 +125,25 @@ def _remove(docs: pa.Table, earlier: pa.Table, size: int) -> pa.Table:
     words = split_words(pa.concat_arrays(docs["text"].chunks) if docs.num_rows else pa.array([], pa.string()))
     hashes, at = window_hashes(words, size)
     rank = np.unique(ids.fill_null(np.iinfo(np.int64).max).to_numpy(), return_inverse=True)[1]
-    owner = rank[words.text_of[at]]
+    text_of = words.text_of
+    owner = rank[text_of[at]]
     known = np.concatenate([_unpack(x) for x in earlier["hashes"].to_pylist()] or [np.zeros(0, dtype=np.uint64)])
-    # One row for each distinct window: where it first is, and in which documents.
-    order = np.lexsort((at, hashes))
-    distinct, begin = np.unique(hashes[order], return_index=True)
-    first = owner[order][begin]
-    last = np.maximum.reduceat(owner[order], begin) if len(begin) else first
-    before = np.isin(distinct, known)
-    chosen = np.flatnonzero(before | (last > first))
-    source = np.where(before, -1, first)[chosen]
-    starts = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-    for low in range(0, len(chosen), AUTOMATON_PHRASES):
-        some = slice(low, low + AUTOMATON_PHRASES)
-        place, phrase = _occurrences(words, at[order][begin][chosen[some]], size)
-        gone = place[rank[words.text_of[place]] > source[some][phrase]]
-        np.add.at(starts, gone, 1)
-        np.add.at(starts, gone + size, -1)
-    removed = np.cumsum(starts)[:-1] > 0
-    total = np.bincount(words.text_of[removed], minlength=docs.num_rows)
+    # The first document of each distinct window; -1 is one of an earlier shard.
+    distinct, which = np.unique(hashes, return_inverse=True)
+    source = np.full(len(distinct), len(rank))
+    np.minimum.at(source, which, owner)
+    source[np.isin(distinct, known)] = -1
+    starts, windows, latest = _passages(at, source[which], owner)
+    edges = np.zeros(len(words.hashes) + 1, dtype=np.int64)
+    sizes = windows + size - 1
+    part = np.cumsum(sizes) // AUTOMATON_WORDS
+    for some in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(part)) + 1) if len(starts) else []:
+        place, passage = _occurrences(words, starts[some], sizes[some])
+        gone = rank[text_of[place]] > latest[some][passage]
+        np.add.at(edges, place[gone], 1)
+        np.add.at(edges, place[gone] + sizes[some][passage[gone]], -1)
+    removed = np.cumsum(edges)[:-1] > 0
+    total = np.bincount(text_of[removed], minlength=docs.num_rows)
     return pa.table(
         {"doc_id": ids, "n_words": words.counts, "n_removed": total, "text": join_words(words, ~removed)}
     )
