@@ -15,7 +15,10 @@ by their rank among pieces of equal length.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +37,49 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 GRAIN = 4  # tokens to which lengths are rounded up while patterns are sought
 RANK_BUCKETS = 256
 GAP = 0.002  # the linear program is left when this close to its bound
-CACHED_PIECES = 300_000
-# How the byte-level tokenizer splits text before it merges bytes.
+CACHED_PIECES = 500_000
+# How the byte-level tokenizer splits text before it merges bytes: once for any
+# text, and once for text of ASCII and Latin letters alone, which is faster.
 SPLIT = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r" ?\p{L}+| ?\p{N}+|'(?:s|t|re|ve|m|ll|d)| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+LATIN = re.compile(r"[\x00-\x7FÀ-ÖØ-öø-ɏ]*\Z")
+LATIN_SPLIT = re.compile(
+    r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+|'(?:s|t|re|ve|m|ll|d)| ?[^ \t-\rA-Za-zÀ-ÖØ-öø-ɏ0-9]+"
+    r"|[ \t-\r]+(?![^ \t-\r])|[ \t-\r]+"
+)
+
+
+class PieceTokenizer:
+    """Byte-level tokenizer that remembers the ids of the words it has seen."""
+
+    def __init__(self, model: str) -> None:
+        self.model = Tokenizer.from_str(model).model
+        self.splitter = regex.compile(SPLIT)
+        self.known: dict[str, bytes] = {}
+        # The vocabulary writes each byte as a visible character: itself, or one from U+0100 on.
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        hidden = [byte for byte in range(256) if byte not in visible]
+        self.letters = {byte: 0x100 + i for i, byte in enumerate(hidden)}
+
+    def encode(self, text: str) -> bytes:
+        """Ids of a text as little-endian unsigned 32-bit integers."""
+        pieces = (LATIN_SPLIT if LATIN.match(text) else self.splitter).findall(text)
+        known = self.known
+        if len(known) > CACHED_PIECES:
+            known.clear()
+        for piece in pieces:
+            if piece not in known:
+                tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
+                known[piece] = struct.pack(f"<{len(tokens)}I", *(token.id for token in tokens))
+        return b"".join(map(known.__getitem__, pieces))
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(model: str) -> PieceTokenizer:
+    """One for each Python worker, which runs many tasks."""
+    return PieceTokenizer(model)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -52,24 +92,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
     tokenizer is read here and sent to the executors."""
     with open(tokenizer_file, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
-    splitter, end = regex.compile(SPLIT), np.uint32(END_TOKEN).tobytes()
-    step = 4 * capacity
+    end, step = struct.pack("<I", END_TOKEN), 4 * capacity
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-        tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
-        known: dict[str, bytes] = {}
+        tokenizer = _tokenizer(model.value)
         for batch in (part for whole in batches for part in parts(whole, "text")):
-            split = [splitter.findall(text or "") for text in batch.column("text").to_pylist()]
-            if len(known) > CACHED_PIECES:
-                known.clear()
-            new = list({piece for pieces in split for piece in pieces if piece not in known})
-            for piece, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                known[piece] = np.array(found.ids, dtype="<u4").tobytes()
             doc_id, start, total, ids = [], [], [], []
-            for key, pieces in zip(batch.column("doc_id").to_pylist(), split, strict=True):
-                tokens = b"".join(map(known.__getitem__, pieces)) + end
+            for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                tokens = tokenizer.encode(text or "") + end
                 for low in range(0, len(tokens), step):
                     doc_id.append(key)
                     start.append(low // 4)
