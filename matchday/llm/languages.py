@@ -158,7 +158,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 found.append(np.fromiter((known.setdefault(x, len(known)) for x in words), np.int32, len(words)))
             counts = np.array([len(x) for x in found], dtype=np.int64)
             words = np.concatenate(found) if found else np.zeros(0, dtype=np.int32)
-            scores = np.array([model.score(x) for x in known]).reshape(len(known), -1)
+            scores = np.array([model.score(x) for x in known]).reshape(len(known), len(model.languages))
             letters = np.array([len(x) for x in known], dtype=np.int64)
             text_of = np.repeat(np.arange(len(counts)), counts)
             labels = label_words(scores, words, counts) if len(words) else np.zeros(0, dtype=np.int8)
