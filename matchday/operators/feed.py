@@ -30,8 +30,8 @@ BLANK, MALFORMED, NOT_OBJECT, NO_DATA, MISSING_FIELD = (
     "missing_field",
 )
 
-# Largest rule set inlined into the plan; rule sets are configuration.
-MAX_RULES = 10_000
+# Closes the two-element array in which each line is parsed.
+END_OF_LINE = "\u241eend of line\u241e"
 
 _DATA_STRUCT = (
     "struct<id variant, text variant, created_at variant, lang variant, "
@@ -65,7 +65,14 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     Each line is parsed once.
     """
     value = F.col(value_col)
-    staged = evaluate_once(lines, {"_parsed": F.try_parse_json(value)})
+    # The parser stops after the first value, so the line is parsed as the first
+    # of two array elements: text after its value breaks the array or adds to it.
+    wrapped = F.concat(F.lit("["), value, F.lit(f',"{END_OF_LINE}"]'))
+    staged = evaluate_once(
+        lines, {"_pair": F.try_variant_get(F.try_parse_json(wrapped), "$", "array<variant>")}
+    )
+    whole = (F.size("_pair") == 2) & (_text(F.get("_pair", F.lit(1))) == END_OF_LINE)
+    staged = evaluate_once(staged, {"_parsed": F.when(whole, F.get("_pair", F.lit(0)))}).drop("_pair")
     staged = evaluate_once(
         staged, {"_data": F.try_variant_get(F.col("_parsed"), "$.data", _DATA_STRUCT)}
     )
@@ -159,11 +166,8 @@ def rules_literal(rules: DataFrame) -> Column:
     rows = (
         rules.select("rule_id", "tag", "terms")
         .orderBy("rule_id")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} feed rules; split the rule set")
     items = [
         F.struct(
             F.lit(str(r["rule_id"])).alias("rule_id"),

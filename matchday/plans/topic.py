@@ -309,25 +309,25 @@ def co_mention_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Quiet gap that ends an activity session.
-SESSION_GAP = "15 minutes"
+# Quiet gap that ends an activity session. Session windows that touch are
+# merged, so the window is a microsecond shorter than the gap.
+SESSION_WINDOW = "899 seconds 999999 microseconds"
 
 
 def player_mention_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player, runs of mentions separated by gaps of 15 minutes or more.
 
-    Uses Spark's session windows, which merge sessions inside each input
-    partition before the shuffle, so a hot player arrives pre-merged.
+    Uses Spark's session windows; each player's mentions are sorted in one task.
     """
     spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     rows = mention_rows(messages(spark, tables_dir), "id", "ts")
     return (
-        rows.groupBy("player", F.session_window("ts", SESSION_GAP).alias("s"))
+        rows.groupBy("player", F.session_window("ts", SESSION_WINDOW).alias("s"))
         .agg(F.count(F.lit(1)).alias("mentions"), F.count_distinct("id").alias("posts"))
         .select(
             "player",
             F.col("s.start").alias("session_start"),
-            F.col("s.end").alias("session_end"),
+            (F.col("s.end") + F.expr("INTERVAL 0.000001 SECOND")).alias("session_end"),
             "mentions",
             "posts",
         )

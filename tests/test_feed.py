@@ -8,6 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from matchday.operators import feed as feed_ops
 from matchday.plans import feed, streams
 from tests.conftest import data_root
 from tests.helpers import write_tables
@@ -290,3 +291,11 @@ def test_non_integer_post_id_fails_even_without_ansi(spark):
             spark.createDataFrame([("1.5",)], "id string").select(strict_cast("id", "bigint")).collect()
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_text_after_the_object_is_malformed(spark):
+    good = '{"data": {"id": "1", "text": "t", "created_at": "2026-03-01T00:00:00Z", "context_annotations": []}}'
+    tails = ["", "  ", " xyz", "{}", "]", ",1", ', "a"', "],[1"]
+    lines = spark.createDataFrame([(i, good + tail) for i, tail in enumerate(tails)], "line_id long, value string")
+    reasons = {row.line_id: row.reason for row in feed_ops.parse_lines(lines).collect()}
+    assert reasons == {i: None if i < 2 else "malformed" for i in range(len(tails))}

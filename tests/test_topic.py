@@ -167,3 +167,14 @@ def test_co_mention_groups_on_a_long_chain(spark, scratch_dir):
     expected = {f"p{i}": ("p0", 10) for i in range(10)}
     expected.update({"x1": ("x1", 2), "x2": ("x1", 2)})
     assert got == expected
+
+
+def test_a_gap_of_fifteen_minutes_starts_a_session(spark, scratch_dir):
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    gaps = [dt.timedelta(0), dt.timedelta(minutes=15, microseconds=-1), dt.timedelta(minutes=15)]
+    times = [at + sum(gaps[: i + 1], dt.timedelta(0)) for i in range(3)]
+    rows = [("tweets", 0, i, t, '"1"', f'"{i}"', '"t"', '"2026-03-01T00:00:00Z"', ['"A"']) for i, t in enumerate(times)]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{scratch_dir}/tweet_records.parquet")
+    found = topic.player_mention_sessions(spark, scratch_dir).orderBy("session_start")
+    seconds = [(r.mentions, r.length) for r in found.selectExpr("mentions", "timestampdiff(MICROSECOND, session_start, session_end) AS length").collect()]
+    assert seconds == [(2, 2 * 900_000_000 - 1), (1, 900_000_000)]
