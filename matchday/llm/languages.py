@@ -70,8 +70,11 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     language are left out. The documents are those with the smallest hash of
     doc_id, so reruns agree. At most 200,000 of the most frequent trigrams are
     kept."""
-    known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
+    known = docs.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "text", "lang")
+    # Only ids are sorted; the 4,000 chosen ones are few enough to send everywhere.
+    ids = known.select(F.col("doc_id").alias("_id")).distinct()
+    chosen = ids.orderBy(F.xxhash64("_id"), "_id").limit(TRAINING_DOCUMENTS)
+    sample = known.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).drop("_id")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter = Counter()
