@@ -315,6 +315,26 @@ def listing_calendar_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 PRICE_PERCENTILE_ACCURACY = 10_000
 
 
+CALENDAR_LABELS = ["caldate", "day", "week", "month", "qtr", "year", "holiday"]
+
+
+def listing_dim_by_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open dimension rows with the calendar labels of their event date, stored
+    by year and month.
+
+    A row whose dateid is null or missing from the calendar keeps null labels
+    and has a folder of its own. The table is read back with its own schema, so
+    folder names do not change a label's type."""
+    opened = dim_listing(spark, tables_dir).where("dbt_valid_to IS NULL")
+    kept = opened.columns[: opened.columns.index("dbt_valid_from") + 1]
+    calendar = calendar_from_lines(table(spark, tables_dir, "sample_lines"))
+    days = calendar.select("dateid", *CALENDAR_LABELS).dropDuplicates(["dateid"])
+    rows = opened.select(*kept).join(days, "dateid", "left").select(*kept, *CALENDAR_LABELS)
+    target = new_run_dir(spark, "listing_dim_by_calendar")
+    rows.write.partitionBy("year", "month").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+
+
 def listing_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile ticket price per seller.
 

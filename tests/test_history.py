@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from matchday.plans import lookups
 from matchday.operators.history import maintain_history
 from matchday.plans import listings, players
 from tests.helpers import write_tables
@@ -252,3 +253,15 @@ def test_high_water_mark_and_schema_guard(spark):
     assert guard_schema(rows.schema, rows.withColumn("extra", F.lit(1)), "ignore").columns == ["id", "updated"]
     merged = upsert(rows, spark.createDataFrame([(2, R3)], "id int, updated timestamp_ntz"), ["id"])
     assert sorted((r.id, r.updated) for r in merged.collect()) == [(1, R1), (2, R3), (3, R3)]
+
+
+def test_calendar_labels_keep_every_open_row(spark, small_tables):
+    opened = listings.dim_listing(spark, small_tables).where("dbt_valid_to IS NULL")
+    found = listings.listing_dim_by_calendar(spark, small_tables)
+    calendar = {row.dateid: row for row in lookups.load_calendar(spark, small_tables).collect()}
+    rows = found.collect()
+    assert sorted(row.listing_key for row in rows) == sorted(row.listing_key for row in opened.collect())
+    labels = listings.CALENDAR_LABELS
+    for row in rows:
+        day = calendar.get(row.dateid)
+        assert [row[name] for name in labels] == [day[name] if day else None for name in labels]
