@@ -174,6 +174,14 @@ def run_times(extracts: DataFrame, run_col: str = "run_ts") -> list[str]:
     return [r["r"] for r in rows]
 
 
+def run_steps(spark: SparkSession, runs: list[str]) -> DataFrame:
+    """Each run time (``run_ts``) with the run after it (``next_run``, null for
+    the last). The rows are constants of the plan, so their size is known."""
+    times = F.lit(runs).cast("array<timestamp_ntz>")
+    numbered = spark.range(1).select(F.posexplode(times).alias("_n", "run_ts"))
+    return numbered.select("run_ts", F.get(times, F.col("_n") + 1).alias("next_run"))
+
+
 def check_run_seconds(runs: list[str]) -> None:
     """Version keys have one-second resolution: two runs may not share a second."""
     for a, b in zip(runs, runs[1:]):
@@ -185,7 +193,7 @@ class HistoryStore:
     """Run-by-run storage of a Type 2 history under ``root``.
 
     ``runs/seq=N/state=open|closed`` holds the rows run N touched and
-    ``_progress/seq=N`` records that run N completed, with its run time.
+    ``_progress/N`` records that run N completed, with its run time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -201,13 +209,15 @@ class HistoryStore:
     def run_path(self, seq: int) -> str:
         return f"{self.root}/runs/seq={seq:06d}"
 
-    def write_run(self, seq: int, run_text: str, touched: DataFrame) -> None:
+    def write_run(self, seq: int, touched: DataFrame) -> None:
+        """Store the rows of run ``seq``; a retried run replaces its own folder."""
         self.schema = touched.schema
-        # Overwriting this run's own folder keeps a retried run idempotent;
-        # the progress entry is written only after the data is complete.
         touched.withColumn(
             "state", F.when(F.col("dbt_valid_to").isNull(), "open").otherwise("closed")
         ).write.mode("overwrite").partitionBy("state").parquet(self.run_path(seq))
+
+    def complete(self, seq: int, run_text: str) -> None:
+        """Record run ``seq`` as done; until then a restart repeats it."""
         write_marker(self.spark, f"{self.root}/_progress/{seq:06d}", run_text)
 
     def _runs(self) -> DataFrame:
@@ -254,9 +264,11 @@ def maintain_history(spark: SparkSession, extracts: DataFrame, spec: Scd2Spec, r
     """Apply every extract run in order to the history stored at ``root``.
 
     Runs already recorded in the store are skipped, so a restart resumes
-    where it stopped and a rerun adds nothing. ``after_run(seq, run_text,
-    touched, source, store)`` lets a dependent model update right after each
-    run, from the rows the run wrote.
+    where it stopped and a rerun adds nothing. A new run that is older than
+    the last stored one cannot be applied any more and fails.
+    ``after_run(seq, run_text, touched, source)`` updates a dependent model
+    from the rows the run wrote. The run counts as done only after that, so
+    it must replace what an earlier attempt at the same ``seq`` left.
     """
     store = HistoryStore(spark, root)
     # The layout of the stored rows, known without running anything.
@@ -265,7 +277,10 @@ def maintain_history(spark: SparkSession, extracts: DataFrame, spec: Scd2Spec, r
     runs = run_times(extracts, run_col)
     done = store.completed()
     seq, last_done = done[-1] if done else (0, None)
-    pending = [r for r in runs if last_done is None or r > last_done]
+    known = {text for _, text in done}
+    pending = [r for r in runs if r not in known]
+    if last_done and pending and pending[0] < last_done:
+        raise ValueError(f"run {pending[0]} is older than the last stored run {last_done}")
     check_run_seconds(([last_done] if last_done else []) + pending)
     for run_text in pending:
         run_ts = run_literal(run_text)
@@ -278,10 +293,11 @@ def maintain_history(spark: SparkSession, extracts: DataFrame, spec: Scd2Spec, r
             previous = store.open_versions(seq) if seq > 0 else None
             touched = snapshot_step(previous, source, spec, run_ts)
             seq += 1
-            store.write_run(seq, run_text, touched)
+            store.write_run(seq, touched)
             if after_run is not None:
                 written = store.touched_by_runs().where(F.col("seq") == seq).drop("seq", "state")
-                after_run(seq, run_text, written, source, store)
+                after_run(seq, run_text, written, source)
+            store.complete(seq, run_text)
         finally:
             source.unpersist()
     return store

@@ -36,6 +36,22 @@ def newer_than(df: DataFrame, col: str, mark: Column | None) -> DataFrame:
     return df.where(mark.isNull() | (F.col(col) > mark))
 
 
+def days_of(df: DataFrame, col: str) -> list[str | None]:
+    """UTC days of a time column in order, as text; null first if there is any.
+
+    This is the list of daily loads, not data."""
+    days = df.select(F.to_date(col).cast("string").alias("day")).distinct().orderBy("day")
+    return [row.day for row in days.collect()]
+
+
+def rows_of_day(df: DataFrame, col: str, day: str | None) -> DataFrame:
+    """Rows of one of :func:`days_of`, as a range that the scan can push down."""
+    if day is None:
+        return df.where(F.col(col).isNull())
+    start = F.lit(day).cast("date").cast("timestamp")
+    return df.where((F.col(col) >= start) & (F.col(col) < start + F.expr("INTERVAL 1 DAY")))
+
+
 def guard_schema(target_schema, batch: DataFrame, on_change: str = "fail") -> DataFrame:
     """Check a batch against the target's columns before loading it.
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType, TimestampNTZType
 from pyspark.sql.window import Window
 
 from matchday.functions import surrogate_key, text_of, version_key
-from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history, run_literal, run_times
+from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history, run_literal, run_steps, run_times
 from matchday.operators.hybrid import overlay
 from matchday.operators.incremental import upsert
 from matchday.plans.common import table
@@ -89,22 +89,22 @@ def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple | None:
 def build_listing_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> ListingWarehouse:
     """Run every listing extract through the history and the dimension.
 
-    Each run updates the history, then upserts the dimension rows of the
-    versions that run touched; rows of versions closed earlier never change
-    and are never rewritten. A build for unchanged inputs is reused within
+    Each run updates the history, then writes the dimension rows of the
+    versions that run touched, which include every open one; rows of versions
+    closed earlier never change and are never rewritten. A build for unchanged inputs is reused within
     the session.
     """
     # A build is reused within the session only while its inputs are unchanged.
     inputs = _fingerprint(spark, tables_dir)
-    key = (id(spark.sparkContext), inputs)
-    if root is None and inputs is not None and key in _BUILDS:
+    key = (spark.sparkContext.applicationId, inputs)
+    reusable = root is None and inputs is not None
+    if reusable and key in _BUILDS:
         return _BUILDS[key]
     root = root or new_run_dir(spark, "listing_warehouse")
     dim = HistoryStore(spark, f"{root}/dim_listing")
     src = extracts(spark, tables_dir)
 
-    def update_dim(seq: int, run_text: str, touched: DataFrame, source: DataFrame,
-                   store: HistoryStore) -> None:
+    def update_dim(seq: int, run_text: str, touched: DataFrame, source: DataFrame) -> None:
         run_ts = run_literal(run_text)
         previous = dim.open_versions(seq - 1) if seq > 1 else None
         rows = overlay(
@@ -112,13 +112,12 @@ def build_listing_warehouse(spark: SparkSession, tables_dir: str, root: str | No
             type1=TYPE1_COLUMNS, type1_hash=type1_hash, stored_hash="t1_key",
             run_ts=run_ts, output=DIM_COLUMNS,
         )
-        if previous is not None:
-            rows = upsert(previous.select(*DIM_COLUMNS), rows, ["listing_key"])
-        dim.write_run(seq, run_text, rows)
+        dim.write_run(seq, rows)
+        dim.complete(seq, run_text)
 
     history = maintain_history(spark, src, LISTING_SPEC, f"{root}/history", after_run=update_dim)
     build = ListingWarehouse(history, dim, [r for _, r in history.completed()])
-    if inputs is not None:
+    if reusable:
         _BUILDS[key] = build
     return build
 
@@ -223,17 +222,12 @@ def listing_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_changes_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listings per run by kind of change against the previous extract."""
-    src = extracts(spark, tables_dir).dropDuplicates()
-    # The run list is tiny (one row per extract), so its window is cheap.
-    runs = src.select("run_ts").distinct().withColumn(
-        "prev_run", F.lag("run_ts").over(Window.orderBy("run_ts"))
-    )
+    stored = extracts(spark, tables_dir)
+    src = stored.dropDuplicates()
     cur = src.alias("c")
     # Pair every extract row with the same listing in the previous run.
-    nxt = runs.where(F.col("prev_run").isNotNull()).select(
-        F.col("prev_run").alias("run_ts"), F.col("run_ts").alias("next_run")
-    )
-    shifted = src.join(nxt, "run_ts").select(
+    steps = run_steps(spark, run_times(stored)).where(F.col("next_run").isNotNull())
+    shifted = src.join(steps, "run_ts").select(
         *[F.col(c).alias(f"p_{c}") for c in LISTING_COLUMNS], F.col("next_run").alias("run_ts")
     )
     j = cur.join(
@@ -352,35 +346,34 @@ def listing_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_source_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per extract run: repeats, nulls, unknown dates and inconsistent totals."""
-    src = extracts(spark, tables_dir)
-    cal = calendar_from_lines(table(spark, tables_dir, "sample_lines")).select(
-        "dateid", F.lit(True).alias("_known")
-    )
-    rows = src.groupBy("run_ts").agg(F.count(F.lit(1)).alias("rows"))
+    calendar = calendar_from_lines(table(spark, tables_dir, "sample_lines"))
+    known = calendar.select("dateid", F.lit(True).alias("_known")).dropDuplicates(["dateid"])
+    mismatch = F.col("totalprice") != F.col("numtickets") * F.col("priceperticket")
     per_listing = (
-        src.dropDuplicates()
-        .join(cal, "dateid", "left")
-        .select(
-            "run_ts",
-            "listid",
-            F.col("sellerid").isNull().alias("null_seller"),
-            F.col("eventid").isNull().alias("null_event"),
-            F.col("_known").isNull().alias("unknown_date"),
-            (F.col("totalprice") != F.col("numtickets") * F.col("priceperticket")).alias("mismatch"),
+        extracts(spark, tables_dir)
+        .join(known, "dateid", "left")
+        .groupBy("run_ts", "listid")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.max(F.col("sellerid").isNull()).alias("null_seller"),
+            F.max(F.col("eventid").isNull()).alias("null_event"),
+            F.max(F.col("_known").isNull()).alias("unknown_date"),
+            F.max(mismatch).alias("mismatch"),
         )
     )
 
     def listings_where(flag: str) -> Column:
-        return F.count_distinct(F.when(F.col(flag), F.col("listid")))
+        return F.count(F.when(F.col(flag), F.col("listid")))
 
     checks = per_listing.groupBy("run_ts").agg(
-        F.count_distinct("listid").alias("listings"),
+        F.sum("copies").alias("rows"),
+        F.count("listid").alias("listings"),
         listings_where("null_seller").alias("null_sellerid"),
         listings_where("null_event").alias("null_eventid"),
         listings_where("unknown_date").alias("unknown_dateid"),
         listings_where("mismatch").alias("total_mismatch"),
     )
-    return rows.join(checks, "run_ts").select(
+    return checks.select(
         "run_ts", "rows", "listings", (F.col("rows") - F.col("listings")).alias("repeated_rows"),
         "null_sellerid", "null_eventid", "unknown_dateid", "total_mismatch",
     )

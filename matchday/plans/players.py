@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from matchday.functions import surrogate_key
 from matchday.operators.changes import (
+    apply_changes_by_day,
     distinct_changes,
     history_from_changes,
     latest_per_key,
@@ -22,8 +23,6 @@ from matchday.operators.changes import (
 from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history, run_literal
 from matchday.operators.incremental import guard_schema, newer_than
 from matchday.plans.common import table
-from matchday.sources import read_table_stream
-from matchday.streaming.jobs import apply_changes_stream, current_state
 from matchday.session import fingerprint, new_run_dir, read_markers, write_marker
 
 PLAYER_SPEC = Scd2Spec(key="id", columns=["id", "name", "team_id"], check=["name", "team_id"],
@@ -87,30 +86,32 @@ def build_player_warehouse(spark: SparkSession, tables_dir: str, root: str | Non
     """Run every players extract through the history, then the dimension.
 
     After each snapshot run the dimension reads its high-water mark (the
-    greatest ``dbt_updated_at`` it holds), appends the history rows past it
-    with their team names into a new folder, and logs the mark and the
-    number of rows appended. Loaded rows are never rewritten.
+    greatest ``dbt_updated_at`` of the runs before), appends the history rows
+    past it with their team names into a new folder, and logs the mark and the
+    number of rows appended. Rows past the mark are always among those the run
+    touched, so older history is not read. Loaded rows are never rewritten.
     """
     # A build is reused within the session only while its inputs are unchanged.
     inputs = _fingerprint(spark, tables_dir)
-    key = (id(spark.sparkContext), inputs)
-    if root is None and inputs is not None and key in _BUILDS:
+    key = (spark.sparkContext.applicationId, inputs)
+    reusable = root is None and inputs is not None
+    if reusable and key in _BUILDS:
         return _BUILDS[key]
     root = root or new_run_dir(spark, "player_warehouse")
     dim_root = f"{root}/dim_players"
     team_names = teams(spark, tables_dir)
 
-    def append_dim(seq: int, run_text: str, touched: DataFrame, source: DataFrame,
-                   store: HistoryStore) -> None:
-        history = store.history()
-        existing = spark.read.parquet(f"{dim_root}/rows").drop("seq") if seq > 1 else None
+    def append_dim(seq: int, run_text: str, touched: DataFrame, source: DataFrame) -> None:
+        existing = None
+        if seq > 1:
+            existing = spark.read.parquet(f"{dim_root}/rows").where(F.col("seq") < seq).drop("seq")
         # The mark travels as text so that no time zone touches it.
         mark = (
             existing.select(F.date_format(F.max("dbt_updated_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
             if existing is not None
             else None
         )
-        new = newer_than(history, "dbt_updated_at", run_literal(mark) if mark is not None else None)
+        new = newer_than(touched, "dbt_updated_at", run_literal(mark) if mark is not None else None)
         rows = dimension_rows(new, team_names)
         if existing is not None:
             rows = guard_schema(existing.schema, rows, "fail")
@@ -126,7 +127,7 @@ def build_player_warehouse(spark: SparkSession, tables_dir: str, root: str | Non
     src = table(spark, tables_dir, "player_states")
     history = maintain_history(spark, src, PLAYER_SPEC, f"{root}/history", after_run=append_dim)
     build = PlayerWarehouse(history, dim_root, [r for _, r in history.completed()])
-    if inputs is not None:
+    if reusable:
         _BUILDS[key] = build
     return build
 
@@ -263,13 +264,11 @@ def changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "player_changes")
 
 
-def apply_player_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current copy of the players table, kept by streaming the change feed
-    in arrival order and merging each micro-batch into the stored state."""
-    job = new_run_dir(spark, "player_changes_applied")
-    feed = read_table_stream(spark, tables_dir, "player_changes")
-    apply_changes_stream(feed, f"{job}/state", f"{job}/checkpoint", "id", "lsn", PLAYER_CHANGE_COLUMNS)
-    state = current_state(spark, f"{job}/state")
+def apply_player_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Current copy of the players table, kept at ``root`` (by default a new
+    folder) by merging the changes of one day of capture after the other."""
+    root = root or new_run_dir(spark, "player_changes_applied")
+    state = apply_changes_by_day(changes(spark, tables_dir), root, "id", "lsn", "captured_at", PLAYER_CHANGE_COLUMNS)
     if state is None:
         return spark.createDataFrame([], "id bigint, name string, team_id int, lsn bigint, changed_at timestamp")
     return live_rows(state).select("id", "name", "team_id", "lsn", "changed_at")

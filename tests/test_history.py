@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import os
 from collections import Counter
 from decimal import Decimal
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchday.plans import lookups
+from matchday.operators import changes
 from matchday.operators.history import maintain_history
 from matchday.plans import listings, players
 from tests.helpers import write_tables
@@ -265,3 +267,63 @@ def test_calendar_labels_keep_every_open_row(spark, small_tables):
     for row in rows:
         day = calendar.get(row.dateid)
         assert [row[name] for name in labels] == [day[name] if day else None for name in labels]
+
+
+def fail_once(function, call):
+    """``function``, but its ``call``-th call (from 1) stops the job."""
+    calls = itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == call:
+            raise InterruptedError("stopped by the test")
+        return function(*args, **kwargs)
+
+    return stopping
+
+
+@pytest.mark.parametrize("run", [1, 2])
+def test_listing_dimension_survives_a_stop_after_the_history(spark, scratch_dir, monkeypatch, run):
+    tables_dir = listing_tables(spark, scratch_dir)
+    monkeypatch.setattr(listings, "overlay", fail_once(listings.overlay, run))
+    with pytest.raises(InterruptedError):
+        listings.build_listing_warehouse(spark, tables_dir, f"{scratch_dir}/stopped")
+    monkeypatch.undo()
+    resumed = listings.build_listing_warehouse(spark, tables_dir, f"{scratch_dir}/stopped")
+    whole = listings.build_listing_warehouse(spark, tables_dir, f"{scratch_dir}/whole")
+    for found, expected in ((resumed.history, whole.history), (resumed.dim, whole.dim)):
+        assert Counter(map(tuple, found.history().collect())) == Counter(map(tuple, expected.history().collect()))
+
+
+@pytest.mark.parametrize("step", ["dimension_rows", "write_marker"])
+@pytest.mark.parametrize("run", [1, 2])
+def test_player_dimension_survives_a_stop_after_the_history(spark, scratch_dir, monkeypatch, run, step):
+    tables_dir = player_tables(spark, scratch_dir)
+    monkeypatch.setattr(players, step, fail_once(getattr(players, step), run))
+    with pytest.raises(InterruptedError):
+        players.build_player_warehouse(spark, tables_dir, f"{scratch_dir}/stopped")
+    monkeypatch.undo()
+    resumed = players.build_player_warehouse(spark, tables_dir, f"{scratch_dir}/stopped")
+    whole = players.build_player_warehouse(spark, tables_dir, f"{scratch_dir}/whole")
+    assert Counter(map(tuple, resumed.dim(spark).collect())) == Counter(map(tuple, whole.dim(spark).collect()))
+    assert resumed.load_log(spark) == whole.load_log(spark)
+
+
+def test_a_run_older_than_the_stored_history_fails(spark, scratch_dir):
+    states = spark.read.parquet(f"{player_tables(spark, scratch_dir)}/player_states.parquet")
+    root = f"{scratch_dir}/history"
+    maintain_history(spark, states.where(F.col("run_ts") != F.lit(R2)), players.PLAYER_SPEC, root)
+    with pytest.raises(ValueError, match="older than the last stored run"):
+        maintain_history(spark, states, players.PLAYER_SPEC, root)
+
+
+def test_changes_apply_day_by_day_and_resume(spark, scratch_dir, monkeypatch, small_tables):
+    whole = players.apply_player_changes(spark, small_tables).collect()
+    root = f"{scratch_dir}/state"
+    monkeypatch.setattr(changes, "write_marker", fail_once(changes.write_marker, 3))
+    with pytest.raises(InterruptedError):
+        players.apply_player_changes(spark, small_tables, root)
+    monkeypatch.undo()
+    assert len(os.listdir(f"{root}/_applied")) >= 2
+    for _ in range(2):
+        resumed = players.apply_player_changes(spark, small_tables, root).collect()
+        assert Counter(map(tuple, resumed)) == Counter(map(tuple, whole))
