@@ -18,10 +18,10 @@ def mentions_star(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The mentioned name links to a player id when it matches exactly one
     player (as in the name-matching report); the version is the one whose
-    validity interval contains the creation instant. The join is an
-    equi-join on the player id with the interval as a residual condition:
-    a player has few versions, and a player named in a large share of posts
-    is split by adaptive skew handling.
+    validity interval contains the creation instant. Names and versions are
+    joined first, into one row per name with that player's few versions, so
+    mentions are joined once; a name in a large share of posts is split by
+    adaptive skew handling.
     """
     rows = messages(spark, tables_dir).select(
         strict_cast(remove_quotes("id"), "bigint", "post id").alias("tweet_id"),
@@ -40,7 +40,6 @@ def mentions_star(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("status") == "matched")
         .select(F.col("player").alias("_decoded"), "player_id")
     )
-    linked = rows.join(matched, "_decoded", "left")
     dim = dimension_rows(player_history_snapshot(spark, tables_dir), teams(spark, tables_dir)).select(
         F.col("player_id").alias("_pid"),
         "player_key",
@@ -48,14 +47,20 @@ def mentions_star(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("dbt_valid_from").cast("timestamp").alias("_from"),
         F.col("dbt_valid_to").cast("timestamp").alias("_to"),
     )
-    joined = linked.join(
-        dim,
-        (F.col("player_id") == F.col("_pid"))
-        & (F.col("_from") <= F.col("created"))
-        & (F.col("_to").isNull() | (F.col("created") < F.col("_to"))),
-        "left",
+    version = F.struct("_from", "_to", "player_key", "team")
+    names = (
+        matched.join(dim, F.col("player_id") == F.col("_pid"), "left")
+        .groupBy("_decoded", "player_id")
+        .agg(F.collect_list(version).alias("_versions"))
+    )
+    created = F.col("created")
+    in_force = F.filter(
+        "_versions", lambda v: (v["_from"] <= created) & (v["_to"].isNull() | (created < v["_to"]))
+    )
+    joined = rows.join(names, "_decoded", "left").withColumn("_version", F.get(in_force, F.lit(0)))
+    return joined.select(
+        "tweet_key", "tweet_id", "player", "player_id", "_version.player_key", "_version.team"
     )
-    return joined.select("tweet_key", "tweet_id", "player", "player_id", "player_key", "team")
 
 
 MENTIONS_STAR_SQL = f"""

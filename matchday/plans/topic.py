@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from matchday.functions import normalize_name, strip_edge_quotes
 from matchday.operators.graph import connected_components
+from matchday.operators.history import run_steps, run_times
 from matchday.operators.incremental import materialize
 from matchday.operators.mentions import (
     MESSAGE_KEY,
@@ -275,24 +276,13 @@ def _post_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_co_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts naming each unordered pair of distinct players together.
 
-    Pairs come from each post's own athlete list, whose length is bounded
-    by the post's annotations; the pair counts then combine map-side.
+    Pairs come from each post's own athlete list, one first player at a time,
+    so they stream into the pair counts, which combine map-side.
     """
-    posts = _post_players(spark, tables_dir)
-    pairs = F.flatten(
-        F.transform(
-            "players",
-            lambda a, i: F.transform(
-                F.slice("players", i + 2, F.greatest(F.size("players") - i - 1, F.lit(0))),
-                lambda b: F.struct(a.alias("player_a"), b.alias("player_b")),
-            ),
-        )
-    )
-    return (
-        posts.select(F.explode(pairs).alias("p"))
-        .groupBy("p.player_a", "p.player_b")
-        .agg(F.count(F.lit(1)).alias("posts"))
-    )
+    firsts = _post_players(spark, tables_dir).select("players", F.posexplode("players").alias("_n", "player_a"))
+    later = F.slice("players", F.col("_n") + 2, F.size("players"))
+    pairs = firsts.select("player_a", F.explode(later).alias("player_b"))
+    return pairs.groupBy("player_a", "player_b").agg(F.count(F.lit(1)).alias("posts"))
 
 
 # Co-mention edges need at least this many shared posts.
@@ -309,27 +299,41 @@ def co_mention_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Quiet gap that ends an activity session. Session windows that touch are
-# merged, so the window is a microsecond shorter than the gap.
-SESSION_WINDOW = "899 seconds 999999 microseconds"
+# Quiet gap that ends an activity session.
+SESSION_GAP_MINUTES = 15
 
 
 def player_mention_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per player, runs of mentions separated by gaps of 15 minutes or more.
 
-    Uses Spark's session windows; each player's mentions are sorted in one task.
+    Two mentions in one 15-minute slot of the clock are always in one session,
+    so mentions are first counted per player, slot and post. Only the slots are
+    then put in order per player; their number grows with the time covered, not
+    with how often a player is named.
     """
-    spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    rows = mention_rows(messages(spark, tables_dir), "id", "ts")
+    gap = F.make_dt_interval(mins=F.lit(SESSION_GAP_MINUTES))
+    slot = F.floor(F.unix_micros("ts") / F.lit(SESSION_GAP_MINUTES * 60_000_000))
+    rows = mention_rows(messages(spark, tables_dir).where("ts IS NOT NULL"), "id", "ts")
+    per_post = rows.groupBy("player", slot.alias("slot"), "id").agg(
+        F.count(F.lit(1)).alias("mentions"), F.min("ts").alias("first"), F.max("ts").alias("last")
+    )
+    slots = per_post.groupBy("player", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("player").orderBy("slot")
+    previous = F.lag("last").over(in_order)
+    start = F.when(previous.isNull() | (F.col("first") >= previous + gap), F.col("first"))
+    sessions = slots.withColumn("_start", start).select(
+        F.col("player").alias("_player"),
+        F.col("slot").alias("_slot"),
+        F.max("_start").over(in_order).alias("session_start"),
+    )
+    same_slot = F.col("player").eqNullSafe(F.col("_player")) & (F.col("slot") == F.col("_slot"))
     return (
-        rows.groupBy("player", F.session_window("ts", SESSION_WINDOW).alias("s"))
-        .agg(F.count(F.lit(1)).alias("mentions"), F.count_distinct("id").alias("posts"))
-        .select(
-            "player",
-            F.col("s.start").alias("session_start"),
-            (F.col("s.end") + F.expr("INTERVAL 0.000001 SECOND")).alias("session_end"),
-            "mentions",
-            "posts",
+        per_post.join(sessions, same_slot)
+        .groupBy("player", "session_start")
+        .agg(
+            (F.max("last") + gap).alias("session_end"),
+            F.sum("mentions").alias("mentions"),
+            F.count_distinct("id").alias("posts"),
         )
     )
 
@@ -382,23 +386,25 @@ def team_mentions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mentions per team per UTC day of creation, credited to the player's
     team in the latest source run at or before the post's creation.
 
-    The as-of lookup is an equi-join on the day: each run's validity
-    interval is listed once per day it touches (a small table), and the
-    one interval containing the creation instant is kept.
+    Mentions are counted by name, day and run in force first, so that only
+    counts are joined by player. The run in force comes from an equi-join on
+    the day: each run's interval is listed once per day it touches, and the one
+    containing the creation instant is kept.
     """
     matched = mention_player_match(spark, tables_dir).where(F.col("status") == "matched").select(
         "player", "player_id"
     )
     mentions = (
         mention_rows(messages(spark, tables_dir), "created_at")
-        .join(matched, "player")
-        .select("player_id", created_instant("created_at").alias("created"))
+        .select("player", created_instant("created_at").alias("created"))
         .withColumn("day", F.to_date("created"))
     )
-    states = table(spark, tables_dir, "player_states").dropDuplicates(["id", "run_ts"])
-    runs = states.select(F.col("run_ts").cast("timestamp").alias("run_start"), "run_ts").distinct()
-    # The run list is tiny (one row per extract), so its window is cheap.
-    runs = runs.withColumn("run_end", F.lead("run_start").over(Window.orderBy("run_start")))
+    stored = table(spark, tables_dir, "player_states")
+    states = stored.dropDuplicates(["id", "run_ts"])
+    known_runs = run_times(stored)
+    runs = run_steps(spark, known_runs).select(
+        "run_ts", F.col("run_ts").cast("timestamp").alias("run_start"), F.col("next_run").cast("timestamp").alias("run_end")
+    )
     # Closed intervals are listed once per day they touch; the open-ended
     # last interval only on its first day, and later mentions fall back to
     # the last run below.
@@ -413,8 +419,7 @@ def team_mentions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         ),
     )
-    last_start = runs.select(F.max("run_start")).scalar()
-    last_run = states.select(F.max("run_ts")).scalar()
+    last_run = F.lit(known_runs[-1] if known_runs else None).cast("timestamp_ntz")
     # Intervals are disjoint, so at most one run matches; a mention created
     # before the first run keeps a single row with no run.
     r = run_days.alias("r")
@@ -427,19 +432,23 @@ def team_mentions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         "left",
     ).select(
         F.col("m.day").alias("day"),
-        "m.player_id",
-        F.coalesce(F.col("r.run_ts"), F.when(F.col("m.created") >= last_start, last_run)).alias("run_ts"),
+        "m.player",
+        F.coalesce(
+            F.col("r.run_ts"), F.when(F.col("m.created") >= last_run.cast("timestamp"), last_run)
+        ).alias("run_ts"),
     )
+    counts = per_mention.groupBy("day", "player", "run_ts").agg(F.count(F.lit(1)).alias("mentions"))
     teams = table(spark, tables_dir, "teams")
     with_team = (
-        per_mention.join(
+        counts.join(matched, "player")
+        .join(
             states.select(F.col("id").alias("player_id"), "run_ts", "team_id"),
             ["player_id", "run_ts"],
             "left",
         )
         .join(teams.select(F.col("id").alias("team_id"), "team"), "team_id", "left")
     )
-    return with_team.groupBy("day", "team").agg(F.count(F.lit(1)).alias("mentions"))
+    return with_team.groupBy("day", "team").agg(F.sum("mentions").alias("mentions"))
 
 
 def team_mention_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

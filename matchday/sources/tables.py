@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from matchday.session import filesystem
+
 # Declared schemas of the landed tables. Streams need them up front, and
 # batch reads use them so that a drifting file fails instead of silently
 # changing a model.
@@ -54,17 +54,8 @@ def read_table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables_dir, name)
-    if os.path.isfile(path):
+    location, files = filesystem(spark, path)
+    if files.isFile(location):
         folder, file_name = path.rsplit("/", 1)
         path = f"{folder}/{{{file_name}}}"
     return reader.parquet(path)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin an input that arrives in fewer splits than the cluster
-    has cores, so per-row work (JSON parsing) runs in parallel. Inputs with
-    enough splits, as every large table has, are returned unchanged."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

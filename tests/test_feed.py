@@ -144,10 +144,7 @@ def test_worked_example_feed_to_fact(spark, scratch_dir):
 
 def test_feed_to_fact_does_not_shuffle_or_leave_the_jvm(spark, small_tables):
     plan = feed.fact_rows(feed.kept_records(spark, small_tables))._jdf.queryExecution().executedPlan().toString()
-    # The only exchange allowed spreads a one-split input over the cores.
-    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
-    assert all("RoundRobinPartitioning" in line for line in exchanges)
-    assert "Python" not in plan and "ArrowEval" not in plan
+    assert "Exchange" not in plan and "Python" not in plan and "ArrowEval" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 

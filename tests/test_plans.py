@@ -4,6 +4,7 @@ and Python only where names are normalised."""
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -31,3 +32,20 @@ def test_plan_has_no_cross_join_and_python_only_where_needed(spark, small_tables
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     uses_python = "ArrowEvalPython" in plan or "BatchEvalPython" in plan
     assert not uses_python or label.split(".")[1] in NORMALISING
+
+
+@pytest.mark.parametrize("query", [
+    topic.player_mention_sessions, topic.team_mentions_by_day, listings.listing_changes_per_run,
+])
+def test_no_table_is_shuffled_on_a_single_hot_column(spark, small_tables, query):
+    """Without broadcasts of tables, only grouped rows meet on a player, day or run."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")
+    try:
+        plan = query(spark, small_tables)._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = plan.toString().splitlines()
+    for number, line in enumerate(lines):
+        if re.search(r"hashpartitioning\((player|day|run_ts)#\d+L?, \d+\)", line):
+            source = next(below for below in lines[number + 1 :] if not re.search("Project|Filter", below))
+            assert not re.search("Generate|Scan|ColumnarToRow", source), line

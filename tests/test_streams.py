@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchday.operators.mentions import distinct_messages
-from matchday.plans import streams
-from matchday.sources import read_table_stream
+from matchday.plans import streams, topic
+from matchday.sources import read_table, read_table_stream
 from matchday.streaming.jobs import (
     AVRO,
     archive_stream,
@@ -221,3 +221,48 @@ def test_event_time_counts_resume_after_stop(spark, small_tables, scratch_dir):
         "created", created_instant("created_at"))
     expected = _batch_counts(messages.select("created", F.explode(decoded_players()).alias("p")), "created", "1 hour", "p")
     assert got == expected
+
+
+def test_republished_feed_records_count_once(spark, small_tables, scratch_dir):
+    from matchday.sources.topic import publish_records, read_topic
+    from matchday.streaming.jobs import TOPIC_RECORD_SCHEMA
+
+    topic = os.path.join(scratch_dir, "topic")
+    records = streams.ingest_feed(spark, small_tables).join(
+        read_table(spark, small_tables, "feed_lines").select("line_id", F.col("received_at").alias("ts")), "line_id")
+    for _ in range(2):  # the second time under new file names
+        publish_records(records, topic)
+    found = streams.feed_counts_job(
+        read_topic(spark, topic, schema=TOPIC_RECORD_SCHEMA), f"{scratch_dir}/counts", f"{scratch_dir}/checkpoint")
+    expected = _batch_counts(records.select("ts", F.explode("players").alias("p")), "ts", "10 seconds", "p")
+    assert Counter((r.window_start, r.player, r.mentions) for r in found.collect()) == expected
+
+
+def test_daily_fact_loads_resume_and_rerun_adds_nothing(spark, small_tables, scratch_dir, monkeypatch):
+    expected = Counter(map(tuple, topic.fact_tweets(spark, small_tables).collect()))
+    write_marker, marked = streams.write_marker, []
+
+    def stopping(spark, path, text):
+        marked.append(path)
+        if len(marked) == 3:
+            raise InterruptedError("stopped by the test")
+        write_marker(spark, path, text)
+
+    monkeypatch.setattr(streams, "write_marker", stopping)
+    with pytest.raises(InterruptedError):
+        streams.fact_tweets_incremental(spark, small_tables, scratch_dir)
+    for _ in range(2):
+        found = streams.fact_tweets_incremental(spark, small_tables, scratch_dir)
+        assert Counter(map(tuple, found.collect())) == expected
+
+
+def test_counts_on_arrival_time_keep_every_record(spark, small_tables, scratch_dir):
+    from matchday.streaming.jobs import run_windowed_counts, windowed_counts, with_arrival_time
+
+    arrived = with_arrival_time(read_table_stream(spark, small_tables, "tweet_records"))
+    mentions = arrived.select("arrived", F.explode("players").alias("player"))
+    counts = windowed_counts(mentions, "arrived", "player", "10 seconds")
+    found = run_windowed_counts(counts, "player", f"{scratch_dir}/counts", f"{scratch_dir}/checkpoint")
+    stored = read_table(spark, small_tables, "tweet_records").select(F.explode("players").alias("player"))
+    totals = found.groupBy("player").agg(F.sum("mentions").alias("n")).collect()
+    assert {r.player: r.n for r in totals} == {r.player: r["count"] for r in stored.groupBy("player").count().collect()}
