@@ -21,6 +21,7 @@ from matchday.operators.feed import (
     rules_literal,
     topic_records,
 )
+from matchday.operators.incremental import materialize
 from matchday.plans.common import table
 from matchday.session import new_run_dir
 
@@ -38,30 +39,28 @@ def tagged_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 REJECT_COLUMNS = ["line_id", "received_at", "value", "reason"]
 
 
-def route_feed(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Parse the feed once and route it: topic records of accepted lines that
-    match a rule to one table, rejected lines with their reason to another.
-
-    Both tables are written to a new job folder and returned read back, so
-    the two outputs come from a single parse and stay apart.
-    """
+def route_feed(spark: SparkSession, tables_dir: str) -> str:
+    """Parse the feed once and write each line where it belongs: topic records
+    of accepted lines that match a rule to ``route=records``, rejected lines
+    with their reason to ``route=rejects``. Returns the new folder of both."""
     job = new_run_dir(spark, "feed_routing")
     rules = rules_literal(table(spark, tables_dir, "feed_rules"))
-    parsed = parsed_feed(spark, tables_dir).withColumn(
-        "tags", F.when(F.col("reason").isNull(), matching_tags(rules))
-    ).persist()
-    try:
-        topic_records(accepted(parsed).where(F.size("tags") > 0)).write.parquet(f"{job}/records")
-        rejected(parsed).select(*REJECT_COLUMNS).write.parquet(f"{job}/rejects")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{job}/records"), spark.read.parquet(f"{job}/rejects")
+    rejects = F.col("reason").isNotNull()
+    tagged = parsed_feed(spark, tables_dir).withColumn("tags", F.when(~rejects, matching_tags(rules)))
+    lines = topic_records(tagged.where(rejects | (F.size("tags") > 0)), "received_at", "value", "reason")
+    routed = lines.withColumn("value", F.when(rejects, F.col("value"))).withColumn(
+        "route", F.when(rejects, "rejects").otherwise("records")
+    )
+    routed.write.partitionBy("route").parquet(job)
+    return job
 
 
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that cannot become records, each with the first failing reason,
-    from the rejects table the routing step writes."""
-    return route_feed(spark, tables_dir)[1]
+    written to a table of their own."""
+    target = new_run_dir(spark, "feed_rejects")
+    rejects = rejected(parsed_feed(spark, tables_dir)).select(*REJECT_COLUMNS)
+    return materialize(rejects, "feed_rejects", "table", target)
 
 
 def parse_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +120,8 @@ def fact_rows(records: DataFrame, carry: list[str] | None = None) -> DataFrame:
 def feed_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which athletes each kept post mentions, as cleaned fact rows, built
     from the records table of the routing step (rejects go to their own)."""
-    return fact_rows(route_feed(spark, tables_dir)[0])
+    routed = spark.read.parquet(route_feed(spark, tables_dir))
+    return fact_rows(routed.where(F.col("route") == "records"))
 
 
 def feed_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
