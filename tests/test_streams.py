@@ -266,3 +266,15 @@ def test_counts_on_arrival_time_keep_every_record(spark, small_tables, scratch_d
     stored = read_table(spark, small_tables, "tweet_records").select(F.explode("players").alias("player"))
     totals = found.groupBy("player").agg(F.sum("mentions").alias("n")).collect()
     assert {r.player: r.n for r in totals} == {r.player: r["count"] for r in stored.groupBy("player").count().collect()}
+
+
+def test_console_output_reads_the_whole_stream(spark, small_tables):
+    from matchday.streaming.jobs import print_stream
+
+    query = print_stream(read_table_stream(spark, small_tables, "teams"))
+    try:
+        query.processAllAvailable()
+        printed = sum(progress["numInputRows"] for progress in query.recentProgress)
+    finally:
+        query.stop()
+    assert printed == read_table(spark, small_tables, "teams").count()
