@@ -167,21 +167,33 @@ def _annotation_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def entity_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annotated entities with their usual name and activity span.
 
-    One aggregation per entity over a single parse of the feed: the usual
-    name is the mode of its non-null names, ties going to the smallest in
-    code point order. Distinct counts are planned as partial aggregations,
-    so an entity annotated on most posts does not gather raw rows in one
-    task.
+    Annotations are counted by entity and name first, so only one row per
+    spelling is left to choose the usual name from: the most frequent one that
+    is not null, ties going to the smallest in code point order. A line counts as
+    a post of an entity at the entity's first annotation in it.
     """
-    anns = _annotation_rows(spark, tables_dir)
-    return anns.groupBy("domain_id", "entity_id").agg(
-        F.count(F.lit(1)).alias("annotations"),
-        F.count_distinct("line_id").alias("posts"),
-        F.mode("name", deterministic=True).alias("name"),
-        F.count_distinct("name").alias("names"),
+    entity = F.transform("annotations", lambda a: F.struct(a["domain_id"], a["entity_id"]))
+    anns = accepted(parsed_feed(spark, tables_dir)).select(
+        "received_at", entity.alias("entities"), F.posexplode("annotations").alias("pos", "a")
+    ).select(
+        "received_at", "a.domain_id", "a.entity_id", "a.name",
+        (F.array_position("entities", F.get("entities", "pos")) == F.col("pos") + 1).cast("int").alias("first"),
+    )
+    per_name = anns.groupBy("domain_id", "entity_id", "name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("first").alias("posts"),
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
     )
+    usual = F.when(F.col("name").isNotNull(), F.struct(-F.col("n"), "name"))
+    return per_name.groupBy("domain_id", "entity_id").agg(
+        F.sum("n").alias("annotations"),
+        F.sum("posts").alias("posts"),
+        F.min_by("name", usual).alias("name"),
+        F.count("name").alias("names"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
 
 
 def player_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

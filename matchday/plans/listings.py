@@ -19,7 +19,14 @@ from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history,
 from matchday.operators.hybrid import overlay
 from matchday.operators.incremental import upsert
 from matchday.plans.common import table
-from matchday.plans.lookups import LOAD_CALENDAR_SQL, calendar_from_lines
+from matchday.plans.lookups import (
+    LOAD_CALENDAR_SQL,
+    LOAD_CATEGORIES_SQL,
+    LOAD_VENUES_SQL,
+    calendar_from_lines,
+    load_categories,
+    load_venues,
+)
 from matchday.session import fingerprint, new_run_dir
 
 LISTING_COLUMNS = [
@@ -74,6 +81,10 @@ class ListingWarehouse:
         self.dim = dim
         self.runs = runs
 
+    def dimension(self) -> DataFrame:
+        """The dimension's rows; before the first run it is as empty as the history."""
+        return (self.dim if self.runs else self.history).history().select(*DIM_COLUMNS)
+
 
 _BUILDS: dict[tuple, ListingWarehouse] = {}
 
@@ -130,7 +141,7 @@ def listing_history_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The incrementally upserted hybrid listing dimension after the last run."""
-    return build_listing_warehouse(spark, tables_dir).dim.history().select(*DIM_COLUMNS)
+    return build_listing_warehouse(spark, tables_dir).dimension()
 
 
 def latest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,6 +316,46 @@ def listing_calendar_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+MARKET_LABELS = ["catgroup", "catname", "venuestate"]
+
+
+def ticket_market_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ticket market per event category and venue state at each extract,
+    with the average ticket price now and at the run before.
+
+    Listings are summed by run and event first, so the labels are joined to
+    those sums and an event with very many listings is no hot key. Labels that
+    cannot be found are null and form groups of their own.
+    """
+    stored = extracts(spark, tables_dir)
+    value = F.col("numtickets") * F.col("priceperticket")
+    per_event = (
+        stored.select("run_ts", "listid", "eventid", "numtickets", "priceperticket")
+        .distinct()
+        .groupBy("run_ts", "eventid")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.sum("numtickets").alias("tickets"),
+            F.sum(value).alias("value"),
+            F.sum(F.when(value.isNotNull(), F.col("numtickets"))).alias("priced"),
+        )
+    )
+    categories = load_categories(spark, tables_dir).select("catid", "catgroup", "catname").dropDuplicates(["catid"])
+    venues = load_venues(spark, tables_dir).select("venueid", "venuestate").dropDuplicates(["venueid"])
+    events = table(spark, tables_dir, "ticket_events").select("eventid", "catid", "venueid")
+    labels = events.join(categories, "catid", "left").join(venues, "venueid", "left").select("eventid", *MARKET_LABELS)
+    market = per_event.join(labels, "eventid", "left").groupBy("run_ts", *MARKET_LABELS).agg(
+        F.sum("listings").alias("listings"),
+        F.sum("tickets").alias("tickets"),
+        F.try_divide(F.sum("value").cast("double"), F.sum("priced").cast("double")).alias("avg_price"),
+    )
+    before = Window.partitionBy(*MARKET_LABELS).orderBy("run_ts")
+    previous = F.when(F.lag("next_run").over(before) == F.col("run_ts"), F.lag("avg_price").over(before))
+    return market.join(run_steps(spark, run_times(stored)), "run_ts").select(
+        "run_ts", *MARKET_LABELS, "listings", "tickets", "avg_price", previous.alias("previous_avg_price")
+    )
+
+
 # Relative rank accuracy of the per-seller price percentiles.
 PRICE_PERCENTILE_ACCURACY = 10_000
 
@@ -494,6 +545,23 @@ FROM ({_LIVE}) l LEFT JOIN ({LOAD_CALENDAR_SQL}) c ON c.dateid = l.dateid
 GROUP BY 1, 2
 """
 
+TICKET_MARKET_BY_RUN_SQL = f"""
+WITH runs AS (SELECT run_ts, lag(run_ts) OVER (ORDER BY run_ts) AS before
+              FROM (SELECT DISTINCT run_ts FROM listing_states)),
+m AS (SELECT l.run_ts, c.catgroup, c.catname, v.venuestate, count(*) AS listings, sum(l.numtickets) AS tickets,
+             CAST(sum(l.numtickets * l.priceperticket) AS DOUBLE)
+               / nullif(sum(l.numtickets) FILTER (WHERE l.priceperticket IS NOT NULL), 0) AS avg_price
+      FROM (SELECT DISTINCT * FROM listing_states) l
+      LEFT JOIN ticket_events e ON e.eventid = l.eventid
+      LEFT JOIN ({LOAD_CATEGORIES_SQL}) c ON c.catid = e.catid
+      LEFT JOIN ({LOAD_VENUES_SQL}) v ON v.venueid = e.venueid
+      GROUP BY 1, 2, 3, 4)
+SELECT m.*, p.avg_price AS previous_avg_price
+FROM m JOIN runs USING (run_ts)
+LEFT JOIN m p ON p.run_ts = runs.before AND p.catgroup IS NOT DISTINCT FROM m.catgroup
+             AND p.catname IS NOT DISTINCT FROM m.catname AND p.venuestate IS NOT DISTINCT FROM m.venuestate
+"""
+
 LISTING_SOURCE_CHECKS_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM listing_states),
 cal AS ({LOAD_CALENDAR_SQL}),

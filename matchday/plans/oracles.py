@@ -6,11 +6,11 @@ query name. Tables are referenced as views named after the tables.
 
 from __future__ import annotations
 
-from matchday.plans import feed, listings, lookups, players, star, streams, topic
+from matchday.plans import feed, listings, lookups, players, star, streams, topic, warehouse
 
 ORACLE_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): sql
-    for module in (feed, topic, lookups, listings, players, streams, star)
+    for module in (feed, topic, lookups, listings, players, streams, star, warehouse)
     for name, sql in vars(module).items()
     if name.endswith("_SQL") and isinstance(sql, str)
 }

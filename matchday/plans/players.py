@@ -20,7 +20,7 @@ from matchday.operators.changes import (
     latest_per_key,
     live_rows,
 )
-from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history, run_literal
+from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history, run_literal, run_times
 from matchday.operators.incremental import guard_schema, newer_than
 from matchday.plans.common import table
 from matchday.session import fingerprint, new_run_dir, read_markers, write_marker
@@ -64,6 +64,8 @@ class PlayerWarehouse:
         self.runs = runs
 
     def dim(self, spark: SparkSession) -> DataFrame:
+        if not self.runs:
+            return dimension_rows(self.history.history(), spark.createDataFrame([], "team_id int, team string"))
         return spark.read.parquet(f"{self.dim_root}/rows").drop("seq")
 
     def load_log(self, spark: SparkSession) -> list[dict]:
@@ -290,6 +292,46 @@ def players_as_of_changes(spark: SparkSession, tables_dir: str, as_of: str = DEF
     return live_rows(latest_per_key(feed, "id", "lsn", PLAYER_CHANGE_COLUMNS)).select("id", "name", "team_id", "lsn")
 
 
+def reconcile_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the players table restored from the change feed disagrees with an
+    extract of the source: one row per run and id.
+
+    Each change belongs to the first run at or after it. Only the last change
+    per id and run is kept; it stands until the id's next one, so a player with
+    very many changes is reduced before any row is compared.
+    """
+    stored = table(spark, tables_dir, "player_states")
+    run_list = run_times(stored)
+    runs = F.lit(run_list).cast("array<timestamp_ntz>")
+    at = F.col("changed_at").cast("timestamp_ntz")
+    known = changes(spark, tables_dir).where(at <= F.element_at(runs, -1)) if run_list else changes(spark, tables_dir).limit(0)
+    last = F.max(F.struct("lsn", *PLAYER_CHANGE_COLUMNS, "op")).alias("change")
+    by_run = known.groupBy("id", (F.size(F.filter(runs, lambda run: run < at)) + 1).alias("run")).agg(last)
+    order = Window.partitionBy("id").orderBy("run")
+    # A change that arrives with a later run can still have a smaller lsn.
+    standing = by_run.select(
+        "id", "run", F.max("change").over(order).alias("change"),
+        F.coalesce(F.lead("run").over(order) - 1, F.lit(len(run_list))).alias("until"),
+    )
+    copy = live_rows(standing.select("id", "run", "until", "change.*")).select(
+        F.explode(F.transform(F.sequence("run", "until"), lambda run: F.get(runs, run - 1))).alias("run_ts"),
+        "id", "name", "team_id", F.lit(True).alias("there"),
+    )
+    extract = stored.dropDuplicates(["run_ts", "id"]).withColumn("there", F.lit(True))
+    both = extract.alias("e").join(copy.alias("c"), ["run_ts", "id"], "full")
+    differing = F.filter(
+        F.array(*[F.when(~F.col(f"e.{c}").eqNullSafe(F.col(f"c.{c}")), F.lit(c)) for c in ("name", "team_id")]),
+        lambda c: c.isNotNull(),
+    )
+    issue = (
+        F.when(F.col("c.there").isNull(), "missing")
+        .when(F.col("e.there").isNull(), "extra")
+        .when(F.size(differing) > 0, "differs")
+    )
+    columns = F.when(issue == "differs", differing).otherwise(F.array().cast("array<string>"))
+    return both.select("run_ts", "id", issue.alias("issue"), columns.alias("columns")).where("issue IS NOT NULL")
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------
 # Closed form of the history: runs are numbered; a version starts where an
 # id is absent from the previous run or its name or team differs from it,
@@ -393,6 +435,25 @@ WHERE changed_at <= TIMESTAMPTZ '{DEFAULT_CHANGES_AS_OF}+00'
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_LATEST_FIRST}) = 1 AND op <> 'd'
 """
 
+RECONCILE_PLAYERS_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (run_ts, id) run_ts, id, name, team_id FROM player_states),
+c AS (SELECT * FROM (
+        SELECT r.run_ts, p.id, p.name, p.team_id, p.op
+        FROM (SELECT DISTINCT run_ts FROM player_states) r
+        JOIN player_changes p ON p.changed_at <= r.run_ts AT TIME ZONE 'UTC'
+        QUALIFY row_number() OVER (PARTITION BY r.run_ts, p.id ORDER BY {_LATEST_FIRST}) = 1)
+      WHERE op <> 'd'),
+j AS (SELECT coalesce(e.run_ts, c.run_ts) AS run_ts, coalesce(e.id, c.id) AS id,
+             CASE WHEN c.id IS NULL THEN 'missing' WHEN e.id IS NULL THEN 'extra' ELSE 'differs' END AS issue,
+             e.name IS DISTINCT FROM c.name AS other_name, e.team_id IS DISTINCT FROM c.team_id AS other_team
+      FROM e FULL JOIN c ON e.run_ts = c.run_ts AND e.id = c.id)
+SELECT run_ts, id, issue,
+       CASE WHEN issue <> 'differs' THEN CAST([] AS VARCHAR[])
+            ELSE list_filter([CASE WHEN other_name THEN 'name' END, CASE WHEN other_team THEN 'team_id' END],
+                             lambda x: x IS NOT NULL) END AS columns
+FROM j WHERE issue <> 'differs' OR other_name OR other_team
+"""
+
 PLAYER_HISTORY_FROM_CHANGES_SQL = f"""
 WITH c AS (SELECT *, lag(op) OVER w AS pop, lag(name) OVER w AS pn, lag(team_id) OVER w AS pt
            FROM ({_CHANGES}) WINDOW w AS (PARTITION BY id ORDER BY lsn NULLS FIRST, changed_at NULLS FIRST,

@@ -25,6 +25,7 @@ TABLE_SCHEMAS: dict[str, str] = {
         "dateid smallint, numtickets int, priceperticket decimal(12,2), "
         "totalprice decimal(12,2), listtime timestamp_ntz",
         "sample_lines": "file_name string, line_no int, line string",
+        "ticket_events": "eventid bigint, eventname string, catid bigint, venueid bigint",
     }.items()
 }
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, TimestampNTZType, TimestampType
 
 TABLES = [
     "feed_lines", "feed_rules", "tweet_records", "player_states", "teams", "player_changes",
-    "listing_states", "sample_lines",
+    "listing_states", "sample_lines", "ticket_events",
 ]
 
 

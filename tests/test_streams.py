@@ -278,3 +278,25 @@ def test_console_output_reads_the_whole_stream(spark, small_tables):
     finally:
         query.stop()
     assert printed == read_table(spark, small_tables, "teams").count()
+
+
+def test_arrival_counts_survive_redelivery_in_a_later_run(spark, small_tables, scratch_dir, capsys):
+    landed = f"{scratch_dir}/in/tweet_records.parquet"
+    staged = _split_copy(f"{small_tables}/tweet_records.parquet", f"{scratch_dir}/staged", 3)
+    os.makedirs(landed)
+
+    def run():
+        stream = read_table_stream(spark, f"{scratch_dir}/in", "tweet_records", max_files_per_trigger=1)
+        return streams.arrival_counts_job(stream, f"{scratch_dir}/job", f"{scratch_dir}/checkpoint")
+
+    shutil.copy(staged[0], f"{landed}/0.parquet")
+    run()
+    shutil.copy(staged[1], f"{landed}/1.parquet")
+    shutil.copy(staged[0], f"{landed}/again.parquet")  # every message of the first file once more
+    shutil.copy(staged[2], f"{landed}/2.parquet")
+    counts = run().groupBy("player").agg(F.sum("mentions").alias("n")).collect()
+    stored = distinct_messages(read_table(spark, small_tables, "tweet_records")).select(F.explode("players").alias("player"))
+    expected = {r.player: r["count"] for r in stored.groupBy("player").count().collect()}
+    assert {r.player: r.n for r in counts} == expected
+    printed = [line.rpartition(": ") for line in capsys.readouterr().out.splitlines() if line.startswith("  ")]
+    assert sum(int(n) for _, _, n in printed) == sum(expected.values())  # each window once
