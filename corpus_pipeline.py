@@ -40,8 +40,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return _without(docs, near_copy_groups(docs))
+    """One document of each group of near copies, which share 80 % of their shingles or more."""
+    return _without(docs, near_copy_groups(docs, percent=80))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

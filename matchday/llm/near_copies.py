@@ -5,7 +5,8 @@ similarity of at least the threshold. Candidates come from MinHash tables
 whose keys are built by tensoring: two small collections of short MinHash
 groups are computed, and each pair of one group from either collection is the
 key of one table. Thirty-six tables of four values each so need twenty-four
-MinHash values, where separate tables would need 144.
+MinHash values, where separate tables would need 144. A lower threshold takes
+more tables, so that its links are found as surely.
 
 The steps, all of them distributed:
 
@@ -24,6 +25,7 @@ The steps, all of them distributed:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,8 @@ from matchday.session import new_run_dir
 from matchday.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-GROUPS = 6  # MinHash groups in each of the two collections
 GROUP_VALUES = 2  # MinHash values in a group
+MISSED = 0.001  # chance at most that no table holds both texts of a pair exactly at the threshold
 SKETCH_BINS = 64
 BLOCK = 1024  # classes of a family compared in one task
 SHARE = 128  # classes of small families that share a task
@@ -71,27 +73,33 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(owner, np.arange(len(texts) + 1))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seeds = mix(np.arange(1, 2 * GROUPS * GROUP_VALUES + 1, dtype=np.uint64))
+def group_count(percent: int) -> int:
+    """MinHash groups that each of the two collections needs for a threshold."""
+    differ = 1 - (percent / 100) ** GROUP_VALUES  # chance that a group of two such texts differs
+    return next(n for n in count(1) if 1 - (1 - differ**n) ** 2 <= MISSED)
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], groups: int) -> Iterator[pa.RecordBatch]:
+    seeds = mix(np.arange(1, 2 * groups * GROUP_VALUES + 1, dtype=np.uint64))
     for batch in (part for whole in batches for part in parts(whole, "text")):
         hashes, offsets = shingle_sets(batch.column("text"))
         sizes = np.diff(offsets)
         full = np.flatnonzero(sizes)
         n, begin = len(sizes), offsets[:-1][full]
         set_a, set_b = np.zeros(n, dtype=np.uint64), np.zeros(n, dtype=np.uint64)
-        keys = np.zeros((n, GROUPS * GROUPS), dtype=np.uint64)
+        keys = np.zeros((n, groups * groups), dtype=np.uint64)
         sketch = np.zeros((n, SKETCH_BINS), dtype=np.uint8)
         if len(full):
             set_a[full] = np.add.reduceat(mix(hashes + np.uint64(11)), begin)
             set_b[full] = np.add.reduceat(mix(hashes ^ np.uint64(0x5BD1E995)), begin)
             least = np.stack([np.minimum.reduceat(mix(hashes ^ s), begin) for s in seeds])
-            least = least.reshape(2, GROUPS, GROUP_VALUES, len(full))
+            least = least.reshape(2, groups, GROUP_VALUES, len(full))
             group = least[:, :, 0] * np.uint64(5)
             for k in range(1, GROUP_VALUES):
                 group = mix(group + least[:, :, k])
-            table = np.arange(GROUPS * GROUPS, dtype=np.uint64).reshape(GROUPS, GROUPS, 1)
+            table = np.arange(groups * groups, dtype=np.uint64).reshape(groups, groups, 1)
             pairs = mix(mix(group[0][:, None] + table) + group[1][None, :])
-            keys[full] = pairs.reshape(GROUPS * GROUPS, -1).T
+            keys[full] = pairs.reshape(groups * groups, -1).T
             # One permutation: the least hash of each bin, kept as one byte; 0 is an empty bin.
             scrambled = mix(hashes ^ np.uint64(0xABCDEF))
             owner = np.repeat(np.arange(n), sizes)
@@ -100,7 +108,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells, first = np.unique(cell[order], return_index=True)
             value = (scrambled[order][first] >> np.uint64(8)) % np.uint64(255) + np.uint64(1)
             sketch.reshape(-1)[cells] = value.astype(np.uint8)
-        lists = np.where(sizes > 0, GROUPS * GROUPS, 0)
+        lists = np.where(sizes > 0, groups * groups, 0)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
@@ -284,7 +292,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near_copies")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts.mapInArrow(_signatures, _SIGNATURE).write.parquet(f"{folder}/signatures")
+    groups = group_count(percent)
+    texts.mapInArrow(lambda batches: _signatures(batches, groups), _SIGNATURE).write.parquet(f"{folder}/signatures")
     signatures = spark.read.parquet(f"{folder}/signatures")
 
     same = ["n_shingles", "set_a", "set_b"]
@@ -299,8 +308,8 @@ def near_copy_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.col("vertex").alias("id"), F.col("component").alias("family")
     )
     links = _verified_links(texts, families, percent, f"{folder}/families")
-    groups = connected_components(links).select(F.col("vertex").alias("id"), "component")
-    classes.join(groups, "id", "left").select(
+    linked = connected_components(links).select(F.col("vertex").alias("id"), "component")
+    classes.join(linked, "id", "left").select(
         *same, F.coalesce("component", "id").alias("component_id")
     ).write.parquet(f"{folder}/groups")
     named = spark.read.parquet(f"{folder}/groups")

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+from corpus_pipeline import drop_near_copies
 from matchday.llm.exact_copies import exact_copy_groups
-from matchday.llm.near_copies import near_copy_groups
+from matchday.llm.near_copies import group_count, near_copy_groups
 from matchday.llm.repeated_passages import remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -38,6 +39,18 @@ def test_near_copies_match_all_pairs(documents, odd_rows):
     assert len(set(group.values())) < len(group)
 
 
+def test_corpus_drops_near_copies_from_80_percent(spark, documents):
+    # 100 words have 96 shingles. Other words at the end leave 87 of 105 (0.83) or 84 of 108 (0.78) in common.
+    words = [f"w{i}" for i in range(100)]
+    rows = [(1, " ".join(words), None, None)]
+    rows += [(i, " ".join([*words[:-n], *(f"x{i}_{k}" for k in range(n))]), None, None) for i, n in ((2, 9), (3, 12))]
+    assert sorted(row.doc_id for row in drop_near_copies(spark, documents(rows), "").collect()) == [1, 3]
+
+
+def test_lower_thresholds_take_more_tables():
+    assert [group_count(percent) for percent in (100, 85, 80)] == [1, 6, 8]
+
+
 def test_passages_of_earlier_documents_go(documents, odd_rows):
     first, expected = {}, {}
     for doc_id, text, *_ in sorted(odd_rows):
