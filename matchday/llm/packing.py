@@ -55,7 +55,13 @@ class PieceTokenizer:
     """Byte-level tokenizer that remembers the ids of the words it has seen."""
 
     def __init__(self, model: str) -> None:
-        self.model = Tokenizer.from_str(model).model
+        tokenizer = Tokenizer.from_str(model)
+        self.model = tokenizer.model
+        # Tokens that the file adds to the vocabulary stand for their whole string, wherever a text holds it.
+        tokens = tokenizer.get_added_tokens_decoder().items()
+        self.added = {token.content: struct.pack("<I", number) for number, token in tokens}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.find_added = re.compile("|".join(map(re.escape, longest_first)) or r"(?!)")
         self.splitter = regex.compile(SPLIT)
         self.known: dict[str, bytes] = {}
         # The vocabulary writes each byte as a visible character: itself, or one from U+0100 on.
@@ -65,6 +71,14 @@ class PieceTokenizer:
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
+        ids, end = [], 0
+        for found in self.find_added.finditer(text):
+            ids += [self._encode_plain(text[end : found.start()]), self.added[found[0]]]
+            end = found.end()
+        return b"".join([*ids, self._encode_plain(text[end:])])
+
+    def _encode_plain(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         pieces = (LATIN_SPLIT if LATIN.match(text) else self.splitter).findall(text)
         known = self.known
         if len(known) > CACHED_PIECES:
@@ -85,8 +99,9 @@ def _tokenizer(model: str) -> PieceTokenizer:
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize whole texts and cut them into pieces of at most ``capacity``.
 
-    The ids of a text are followed by the end token. Returns ``doc_id``,
-    ``start`` (the document's tokens before the piece), ``length``,
+    The ids of a text are followed by the end token. The strings of the file's
+    added tokens, such as ``<|endoftext|>``, are one id each in a text. Returns
+    ``doc_id``, ``start`` (the document's tokens before the piece), ``length``,
     ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit integers). Null
     and empty texts give one piece that holds the end token alone. The
     tokenizer is read here and sent to the executors."""

@@ -18,8 +18,9 @@ from matchday.llm.packing import TOKENIZER_FILE, pack_pieces, solve_patterns, to
 def test_packed_pieces_hold_every_token_once(spark, documents, odd_rows, scratch_dir):
     file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
+    # Made-up texts that hold the tokenizer's own end token, whole and in part.
     rows = [*odd_rows, (90, "<|endoftext|> it's 12\x1c  ½٣ 漢字 😀  \n x", None, None)]
+    rows += [(91, "a  <|endoftext|><|endoftext|>\n é 漢 <|endoftext", None, None), (92, "<|endoftext|>", None, None)]
     token_pieces(documents(rows), file).write.parquet(f"{scratch_dir}/pieces")
     texts, sequences = defaultdict(dict), defaultdict(dict)
     for row in pack_pieces(spark.read.parquet(f"{scratch_dir}/pieces")).collect():
