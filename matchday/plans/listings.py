@@ -279,25 +279,34 @@ def seller_listing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def event_ticket_supply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events ranked by live tickets on offer (rank = 1 + events with more).
+def ranks_by_total(per_event: DataFrame) -> DataFrame:
+    """Rank of each distinct ``tickets`` total (as ``_t``): 1 + events with more.
 
-    The rank is read from a histogram of ticket totals, so the only global
-    ordering runs over distinct totals rather than over every event.
+    Totals are ordered inside ranges of 4,096 tickets, and one small window adds
+    up the events of the higher ranges, so no task orders all totals. Events
+    without a total rank after every event with one.
     """
+    totals = per_event.groupBy("tickets").agg(F.count(F.lit(1)).alias("events"))
+    totals = totals.withColumn("range", F.shiftright("tickets", 12))
+    higher = Window.orderBy(F.col("range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = totals.groupBy("range").agg(F.sum("events").alias("events")).select(
+        F.col("range").alias("_r"), F.coalesce(F.sum("events").over(higher), F.lit(0)).alias("_higher")
+    )
+    above = Window.partitionBy("range").orderBy(F.col("tickets").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    inside = totals.withColumn("_inside", F.coalesce(F.sum("events").over(above), F.lit(0)))
+    return inside.join(ranges, F.col("range").eqNullSafe(F.col("_r"))).select(
+        F.col("tickets").alias("_t"), (F.col("_higher") + F.col("_inside") + 1).cast("int").alias("rank")
+    )
+
+
+def event_ticket_supply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events ranked by live tickets on offer (rank = 1 + events with more)."""
     per_event = latest_extract(spark, tables_dir).groupBy("eventid").agg(
         F.count("listid").alias("listings"),
         F.count_distinct("sellerid").alias("sellers"),
         F.sum("numtickets").alias("tickets"),
     )
-    totals = per_event.groupBy("tickets").agg(F.count(F.lit(1)).alias("events"))
-    above = Window.orderBy(F.col("tickets").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    # Events without a ticket total rank after every event with one.
-    ranks = totals.select(
-        F.col("tickets").alias("_t"),
-        (F.coalesce(F.sum("events").over(above), F.lit(0)) + 1).cast("int").alias("rank"),
-    )
-    return per_event.join(ranks, F.col("tickets").eqNullSafe(F.col("_t"))).select(
+    return per_event.join(ranks_by_total(per_event), F.col("tickets").eqNullSafe(F.col("_t"))).select(
         "eventid", "listings", "sellers", "tickets", "rank"
     )
 

@@ -49,3 +49,16 @@ def test_no_table_is_shuffled_on_a_single_hot_column(spark, small_tables, query)
         if re.search(r"hashpartitioning\((player|day|run_ts)#\d+L?, \d+\)", line):
             source = next(below for below in lines[number + 1 :] if not re.search("Project|Filter", below))
             assert not re.search("Generate|Scan|ColumnarToRow", source), line
+
+
+def test_ticket_totals_are_ordered_within_ranges_only(spark, small_tables):
+    plan = listings.event_ticket_supply(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"windowspecdefinition\(range#\d+L?, tickets#", plan)
+    assert not re.search(r"windowspecdefinition\(tickets#", plan)  # a window without partitions
+
+
+def test_ticket_ranks_count_the_events_with_more(spark):
+    totals = [None, None, 0, 1, 1, 4095, 4096, 4096, 5000, 5001, 90_000, 90_000, 2**40]
+    ranks = listings.ranks_by_total(spark.createDataFrame([(x,) for x in totals], "tickets long"))
+    value = {x: -1 if x is None else x for x in totals}
+    assert {tuple(row) for row in ranks.collect()} == {(x, 1 + sum(value[y] > value[x] for y in totals)) for x in totals}
