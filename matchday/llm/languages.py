@@ -8,7 +8,6 @@ one that most of its letters are in.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -16,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ TRAINING_DOCUMENTS = 4000
 TRIGRAMS = 200_000
 SWITCH = 8.0  # log-likelihood that a change of language costs
 UNKNOWN = "und"
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 # First and last code point of the letters of common scripts (Unicode blocks).
 SCRIPTS = (
     (0x0041, 0x024F, "Latin"), (0x0370, 0x03FF, "Greek"), (0x0400, 0x052F, "Cyrillic"),
@@ -120,8 +120,8 @@ def label_words(scores: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np
     order = np.argsort(-counts, kind="stable")
     begin = (np.cumsum(counts) - counts)[order]
     active = np.searchsorted(-counts[order], -np.arange(1, counts.max(initial=0) + 1), side="right")
-    path = np.zeros((len(words), scores.shape[1]), dtype=np.int8)  # language of the word before
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    path = np.zeros((len(words), scores.shape[1]), dtype=np.int16)  # language of the word before
+    own = np.arange(scores.shape[1], dtype=np.int16)
     value = np.zeros((len(counts), scores.shape[1]))
     for step, n in enumerate(active):
         at = begin[:n] + step
@@ -131,7 +131,7 @@ def label_words(scores: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np
             path[at] = np.where(value[:n] >= moved, own, best[:, None])
             value[:n] = np.maximum(value[:n], moved)
         value[:n] += scores[words[at]]
-    label = np.zeros(len(words), dtype=np.int8)
+    label = np.zeros(len(words), dtype=np.int16)
     now = value.argmax(axis=1)
     for step in range(len(active) - 1, -1, -1):
         n = active[step]
@@ -164,7 +164,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             scores = np.array([model.score(x) for x in known]).reshape(len(known), len(model.languages))
             letters = np.array([len(x) for x in known], dtype=np.int64)
             text_of = np.repeat(np.arange(len(counts)), counts)
-            labels = label_words(scores, words, counts) if len(words) else np.zeros(0, dtype=np.int8)
+            labels = label_words(scores, words, counts) if len(words) else np.zeros(0, dtype=np.int16)
             share = np.zeros((len(counts), len(names)))
             np.add.at(share, (text_of, labels), letters[words] if len(words) else 0)
             share[counts == 0, -1] = 1

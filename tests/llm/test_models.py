@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import random
 
 import numpy as np
@@ -22,7 +24,7 @@ def test_languages_and_spans(documents):
     rng = random.Random(1)
     model = fit_languages(documents([(i, _text(rng, lang), lang, None) for i, lang in enumerate([*SYLLABLES] * 20)]))
     mixed = f"{_text(rng, 'en', 30)} {_text(rng, 'fr', 50)}"
-    rows = [(1, _text(rng, "ru"), None, None), (2, mixed, None, None), (3, None, None, None), (4, "12 ?", None, None)]
+    rows = [(1, _text(rng, "ru"), None, None), (2, mixed, None, None), (3, None, None, None), (4, "12 ? ½ ② ³", None, None)]
     found = {row.doc_id: row for row in label_languages(documents(rows), model).collect()}
     assert [found[i].lang for i in (1, 2, 3, 4)] == ["ru", "fr", "und", "und"]
     assert [(span.lang, span.words) for span in found[2].spans] == [("en", 30), ("fr", 50)]
@@ -30,6 +32,17 @@ def test_languages_and_spans(documents):
     assert label_languages(documents(rows), nothing).where("lang = 'und'").count() == 4
 
 
+def test_more_languages_than_eight_bits_hold(documents):
+    # Made up: 300 languages, each with three words of its own.
+    rng = random.Random(3)
+    rows = []
+    for i in range(300):
+        words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(3)]
+        rows.append((i, " ".join(words * 5), f"l{i:03}", None))
+    found = label_languages(documents(rows), fit_languages(documents(rows))).collect()
+    assert all(row.lang == f"l{row.doc_id:03}" and row.score == 1 for row in found)
+
+
 def test_toxicity_sees_through_disguise(spark, documents):
     rng = random.Random(2)
     bad = {i for i in range(200) if i % 5 == 0}
@@ -75,3 +88,21 @@ def test_archives_give_every_page_back(spark, scratch_dir):
         assert found[page_id].payload_bytes == len(payload)
         assert found[page_id].payload == (None if found[page_id].refers_to else payload)
     assert write_archives(archive_plan(table.limit(0)), f"{scratch_dir}/none").count() == 0
+
+
+def test_archived_columns_match_a_literal_version(spark, scratch_dir):
+    # Pages that repeat an id, lack one, or share their content.
+    pages = [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (3, "c"), (None, "a"), (None, "d"), (None, "d"), (4, "é" * 3000), (5, None)]
+    table = spark.createDataFrame([(i, "u", html, "x") for i, html in pages], "page_id long, url string, html string, digest string")
+    for least in (0, 2):
+        write_archives(archive_plan(table, least), f"{scratch_dir}/warc{least}").write.parquet(f"{scratch_dir}/files{least}")
+        expected = []
+        for i, html in pages:
+            payload = (html or "").encode()
+            same = [k for k, other in pages if other == html and k is not None]
+            response = max(same) if same and len(payload) >= least else i
+            digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+            revisit = response != i
+            expected.append((i, len(payload), digest, "revisit" if revisit else "response", response if revisit else None))
+        found = read_archives(spark.read.parquet(f"{scratch_dir}/files{least}"), f"{scratch_dir}/warc{least}").drop("payload")
+        assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))
