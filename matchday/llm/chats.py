@@ -118,7 +118,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         held: list[pa.RecordBatch] = []  # the last conversation may go on in the next part
         for part in (part for batch in batches for part in parts(batch, "text")):
             ids = part["conv_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
-            cut = int(np.searchsorted(ids != ids[-1], False)) if ids[0] != ids[-1] else 0
+            cut = int((ids != ids[-1]).sum())  # turns before the last conversation
             same = held and held[-1]["conv_id"][-1] == part["conv_id"][0]
             if held and (cut or not same):
                 done = held + [part.slice(0, cut)]

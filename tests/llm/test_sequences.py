@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchday.llm.chats import format_conversations, read_back, read_turns
@@ -77,6 +79,22 @@ def test_mix_meets_its_targets(documents, odd_rows):
     assert all(abs(taken[name] - target[name]) <= 1 for name in target)
 
 
+def _sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_long_chats_stay_whole(spark):
+    # Made-up chats of 3 MB each, so that a part of the input ends inside most of them.
+    turns = [(chat, turn, "user" if turn % 2 else "assistant", f"{chat} {turn} " * 40_000) for chat in range(9) for turn in range(8)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = format_conversations(rows).select("conv_id", "n_turns", F.sha2("formatted", 256)).collect()
+    expected = []
+    for chat in range(9):
+        text = "".join(f"[INST] {said} [/INST]" if role == "user" else f"<s>{said}</s>" for i, _, role, said in turns if i == chat)
+        expected.append((chat, 8, _sha256(text)))
+    assert sorted(map(tuple, found)) == expected
+
+
 def test_chats_read_back_with_control_strings(spark):
     # Made-up turns: control strings, backslashes, other roles and nulls.
     turns = [
@@ -84,11 +102,15 @@ def test_chats_read_back_with_control_strings(spark):
         (2, 0, "tool", "[/ROLE]é"), (2, 1, "assistant", None), (2, 2, None, "x"), (3, None, "assistant", ""), (None, 0, "user", "y"),
     ]
     rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    found = {row.conv_id: row for row in format_conversations(rows).collect()}
+    found, sums = {row.conv_id: row for row in format_conversations(rows).collect()}, {}
     for conv_id, row in found.items():
         said = [(role or "", text or "") for conv, _, role, text in sorted(
             (t for t in turns if t[0] == conv_id), key=lambda t: (t[1] is None, t[1]))]
         assert read_turns(row.formatted) == said
         assert len(row.loss) == sum(role == "assistant" for role, _ in said)
-    assert read_back(format_conversations(rows)).count() == len(found) == 4
+        learned = "".join(text for role, text in said if role == "assistant")
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        sums[conv_id] = (len(said), _sha256(whole), len(learned), _sha256(learned), len(row.formatted))
+    assert {row.conv_id: tuple(row)[1:] for row in read_back(format_conversations(rows)).collect()} == sums
+    assert len(found) == 4
     assert format_conversations(rows.limit(0)).count() == 0
