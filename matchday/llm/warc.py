@@ -37,14 +37,16 @@ def archive_plan(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     Of pages with equal payloads of at least ``least_bytes`` bytes the one with
     the largest page_id is the response, whose id the others carry. Smaller
-    payloads are all responses. A null html is an empty payload."""
+    payloads are all responses. A null html is an empty payload. Rows that
+    repeat both page_id and payload are stored alike; a page without an id is
+    a revisit if a copy has one, and else a response."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", payload.alias("payload"))
     pages = pages.withColumn("digest", F.sha1("payload"))
+    # Only digests and ids are grouped. The contents move once, to the few digests that have copies.
     shared = pages.where(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(
         F.max("page_id").alias("response_id"), F.count("*").alias("copies")
     )
-    # Most pages have no copy; only the digests that do are joined, and their side can be split.
     copies = shared.where("copies > 1").select(F.col("digest").alias("_digest"), "response_id")
     return pages.join(copies, F.col("digest") == F.col("_digest"), "left").drop("_digest")
 
@@ -118,8 +120,8 @@ def write_archives(planned: DataFrame, folder: str, date: str = "1970-01-01T00:0
         store.move(draft, path)
         yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([count])], names=["path", "records"])
 
-    dealt = planned.repartition("page_id").sortWithinPartitions("page_id")
-    return dealt.mapInArrow(write, "path string, records long")
+    # Pages stay in the tasks that the plan puts them in; their order makes a repeated task write the same file.
+    return planned.sortWithinPartitions("digest", "page_id", "url").mapInArrow(write, "path string, records long")
 
 
 def _records(file: io.RawIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
