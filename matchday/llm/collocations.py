@@ -30,11 +30,14 @@ from matchday.sources.tables import read_table
 LEAST_COUNT = 100
 LONGEST = 5
 BEST = 2000
+SHARES = 64  # parts of a language's phrases that are ranked apart first
 UNKNOWN = "und"
 _CLASSES = np.full(256, WORD, dtype=np.uint8)
 _CLASSES[[32, 9]] = GAP
 _CLASSES[[*b".,;:!?\n\v\f\r"]] = BREAK
 _POINTER = "struct<text: long, start: long, bytes: long>"
+HELD = 1_000_000  # counts that a task holds before it sends them on
+_TALLY = np.dtype([("a", "i8"), ("b", "i8"), ("f", "i8"), ("text", "i8"), ("start", "i8"), ("bytes", "i8"), ("size", "i4"), ("lang", "i4")])
 
 
 def _keys(runs: Runs, at: np.ndarray, size: int, salt: np.ndarray, which: int = 0) -> np.ndarray:
@@ -55,45 +58,78 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "f"])
 
 
-def _count_phrases(part: pa.RecordBatch, frequent: HashFilter, longest: int) -> Iterator[pa.RecordBatch]:
-    """Fingerprints of the phrases that may be frequent. The phrase of no words
-    stands for all places where a word does, so its count is the number of words."""
-    runs, salt = find_runs(part["text"], _CLASSES), _salt(part)
-    texts = part["text_hash"].to_numpy()
+def _likely(runs: Runs, frequent: HashFilter, salt: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """First words of the phrases that may be frequent, by size. The phrase of no
+    words stands at every word, so its count is the number of words."""
     everywhere = np.arange(len(runs.starts))
-    likely = np.zeros(len(everywhere), dtype=bool)  # whether the pair that starts here may be frequent
-    pairs = runs.places(2)
-    likely[pairs] = frequent.may_hold(_keys(runs, pairs, 2, salt))
-    at = everywhere
-    for size in range(longest + 1):
-        if size == 1:
-            at = everywhere[frequent.may_hold(_keys(runs, everywhere, 1, salt))]
-        elif size == 2:
-            at = pairs[likely[pairs]]
-        elif size:
-            at = at[at + size - 2 < len(likely)]
-            at = at[likely[at + size - 2]]
-        if size:
-            a, b = (_keys(runs, at, size, salt, i) for i in (0, 1))
-        else:
-            a = b = salt[runs.text_of[at]]
-        # Equal fingerprints stand together once sorted; the first of them is an occurrence to point at.
-        order = np.argsort(a, kind="stable")
-        new = np.ones(len(at), dtype=bool)
-        new[1:] = (a[order][1:] != a[order][:-1]) | (b[order][1:] != b[order][:-1])
-        begin = np.flatnonzero(new)
-        counts, first = np.diff(np.append(begin, len(at))), order[begin]
-        text, start = runs.text_of[at[first]], runs.starts[at[first]]
-        pointer = pa.StructArray.from_arrays(
-            [pa.array(texts[text]), pa.array(start - runs.offsets[text]), pa.array(runs.ends[at[first] + max(size, 1) - 1] - start)],
-            names=["text", "start", "bytes"],
-        )
-        yield pa.RecordBatch.from_arrays(
-            [part["lang"].take(pa.array(text)), pa.array(np.full(len(first), size, dtype=np.int32)),
-             pa.array(a[first].view(np.int64)), pa.array(b[first].view(np.int64)), pa.array(counts), pointer],
-            names=["lang", "size", "a", "b", "f", "pointer"],
+    yield 0, everywhere
+    yield 1, everywhere[frequent.may_hold(_keys(runs, everywhere, 1, salt))]
+    pair = np.zeros(len(everywhere), dtype=bool)  # whether the pair that starts here may be frequent
+    at = runs.places(2)
+    pair[at] = frequent.may_hold(_keys(runs, at, 2, salt))
+    at = np.flatnonzero(pair)
+    for size in range(2, longest + 1):
+        yield size, at
+        at = at[at + size < len(pair)]
+        at = at[pair[at + size - 1]]
+
+
+def _groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order that brings equal fingerprints together, and where each of them begins in it."""
+    order = np.argsort(a, kind="stable")
+    new = np.ones(len(a), dtype=bool)
+    new[1:] = (a[order][1:] != a[order][:-1]) | (b[order][1:] != b[order][:-1])
+    return order, np.flatnonzero(new)
+
+
+def _merge(tallies: list[np.ndarray]) -> np.ndarray:
+    """Add up the counts of equal fingerprints; one of their occurrences stays."""
+    rows = np.concatenate(tallies)
+    order, begin = _groups(rows["a"], rows["b"])
+    merged = rows[order[begin]]
+    if len(begin):
+        merged["f"] = np.add.reduceat(rows["f"][order], begin)
+    return merged
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], frequent: HashFilter, longest: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases that may be frequent, added up over as many texts as
+    ``HELD`` of them allow, each with a pointer to one occurrence."""
+    langs: dict[str, int] = {}
+
+    def tally(part: pa.RecordBatch) -> Iterator[np.ndarray]:
+        runs, salt = find_runs(part["text"], _CLASSES), _salt(part)
+        texts = part["text_hash"].to_numpy()
+        lang = np.array([langs.setdefault(x, len(langs)) for x in part["lang"].to_pylist()], dtype=np.int32)
+        for size, at in _likely(runs, frequent, salt, longest):
+            a, b = (_keys(runs, at, size, salt, i) for i in (0, 1)) if size else [salt[runs.text_of[at]]] * 2
+            order, begin = _groups(a, b)
+            rows, some = np.zeros(len(begin), dtype=_TALLY), order[begin]
+            at, text = at[some], runs.text_of[at[some]]
+            rows["a"], rows["b"], rows["f"] = a[some].view(np.int64), b[some].view(np.int64), np.diff(np.append(begin, len(order)))
+            rows["text"], rows["start"] = texts[text], runs.starts[at] - runs.offsets[text]
+            rows["bytes"] = runs.ends[at + max(size, 1) - 1] - runs.starts[at]
+            rows["size"], rows["lang"] = size, lang[text]
+            yield rows
+
+    def send(rows: np.ndarray) -> pa.RecordBatch:
+        pointer = pa.StructArray.from_arrays([pa.array(rows[x]) for x in ("text", "start", "bytes")], names=["text", "start", "bytes"])
+        names = pa.array(list(langs), pa.string()).take(pa.array(rows["lang"]))
+        return pa.RecordBatch.from_arrays(
+            [names, *(pa.array(rows[x]) for x in ("size", "a", "b", "f")), pointer], names=["lang", "size", "a", "b", "f", "pointer"]
         )
 
+    held = [np.zeros(0, dtype=_TALLY)]
+    for part in (part for batch in batches for part in parts(batch, "text")):
+        for rows in tally(part):
+            held.append(rows)
+            if sum(map(len, held)) > HELD:
+                held = [_merge(held)]
+            if len(held[0]) > HELD // 2:
+                yield send(held.pop(0))
+                held.append(np.zeros(0, dtype=_TALLY))
+    yield send(_merge(held))
+
 
 def _read_phrase(pointer: str) -> Column:
     """The words at a pointer, in lower case and joined by one space."""
@@ -120,8 +156,7 @@ def count_frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: i
     frequent = spark.sparkContext.broadcast(hash_filter(spark.read.parquet(f"{folder}/pairs"), "key"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in parts(batch, "text")):
-            yield from _count_phrases(part, frequent.value, longest)
+        return _count_phrases(batches, frequent.value, longest)
 
     counted = hashed.mapInArrow(count, f"lang string, size int, a long, b long, f long, pointer {_POINTER}")
     counted.groupBy("lang", "size", "a", "b").agg(
@@ -175,8 +210,12 @@ def score_phrases(counts: DataFrame, swallowed: int = 100, best: int = BEST) ->
     kept = worst.join(longer, ["lang", "phrase"], "left").where(
         F.col("longer").isNull() | (100 * F.col("longer") < swallowed * F.col("cut.a"))
     )
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.select("lang", "phrase", "cut.a", "cut.l", "cut.r", "cut.n", "cut.score").withColumn("rank", F.row_number().over(order))
+    order = F.desc("score"), F.desc("a"), F.asc("phrase")
+    kept = kept.select("lang", "phrase", "cut.a", "cut.l", "cut.r", "cut.n", "cut.score")
+    # The best of each of many shares come together, never all phrases of a language.
+    share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*order)
+    kept = kept.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= best)
+    ranked = kept.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
     return ranked.where(F.col("rank") <= best).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 

@@ -180,7 +180,7 @@ def read_archives(files: DataFrame, folder: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), schema.types)], schema=schema)
 
-    return files.repartition("path").mapInArrow(read, PAGE)
+    return files.repartition(max(files.count(), 1), "path").mapInArrow(read, PAGE)
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
