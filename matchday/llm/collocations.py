@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchday.llm.hash_filter import HashFilter, hash_filter
-from matchday.llm.ngrams import BREAK, GAP, WORD, Runs, find_runs
-from matchday.llm.words import mix, parts
+from matchday.llm.ngrams import BREAK, GAP, WORD, Runs, find_runs, text_parts
+from matchday.llm.words import mix
 from matchday.session import new_run_dir
 from matchday.sources.tables import read_table
 
@@ -36,7 +36,7 @@ _CLASSES = np.full(256, WORD, dtype=np.uint8)
 _CLASSES[[32, 9]] = GAP
 _CLASSES[[*b".,;:!?\n\v\f\r"]] = BREAK
 _POINTER = "struct<text: long, start: long, bytes: long>"
-HELD = 1_000_000  # counts that a task holds before it sends them on
+HELD = 500_000  # counts that a task holds before it sends them on
 _TALLY = np.dtype([("a", "i8"), ("b", "i8"), ("f", "i8"), ("text", "i8"), ("start", "i8"), ("bytes", "i8"), ("size", "i4"), ("lang", "i4")])
 
 
@@ -51,7 +51,7 @@ def _salt(part: pa.RecordBatch) -> np.ndarray:
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of the words and word pairs of each part, with their counts."""
-    for part in (part for batch in batches for part in parts(batch, "text")):
+    for part in text_parts(batches):
         runs = find_runs(part["text"], _CLASSES)
         for size in (1, 2):
             keys, counts = np.unique(_keys(runs, runs.places(size), size, _salt(part)), return_counts=True)
@@ -120,7 +120,7 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], frequent: HashFilter, long
         )
 
     held = [np.zeros(0, dtype=_TALLY)]
-    for part in (part for batch in batches for part in parts(batch, "text")):
+    for part in text_parts(batches):
         for rows in tally(part):
             held.append(rows)
             if sum(map(len, held)) > HELD:

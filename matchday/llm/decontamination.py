@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchday.llm.hash_filter import HashFilter, hash_filter
-from matchday.llm.ngrams import WORD, Runs, find_runs
-from matchday.llm.words import parts
+from matchday.llm.ngrams import WORD, Runs, find_runs, text_parts
 from matchday.session import new_run_dir
 from matchday.sources.tables import read_table
 
@@ -49,7 +48,7 @@ def _windows(runs: Runs, at: np.ndarray, size: int) -> list[np.ndarray]:
 
 def _item_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """All windows of every item; an item shorter than a window is one window itself."""
-    for part in (part for batch in batches for part in parts(batch, "text")):
+    for part in text_parts(batches):
         runs = find_runs(part["text"], _CLASSES)
         own = np.minimum(runs.counts, window)
         for size in np.unique(own[own > 0]).tolist():
@@ -121,9 +120,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     kept = spark.sparkContext.broadcast(hash_filter(items, "least"))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in parts(batch, "text"):
-                yield _suspects(part, sizes, kept.value)
+        for part in text_parts(batches):
+            yield _suspects(part, sizes, kept.value)
 
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         suspects, "doc_id long, n_words long, windows array<struct<size: int, first: long, a: long, b: long>>"

@@ -8,13 +8,14 @@ of any stretch by one subtraction and one product, whatever its length.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
-from matchday.llm.words import mix, text_bytes
+from matchday.llm.words import mix, parts, text_bytes
 
 GAP, WORD, BREAK = 0, 1, 2
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # odd, so that each has an inverse modulo 2**64
@@ -75,6 +76,14 @@ class Runs:
         return mix(_stretches(self._sums[which], at, at + size, _BASES[which]) + np.uint64(size))
 
 
+def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into rows with about a megabyte of ``text`` each: the arrays
+    that :func:`find_runs` makes are many times as large as the text."""
+    for part in (part for batch in batches for part in parts(batch, "text")):
+        step = -(-part.num_rows // 4)
+        yield from (part.slice(low, step) for low in range(0, part.num_rows, step))
+
+
 def find_runs(texts: pa.Array, classes: np.ndarray) -> Runs:
     """Find and fingerprint the words of every text; null is empty.
 
