@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 
 from matchday.operators.mentions import distinct_messages
 from matchday.plans import streams, topic
+from matchday.plans.streams import event_time_counts_job, live_counts_job
 from matchday.sources import read_table, read_table_stream
+from matchday.sources.tables import TABLE_SCHEMAS
 from matchday.streaming.jobs import (
     AVRO,
     archive_stream,
@@ -175,22 +178,19 @@ def test_read_delimited_file(spark, scratch_dir):
 
 
 def test_live_counts_resume_after_stop_without_loss_or_double_counting(spark, small_tables, scratch_dir):
-    from matchday.plans.streams import live_counts_job
-
     staged = os.path.join(scratch_dir, "staged")
     parts = _split_copy(f"{small_tables}/tweet_records.parquet", staged, 3)
     landing = os.path.join(scratch_dir, "tables", "tweet_records.parquet")
     os.makedirs(landing)
     tables_dir = os.path.join(scratch_dir, "tables")
     out, ck = os.path.join(scratch_dir, "counts"), os.path.join(scratch_dir, "ck")
-    # The table is out of order by days; a wide watermark keeps every record.
-    delay = "30 days"
+    # The table is out of order by days.
     for path in parts[:2]:
         shutil.copy(path, landing)
-    live_counts_job(read_table_stream(spark, tables_dir, "tweet_records", max_files_per_trigger=1), out, ck, delay)
+    live_counts_job(read_table_stream(spark, tables_dir, "tweet_records", max_files_per_trigger=1), out, ck)
     shutil.copy(parts[2], landing)
     final = live_counts_job(read_table_stream(spark, tables_dir, "tweet_records", max_files_per_trigger=1),
-                            out, ck, delay)
+                            out, ck)
     got = Counter((r.window_start, r.player, r.mentions) for r in final.collect())
     messages = distinct_messages(spark.read.parquet(f"{small_tables}/tweet_records.parquet"))
     expected = _batch_counts(messages.select("ts", F.explode("players").alias("p")), "ts", "10 seconds", "p")
@@ -201,7 +201,6 @@ def test_live_counts_resume_after_stop_without_loss_or_double_counting(spark, sm
 
 def test_event_time_counts_resume_after_stop(spark, small_tables, scratch_dir):
     from matchday.operators.mentions import created_instant, decoded_players
-    from matchday.plans.streams import event_time_counts_job
 
     staged = os.path.join(scratch_dir, "staged")
     parts = _split_copy(f"{small_tables}/tweet_records.parquet", staged, 3)
@@ -300,3 +299,35 @@ def test_arrival_counts_survive_redelivery_in_a_later_run(spark, small_tables, s
     assert {r.player: r.n for r in counts} == expected
     printed = [line.rpartition(": ") for line in capsys.readouterr().out.splitlines() if line.startswith("  ")]
     assert sum(int(n) for _, _, n in printed) == sum(expected.values())  # each window once
+
+
+def _one_message_a_batch(spark, folder, rows):
+    """Made-up messages of one player, each in a file of its own, read in the given order."""
+    os.makedirs(f"{folder}/tweet_records.parquet")
+    for i, (ts, created) in enumerate(rows):
+        record = [("tweets", 0, i, ts, '"k"', f'"{i}"', '"t"', f'"{created:%Y-%m-%dT%H:%M:%S}.000Z"', ['"Ann"'])]
+        spark.createDataFrame(record, TABLE_SCHEMAS["tweet_records"]).coalesce(1).write.parquet(f"{folder}/staged/{i}")
+        part = next(name for name in os.listdir(f"{folder}/staged/{i}") if name.endswith(".parquet"))
+        shutil.copy(f"{folder}/staged/{i}/{part}", f"{folder}/tweet_records.parquet/{i}.parquet")
+        os.utime(f"{folder}/tweet_records.parquet/{i}.parquet", (1_000_000 + i, 1_000_000 + i))
+    return read_table_stream(spark, folder, "tweet_records", max_files_per_trigger=1)
+
+
+def test_old_messages_count_after_new_ones(spark, scratch_dir):
+    newest = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    times = [newest - dt.timedelta(days=60 * i) for i in range(5)]
+    stream = _one_message_a_batch(spark, scratch_dir, [(ts, ts) for ts in times])
+    # A window closes a second after its last arrival here, so most are written before the job ends.
+    rows = live_counts_job(stream, f"{scratch_dir}/counts", f"{scratch_dir}/checkpoint", "1 second").collect()
+    assert sorted(row.window_start.astimezone(dt.timezone.utc) for row in rows) == sorted(times)
+    assert [row.mentions for row in rows] == [1] * 5
+    written = spark.read.parquet(f"{scratch_dir}/counts")
+    assert written.count() == written.select("window_start").distinct().count() > 0
+
+
+def test_a_creation_time_in_the_future_drops_nothing(spark, scratch_dir):
+    ts = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
+    created = [ts + dt.timedelta(days=90), ts, ts, ts - dt.timedelta(minutes=50), ts - dt.timedelta(minutes=5)]
+    stream = _one_message_a_batch(spark, scratch_dir, [(ts, x) for x in created])
+    rows = event_time_counts_job(stream, f"{scratch_dir}/counts", f"{scratch_dir}/checkpoint").collect()
+    assert sum(row.mentions for row in rows) == 5
