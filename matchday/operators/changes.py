@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchday.operators.incremental import days_of, rows_of_day
+from matchday.operators.keyed import KeyedTable
 from matchday.operators.ordering import DEFAULT_BLOCK, neighbour_in_key
-from matchday.session import read_markers, write_marker
 
 DELETE = "d"
 
@@ -52,24 +52,16 @@ def apply_changes_by_day(changes: DataFrame, root: str, key: str, seq: str, arri
                          cols: list[str]) -> DataFrame | None:
     """Keep a table current at ``root``, one day of ``arrival`` per batch.
 
-    Each batch is merged into the latest state, tombstones included, and
-    written as the next version; a marker then names the day it applied. A
-    rerun skips days already applied and a stopped batch is written again.
-    Returns the latest state, or ``None`` when no change ever arrived.
+    Each batch is merged into the stored rows, tombstones included, of the
+    buckets that hold its keys. A rerun skips days already applied and a
+    stopped batch is merged again. Returns the latest state, or ``None`` when
+    no change ever arrived.
     """
-    spark = changes.sparkSession
-    applied = read_markers(spark, f"{root}/_applied")
-    version = max(map(int, applied), default=0)
-    state = spark.read.parquet(f"{root}/v={version:06d}") if version else None
+    table = KeyedTable(changes.sparkSession, root, key)
     for day in days_of(changes, arrival):
-        if str(day) in applied.values():
-            continue
-        version += 1
-        merged = apply_changes(state, rows_of_day(changes, arrival, day), key, seq, cols)
-        merged.write.mode("overwrite").parquet(f"{root}/v={version:06d}")
-        write_marker(spark, f"{root}/_applied/{version:06d}", str(day))
-        state = spark.read.parquet(f"{root}/v={version:06d}")
-    return state
+        batch = rows_of_day(changes, arrival, day)
+        table.apply(str(day), batch, lambda stored, new: apply_changes(stored, new, key, seq, cols))
+    return table.read()
 
 
 def live_rows(state: DataFrame) -> DataFrame:

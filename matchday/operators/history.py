@@ -192,8 +192,11 @@ def check_run_seconds(runs: list[str]) -> None:
 class HistoryStore:
     """Run-by-run storage of a Type 2 history under ``root``.
 
-    ``runs/seq=N/state=open|closed`` holds the rows run N touched and
-    ``_progress/N`` records that run N completed, with its run time.
+    ``runs/take=T/seq=N/state=open|closed`` holds the rows run N touched and
+    ``_progress/T-N`` records that run N completed, with its run time. Runs that
+    are done again, because an earlier extract came late, go to a new take:
+    from its first run on it replaces the older ones, whose files stay for
+    readers that already started.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -201,35 +204,53 @@ class HistoryStore:
         self.root = root.rstrip("/")
         self.schema = None
 
+    def _valid(self) -> list[tuple[int, str]]:
+        """Take and run time of the runs that count, oldest first."""
+        valid: list[tuple[int, str]] = []
+        for name, text in sorted(read_markers(self.spark, f"{self.root}/_progress").items()):
+            take, seq = map(int, name.split("-"))
+            valid[seq - 1 :] = [(take, text)]
+        return valid
+
     def completed(self) -> list[tuple[int, str]]:
         """(seq, run time) of the runs already stored, oldest first."""
-        markers = read_markers(self.spark, f"{self.root}/_progress")
-        return sorted((int(name), text) for name, text in markers.items())
+        return [(seq, text) for seq, (_, text) in enumerate(self._valid(), start=1)]
 
-    def run_path(self, seq: int) -> str:
-        return f"{self.root}/runs/seq={seq:06d}"
+    def _take(self, seq: int) -> int:
+        """Where run ``seq`` goes: a new take if it was stored before."""
+        valid = self._valid()
+        return max((take for take, _ in valid), default=0) + (seq <= len(valid))
 
     def write_run(self, seq: int, touched: DataFrame) -> None:
         """Store the rows of run ``seq``; a retried run replaces its own folder."""
         self.schema = touched.schema
         touched.withColumn(
             "state", F.when(F.col("dbt_valid_to").isNull(), "open").otherwise("closed")
-        ).write.mode("overwrite").partitionBy("state").parquet(self.run_path(seq))
+        ).write.mode("overwrite").partitionBy("state").parquet(f"{self.root}/runs/take={self._take(seq):04d}/seq={seq:06d}")
 
     def complete(self, seq: int, run_text: str) -> None:
         """Record run ``seq`` as done; until then a restart repeats it."""
-        write_marker(self.spark, f"{self.root}/_progress/{seq:06d}", run_text)
+        write_marker(self.spark, f"{self.root}/_progress/{self._take(seq):04d}-{seq:06d}", run_text)
 
-    def _runs(self) -> DataFrame:
+    def _runs(self, written: int | None = None) -> DataFrame:
+        """Rows of the runs that count, and of run ``written`` before it is complete."""
+        takes = [take for take, _ in self._valid()]
+        if written is not None:
+            takes[written - 1 :] = [self._take(written)]
         reader = self.spark.read
         if self.schema is not None:
-            reader = reader.schema(
-                StructType(
-                    list(self.schema.fields)
-                    + [StructField("seq", IntegerType()), StructField("state", StringType())]
-                )
-            )
-        return reader.option("basePath", f"{self.root}/runs").parquet(f"{self.root}/runs")
+            places = [StructField("take", IntegerType()), StructField("seq", IntegerType()), StructField("state", StringType())]
+            layout = StructType([*self.schema.fields, *places])
+            if not takes:
+                return self.spark.createDataFrame([], layout).drop("take")
+            reader = reader.schema(layout)
+        stored = reader.option("basePath", f"{self.root}/runs").parquet(f"{self.root}/runs")
+        valid = F.get(F.lit(takes), F.col("seq") - 1)
+        return stored.where(F.col("take") == valid).drop("take")
+
+    def written_by(self, seq: int) -> DataFrame:
+        """Rows that run ``seq`` wrote, also before it is complete."""
+        return self._runs(seq).where(F.col("seq") == seq).drop("seq", "state")
 
     def open_versions(self, seq: int) -> DataFrame:
         """Open versions after run ``seq``: the next run's previous state."""
@@ -264,8 +285,8 @@ def maintain_history(spark: SparkSession, extracts: DataFrame, spec: Scd2Spec, r
     """Apply every extract run in order to the history stored at ``root``.
 
     Runs already recorded in the store are skipped, so a restart resumes
-    where it stopped and a rerun adds nothing. A new run that is older than
-    the last stored one cannot be applied any more and fails.
+    where it stopped and a rerun adds nothing. If a new run is older than
+    stored ones, these are done again after it; their extracts must be there.
     ``after_run(seq, run_text, touched, source)`` updates a dependent model
     from the rows the run wrote. The run counts as done only after that, so
     it must replace what an earlier attempt at the same ``seq`` left.
@@ -280,7 +301,10 @@ def maintain_history(spark: SparkSession, extracts: DataFrame, spec: Scd2Spec, r
     known = {text for _, text in done}
     pending = [r for r in runs if r not in known]
     if last_done and pending and pending[0] < last_done:
-        raise ValueError(f"run {pending[0]} is older than the last stored run {last_done}")
+        if missing := {text for text in known if text > pending[0]} - set(runs):
+            raise ValueError(f"run {pending[0]} came late and needs the extracts after it again: {sorted(missing)}")
+        seq, last_done = max(((n, text) for n, text in done if text < pending[0]), default=(0, None))
+        pending = [r for r in runs if last_done is None or r > last_done]
     check_run_seconds(([last_done] if last_done else []) + pending)
     for run_text in pending:
         run_ts = run_literal(run_text)
@@ -295,8 +319,7 @@ def maintain_history(spark: SparkSession, extracts: DataFrame, spec: Scd2Spec, r
             seq += 1
             store.write_run(seq, touched)
             if after_run is not None:
-                written = store.touched_by_runs().where(F.col("seq") == seq).drop("seq", "state")
-                after_run(seq, run_text, written, source)
+                after_run(seq, run_text, store.written_by(seq), source)
             store.complete(seq, run_text)
         finally:
             source.unpersist()

@@ -18,6 +18,7 @@ from matchday.functions import surrogate_key, text_of, version_key
 from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history, run_literal, run_steps, run_times
 from matchday.operators.hybrid import overlay
 from matchday.operators.incremental import upsert
+from matchday.operators.keyed import KeyedTable
 from matchday.plans.common import table
 from matchday.plans.lookups import (
     LOAD_CALENDAR_SQL,
@@ -97,8 +98,9 @@ def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple | None:
     return None if any(part is None for part in parts) else parts
 
 
-def build_listing_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> ListingWarehouse:
-    """Run every listing extract through the history and the dimension.
+def build_listing_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None,
+                            without: str | None = None) -> ListingWarehouse:
+    """Run every listing extract, but for one ``without``, through the history and the dimension.
 
     Each run updates the history, then writes the dimension rows of the
     versions that run touched, which include every open one; rows of versions
@@ -108,12 +110,14 @@ def build_listing_warehouse(spark: SparkSession, tables_dir: str, root: str | No
     # A build is reused within the session only while its inputs are unchanged.
     inputs = _fingerprint(spark, tables_dir)
     key = (spark.sparkContext.applicationId, inputs)
-    reusable = root is None and inputs is not None
+    reusable = root is None and without is None and inputs is not None
     if reusable and key in _BUILDS:
         return _BUILDS[key]
     root = root or new_run_dir(spark, "listing_warehouse")
     dim = HistoryStore(spark, f"{root}/dim_listing")
     src = extracts(spark, tables_dir)
+    if without is not None:
+        src = src.where(F.col("run_ts") != run_literal(without))
 
     def update_dim(seq: int, run_text: str, touched: DataFrame, source: DataFrame) -> None:
         run_ts = run_literal(run_text)
@@ -154,6 +158,8 @@ def latest_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_listing_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hybrid dimension built once from the final history and latest source."""
     build = build_listing_warehouse(spark, tables_dir)
+    if not build.runs:
+        return build.dimension()
     last_run = run_literal(build.runs[-1])
     return overlay(
         build.history.history(), latest_extract(spark, tables_dir), None, key="listid",
@@ -207,28 +213,17 @@ def listings_as_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
     )
 
 
-def listing_latest_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest known row per listing, maintained by upserting each run's extract.
-
-    Each run's state is written to its own folder and read back as the next
-    run's input.
-    """
+def listing_latest_state(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Latest known row per listing, kept at ``root`` (by default a new folder)
+    by upserting each run's extract into the buckets that hold its listings."""
     src = extracts(spark, tables_dir)
-    root = new_run_dir(spark, "listing_latest_state")
-    state = None
-    for seq, run_text in enumerate(run_times(src), start=1):
-        batch = (
-            src.where(F.col("run_ts") == run_literal(run_text))
-            .dropDuplicates()
-            .select(*LISTING_COLUMNS, F.col("run_ts").alias("last_run_ts"))
-        )
-        nxt = upsert(state, batch, ["listid"])
-        path = f"{root}/state/seq={seq:06d}"
-        nxt.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
-    if state is None:
-        return spark.createDataFrame([], src.schema).select(*LISTING_COLUMNS, F.col("run_ts").alias("last_run_ts"))
-    return state
+    state = KeyedTable(spark, root or new_run_dir(spark, "listing_latest_state"), "listid")
+    columns = [*LISTING_COLUMNS, F.col("run_ts").alias("last_run_ts")]
+    for run_text in run_times(src):
+        batch = src.where(F.col("run_ts") == run_literal(run_text)).dropDuplicates().select(*columns)
+        state.apply(run_text, batch, lambda stored, new: upsert(stored, new, ["listid"]))
+    stored = state.read()
+    return src.limit(0).select(*columns) if stored is None else stored
 
 
 def listing_changes_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from matchday.operators.changes import (
 from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history, run_literal, run_times
 from matchday.operators.incremental import guard_schema, newer_than
 from matchday.plans.common import table
-from matchday.session import fingerprint, new_run_dir, read_markers, write_marker
+from matchday.session import fingerprint, new_run_dir
 
 PLAYER_SPEC = Scd2Spec(key="id", columns=["id", "name", "team_id"], check=["name", "team_id"],
                        hard_deletes=True)
@@ -58,19 +58,18 @@ def dimension_rows(versions: DataFrame, team_names: DataFrame) -> DataFrame:
 
 
 class PlayerWarehouse:
-    def __init__(self, history: HistoryStore, dim_root: str, runs: list[str]):
+    def __init__(self, history: HistoryStore, loads: HistoryStore, runs: list[str]):
         self.history = history
-        self.dim_root = dim_root
+        self.loads = loads  # the dimension's rows, and a log entry for each run
         self.runs = runs
 
     def dim(self, spark: SparkSession) -> DataFrame:
         if not self.runs:
             return dimension_rows(self.history.history(), spark.createDataFrame([], "team_id int, team string"))
-        return spark.read.parquet(f"{self.dim_root}/rows").drop("seq")
+        return self.loads.touched_by_runs().drop("seq", "state")
 
-    def load_log(self, spark: SparkSession) -> list[dict]:
-        markers = read_markers(spark, f"{self.dim_root}/_loads")
-        return [json.loads(markers[k]) for k in sorted(markers)]
+    def load_log(self) -> list[dict]:
+        return [json.loads(text) for _, text in self.loads.completed()]
 
 
 _BUILDS: dict[tuple, PlayerWarehouse] = {}
@@ -84,8 +83,9 @@ def _fingerprint(spark: SparkSession, tables_dir: str) -> tuple | None:
     return None if any(part is None for part in parts) else parts
 
 
-def build_player_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> PlayerWarehouse:
-    """Run every players extract through the history, then the dimension.
+def build_player_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None,
+                           without: str | None = None) -> PlayerWarehouse:
+    """Run every players extract, but for one ``without``, through the history, then the dimension.
 
     After each snapshot run the dimension reads its high-water mark (the
     greatest ``dbt_updated_at`` of the runs before), appends the history rows
@@ -96,17 +96,17 @@ def build_player_warehouse(spark: SparkSession, tables_dir: str, root: str | Non
     # A build is reused within the session only while its inputs are unchanged.
     inputs = _fingerprint(spark, tables_dir)
     key = (spark.sparkContext.applicationId, inputs)
-    reusable = root is None and inputs is not None
+    reusable = root is None and without is None and inputs is not None
     if reusable and key in _BUILDS:
         return _BUILDS[key]
     root = root or new_run_dir(spark, "player_warehouse")
-    dim_root = f"{root}/dim_players"
+    loads = HistoryStore(spark, f"{root}/dim_players")
     team_names = teams(spark, tables_dir)
 
     def append_dim(seq: int, run_text: str, touched: DataFrame, source: DataFrame) -> None:
         existing = None
         if seq > 1:
-            existing = spark.read.parquet(f"{dim_root}/rows").where(F.col("seq") < seq).drop("seq")
+            existing = loads.touched_by_runs().where(F.col("seq") < seq).drop("seq", "state")
         # The mark travels as text so that no time zone touches it.
         mark = (
             existing.select(F.date_format(F.max("dbt_updated_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
@@ -117,18 +117,15 @@ def build_player_warehouse(spark: SparkSession, tables_dir: str, root: str | Non
         rows = dimension_rows(new, team_names)
         if existing is not None:
             rows = guard_schema(existing.schema, rows, "fail")
-        path = f"{dim_root}/rows/seq={seq:06d}"
-        rows.write.mode("overwrite").parquet(path)
-        appended = spark.read.parquet(path).count()
-        write_marker(
-            spark,
-            f"{dim_root}/_loads/{seq:06d}",
-            json.dumps({"run_ts": run_text, "mark": mark, "appended": appended}),
-        )
+        loads.write_run(seq, rows)
+        appended = loads.written_by(seq).count()
+        loads.complete(seq, json.dumps({"run_ts": run_text, "mark": mark, "appended": appended}))
 
     src = table(spark, tables_dir, "player_states")
+    if without is not None:
+        src = src.where(F.col("run_ts") != run_literal(without))
     history = maintain_history(spark, src, PLAYER_SPEC, f"{root}/history", after_run=append_dim)
-    build = PlayerWarehouse(history, dim_root, [r for _, r in history.completed()])
+    build = PlayerWarehouse(history, loads, [r for _, r in history.completed()])
     if reusable:
         _BUILDS[key] = build
     return build
@@ -146,7 +143,7 @@ def dim_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def player_high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dimension run: the mark it read and the rows it appended."""
-    log = build_player_warehouse(spark, tables_dir).load_log(spark)
+    log = build_player_warehouse(spark, tables_dir).load_log()
     return spark.createDataFrame(
         [(e["run_ts"], e["mark"], e["appended"]) for e in log],
         "run_ts string, mark string, appended bigint",

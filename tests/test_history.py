@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchday.plans import lookups
-from matchday.operators import changes
-from matchday.operators.history import maintain_history
-from matchday.plans import listings, players
+from matchday.operators import incremental, keyed
+from matchday.operators.history import HistoryStore, maintain_history
+from matchday.plans import listings, players, repair
+from matchday.sources.tables import TABLE_SCHEMAS
 from tests.helpers import write_tables
 
 R1, R2, R3 = (dt.datetime(2024, 1, d) for d in (1, 2, 3))
@@ -294,36 +295,107 @@ def test_listing_dimension_survives_a_stop_after_the_history(spark, scratch_dir,
         assert Counter(map(tuple, found.history().collect())) == Counter(map(tuple, expected.history().collect()))
 
 
-@pytest.mark.parametrize("step", ["dimension_rows", "write_marker"])
-@pytest.mark.parametrize("run", [1, 2])
-def test_player_dimension_survives_a_stop_after_the_history(spark, scratch_dir, monkeypatch, run, step):
+@pytest.mark.parametrize("owner,step", [(players, "dimension_rows"), (HistoryStore, "write_run"), (HistoryStore, "complete")])
+@pytest.mark.parametrize("run", [1, 3])
+def test_player_dimension_survives_a_stop_after_the_history(spark, scratch_dir, monkeypatch, run, owner, step):
     tables_dir = player_tables(spark, scratch_dir)
-    monkeypatch.setattr(players, step, fail_once(getattr(players, step), run))
+    monkeypatch.setattr(owner, step, fail_once(getattr(owner, step), run))
     with pytest.raises(InterruptedError):
         players.build_player_warehouse(spark, tables_dir, f"{scratch_dir}/stopped")
     monkeypatch.undo()
     resumed = players.build_player_warehouse(spark, tables_dir, f"{scratch_dir}/stopped")
     whole = players.build_player_warehouse(spark, tables_dir, f"{scratch_dir}/whole")
     assert Counter(map(tuple, resumed.dim(spark).collect())) == Counter(map(tuple, whole.dim(spark).collect()))
-    assert resumed.load_log(spark) == whole.load_log(spark)
+    assert resumed.load_log() == whole.load_log()
 
 
-def test_a_run_older_than_the_stored_history_fails(spark, scratch_dir):
+def test_a_late_run_needs_the_later_ones_again(spark, scratch_dir):
     states = spark.read.parquet(f"{player_tables(spark, scratch_dir)}/player_states.parquet")
     root = f"{scratch_dir}/history"
     maintain_history(spark, states.where(F.col("run_ts") != F.lit(R2)), players.PLAYER_SPEC, root)
-    with pytest.raises(ValueError, match="older than the last stored run"):
-        maintain_history(spark, states, players.PLAYER_SPEC, root)
+    with pytest.raises(ValueError, match="needs the extracts after it"):
+        maintain_history(spark, states.where(F.col("run_ts") == F.lit(R2)), players.PLAYER_SPEC, root)
+    repaired = maintain_history(spark, states, players.PLAYER_SPEC, root)
+    whole = maintain_history(spark, states, players.PLAYER_SPEC, f"{scratch_dir}/whole")
+    assert [run for _, run in repaired.completed()] == [run for _, run in whole.completed()]
+    assert Counter(map(tuple, repaired.history().collect())) == Counter(map(tuple, whole.history().collect()))
+
+
+@pytest.mark.parametrize("build", [players.build_player_warehouse, listings.build_listing_warehouse])
+@pytest.mark.parametrize("late", [0, 2])
+def test_late_extracts_end_in_the_same_tables(spark, small_tables, scratch_dir, monkeypatch, build, late):
+    run = f"2026-03-0{late + 2} 02:00:{30 if late == 3 else 0:02}.000000"
+
+    def tables(built):
+        dim = built.dim(spark) if build is players.build_player_warehouse else built.dimension()
+        return [Counter(map(tuple, x.collect())) for x in (built.history.history(), dim)]
+
+    earlier = build(spark, small_tables, f"{scratch_dir}/late", without=run)
+    assert run not in earlier.runs and len(earlier.runs) == 3
+    if late == 0:  # the repair stops after its first run and goes on later
+        monkeypatch.setattr(HistoryStore, "complete", fail_once(HistoryStore.complete, 3))
+        with pytest.raises(InterruptedError):
+            build(spark, small_tables, f"{scratch_dir}/late")
+        monkeypatch.undo()
+    repaired = build(spark, small_tables, f"{scratch_dir}/late")
+    assert tables(repaired) == tables(build(spark, small_tables, f"{scratch_dir}/whole"))
+    runs = repaired.history.completed()
+    assert build(spark, small_tables, f"{scratch_dir}/late").history.completed() == runs
 
 
 def test_changes_apply_day_by_day_and_resume(spark, scratch_dir, monkeypatch, small_tables):
     whole = players.apply_player_changes(spark, small_tables).collect()
     root = f"{scratch_dir}/state"
-    monkeypatch.setattr(changes, "write_marker", fail_once(changes.write_marker, 3))
+    monkeypatch.setattr(keyed, "write_marker", fail_once(keyed.write_marker, 3))
     with pytest.raises(InterruptedError):
         players.apply_player_changes(spark, small_tables, root)
     monkeypatch.undo()
-    assert len(os.listdir(f"{root}/_applied")) >= 2
+    assert len(os.listdir(f"{root}/_commits")) >= 2
     for _ in range(2):
         resumed = players.apply_player_changes(spark, small_tables, root).collect()
         assert Counter(map(tuple, resumed)) == Counter(map(tuple, whole))
+
+
+def test_small_batches_leave_most_buckets_untouched(spark, scratch_dir):
+    def merge(stored, batch):
+        return incremental.upsert(stored, batch, ["id"])
+
+    table = keyed.KeyedTable(spark, scratch_dir, "id", bucket_bytes=2000)
+    table.apply("all", spark.range(20_000).select("id", F.lit("old").alias("name")), merge)
+    table.apply("grown", spark.range(1).select("id", F.lit("new").alias("name")), merge)  # buckets were too large
+    assert len(table.versions) == 32
+    before = list(table.versions)
+    table.bytes = 0
+    for _ in range(2):  # the same batch again changes nothing
+        table.apply("few", spark.range(5, 8).select("id", F.lit("new").alias("name")), merge)
+    assert 1 <= sum(a != b for a, b in zip(before, table.versions, strict=True)) <= 3
+    again = keyed.KeyedTable(spark, scratch_dir, "id").read()
+    assert (again.count(), again.where("name = 'new'").count()) == (20_000, 4)
+    assert {row.id for row in again.where("name = 'new'").collect()} == {0, 5, 6, 7}
+
+
+def test_history_queries_accept_empty_sources(spark, scratch_dir):
+    tables_dir = write_tables(spark, scratch_dir, {
+        name: ([], TABLE_SCHEMAS[name]) for name in ("player_states", "listing_states", "teams")
+    })
+    for query in (listings.dim_listing, listings.dim_listing_rebuild, listings.dim_listing_rebuild_drift,
+                  listings.listing_type1_drift, players.dim_players, players.player_change_classes, repair.late_extract_repair):
+        assert query(spark, tables_dir).count() == 0
+
+
+def test_late_extract_repair_lists_what_the_extract_changes(spark, small_tables, scratch_dir):
+    found = Counter(map(tuple, repair.late_extract_repair(spark, small_tables).collect()))
+    run = "2026-03-04 02:00:00.000000"
+    expected = Counter()
+    states = [build(spark, small_tables, f"{scratch_dir}/{build.__name__}", without=run)
+              for build in (players.build_player_warehouse, listings.build_listing_warehouse)]
+    before = [states[0].history.history(), states[0].dim(spark), states[1].history.history(), states[1].dimension()]
+    after = [players.player_history_snapshot, players.dim_players, listings.listing_history_snapshot, listings.dim_listing]
+    for old, query, key in zip(before, after, ("id", "player_id", "listid", "listid"), strict=True):
+        old, new = ({(r[key], r.dbt_valid_from): r.asDict() for r in x.collect()} for x in (old, query(spark, small_tables)))
+        for version in old.keys() | new.keys():
+            if old.get(version) != new.get(version):
+                change = "added" if version not in old else "removed" if version not in new else "changed"
+                expected[(query.__name__, *version, change)] += 1
+    assert found == expected
+    assert {change for *_, change in found} == {"added", "removed", "changed"}
