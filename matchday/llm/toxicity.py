@@ -93,7 +93,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...]
     known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_id"), "toxic")
     chosen = known.orderBy(F.xxhash64("_id"), "_id", "toxic").limit(TRAINING_DOCUMENTS)
     # At most 10,000 pairs of numbers, whatever the size of the tables.
-    docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "toxic").write.parquet(path)
+    texts = docs.select("doc_id", "text")
+    texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "toxic").write.parquet(path)
     sample = spark.read.parquet(path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
