@@ -36,7 +36,7 @@ _CLASSES = np.full(256, WORD, dtype=np.uint8)
 _CLASSES[[32, 9]] = GAP
 _CLASSES[[*b".,;:!?\n\v\f\r"]] = BREAK
 _POINTER = "struct<text: long, start: long, bytes: long>"
-HELD = 500_000  # counts that a task holds before it sends them on
+HELD = 200_000  # counts that a task holds before it sends them on
 _TALLY = np.dtype([("a", "i8"), ("b", "i8"), ("f", "i8"), ("text", "i8"), ("start", "i8"), ("bytes", "i8"), ("size", "i4"), ("lang", "i4")])
 
 

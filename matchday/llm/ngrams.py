@@ -25,7 +25,7 @@ _VALUES = mix(np.arange(1, 257, dtype=np.uint64))  # what each byte counts for
 
 
 def _size(length: int) -> int:
-    return max(1 << 20, 1 << length.bit_length())
+    return max(1 << 19, 1 << length.bit_length())
 
 
 @lru_cache(maxsize=8)
@@ -77,10 +77,10 @@ class Runs:
 
 
 def text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into rows with about a megabyte of ``text`` each: the arrays
+    """Cut batches into rows with about half a megabyte of ``text`` each: the arrays
     that :func:`find_runs` makes are many times as large as the text."""
     for part in (part for batch in batches for part in parts(batch, "text")):
-        step = -(-part.num_rows // 4)
+        step = -(-part.num_rows // 8)
         yield from (part.slice(low, step) for low in range(0, part.num_rows, step))
 
 
