@@ -25,6 +25,7 @@ from matchday.streaming.jobs import (
     land_stream,
     read_archive,
 )
+from matchday.streaming.sinks import new_messages
 
 
 def _split_copy(src_file: str, folder: str, parts: int) -> list[str]:
@@ -331,3 +332,21 @@ def test_a_creation_time_in_the_future_drops_nothing(spark, scratch_dir):
     stream = _one_message_a_batch(spark, scratch_dir, [(ts, x) for x in created])
     rows = event_time_counts_job(stream, f"{scratch_dir}/counts", f"{scratch_dir}/checkpoint").collect()
     assert sum(row.mentions for row in rows) == 5
+
+
+def test_a_lagging_partition_reads_only_its_own_range(spark, scratch_dir):
+    keys = ["topic", "partition", "offset"]
+    stored = spark.range(2000).select(F.lit("t").alias("topic"), (F.col("id") % 2).cast("int").alias("partition"),
+                                      F.floor(F.col("id") / 2).alias("offset"))
+    stored.write.partitionBy("topic", "partition").parquet(f"{scratch_dir}/landed")
+    batch = spark.createDataFrame([("t", 0, 3), ("t", 0, 3), ("t", 1, 999), ("t", 1, 1000), ("u", 0, 5)],
+                                  "topic string, partition int, offset bigint")
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)  # show all filters
+    try:
+        fresh = new_messages(batch, spark.read.parquet(f"{scratch_dir}/landed"), *keys)
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = plan[plan.index("PushedFilters") :]
+    assert "LessThanOrEqual(offset,3)" in pushed and "GreaterThanOrEqual(offset,999)" in pushed
+    assert sorted(map(tuple, fresh.collect())) == [("t", 1, 1000), ("u", 0, 5)]
