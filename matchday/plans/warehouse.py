@@ -18,9 +18,16 @@ from matchday.plans.players import (
 )
 from matchday.plans.streams import DEFAULT_RECORDS_PER_FILE, LAND_TWEETS_SQL
 from matchday.plans.topic import FACT_TWEETS_SQL, MENTION_TOTALS_SQL
-from matchday.session import filesystem, new_run_dir, write_marker
+from matchday.session import filesystem, new_run_dir
 from matchday.sources import read_table_stream
-from matchday.streaming.jobs import AVRO, LANDING_SCHEMA, archive_stream, current_archive, land_stream, read_archive
+from matchday.streaming.jobs import (
+    LANDING_SCHEMA,
+    archive_folders,
+    archive_stream,
+    land_stream,
+    read_archive,
+    rewrite_archive,
+)
 
 LANDING_KEY = ["__connect_topic", "__connect_partition", "__connect_offset"]
 TABLE_KEYS = {
@@ -107,17 +114,14 @@ def erase_athlete_posts(spark: SparkSession, tables_dir: str, player: str | None
     def without(rows: DataFrame, post: Column, erased: Column) -> DataFrame:
         return rows.join(posts.select(erased.alias("_erased")), post == F.col("_erased"), "left_anti")
 
-    without(archived, F.col("id"), F.col("id")).write.format(AVRO).option(
-        "maxRecordsPerFile", DEFAULT_RECORDS_PER_FILE
-    ).partitionBy("topic", "partition").save(f"{archive}/v000002")
+    old_archive = archive_folders(spark, archive)
+    rewrite_archive(spark, archive, lambda rows: without(rows, F.col("id"), F.col("id")), DEFAULT_RECORDS_PER_FILE)
     without(landing, F.col("id"), F.col("id")).write.partitionBy(*LANDING_KEY[:2]).parquet(f"{job}/land_tweets_kept")
     without(fact, F.col("tweet_id"), number).write.parquet(f"{job}/fact_kept")
     posts.unpersist()
 
     before = {"archive": archived.count(), "landing": landing.count(), "fact": fact.count()}
-    old_archive = current_archive(spark, archive)
-    write_marker(spark, f"{archive}/_current/version", "v000002")
-    for old in (old_archive, f"{job}/land_tweets", f"{job}/fact"):
+    for old in (*old_archive, f"{job}/land_tweets", f"{job}/fact"):
         folder, files = filesystem(spark, old)
         files.delete(folder, True)
     kept = {

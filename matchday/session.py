@@ -61,6 +61,12 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def marker_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the marker files in ``folder`` (empty if none), without reading them."""
+    p, fs = filesystem(spark, folder)
+    return [x.getPath().getName() for x in fs.listStatus(p) if x.isFile()] if fs.exists(p) else []
+
+
 def read_markers(spark: SparkSession, folder: str) -> dict[str, str]:
     """Name and text of every marker file in ``folder`` (empty if none)."""
     p, fs = filesystem(spark, folder)

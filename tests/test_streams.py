@@ -19,11 +19,13 @@ from matchday.sources import read_table, read_table_stream
 from matchday.sources.tables import TABLE_SCHEMAS
 from matchday.streaming.jobs import (
     AVRO,
+    archive_folders,
     archive_stream,
     compact_archive_files,
     ingest_feed_stream,
     land_stream,
     read_archive,
+    rewrite_archive,
 )
 from matchday.streaming.sinks import new_messages
 
@@ -90,7 +92,7 @@ def test_archive_file_limit_and_compaction(spark, small_tables, scratch_dir):
     before = read_archive(spark, root)
     messages = distinct_messages(spark.read.parquet(f"{small_tables}/tweet_records.parquet"))
     assert before.count() == messages.count()
-    assert max(_rows_per_file(spark, glob.glob(f"{root}/v*")[0]).values()) <= 2
+    assert max(_rows_per_file(spark, root).values()) <= 2
     before_rows = Counter(map(tuple, before.select("topic", "partition", "offset", "id", "tweet").collect()))
     new_version = compact_archive_files(spark, root, target_messages=5)
     after = read_archive(spark, root)
@@ -103,6 +105,41 @@ def test_archive_file_limit_and_compaction(spark, small_tables, scratch_dir):
     assert all(v <= 1 for v in small.values())
 
 
+def test_archive_loses_nothing_when_compacted_while_written(spark, small_tables, scratch_dir, monkeypatch):
+    from matchday.streaming import jobs
+
+    tables_dir, root = f"{scratch_dir}/tables", f"{scratch_dir}/archive"
+    staged = _split_copy(f"{small_tables}/tweet_records.parquet", f"{scratch_dir}/staged", 4)
+    os.makedirs(f"{tables_dir}/tweet_records.parquet")
+
+    def deliver(*parts):
+        for part in parts:
+            shutil.copy(part, f"{tables_dir}/tweet_records.parquet")
+        stream = read_table_stream(spark, tables_dir, "tweet_records", max_files_per_trigger=1)
+        archive_stream(stream, root, f"{scratch_dir}/checkpoint", records_per_file=2)
+
+    def compact_first(*args):  # a compaction starts and ends between a batch's look at the archive and its write
+        fresh = new_messages(*args)
+        compact_archive_files(spark, root, target_messages=5)
+        return fresh
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "new_messages", compact_first)
+        deliver(*staged[:2])
+
+    def deliver_meanwhile(rows):  # two batches end between a rewrite's look at the archive and its end
+        deliver(*staged[2:])
+        return rows
+
+    rewrite_archive(spark, root, deliver_meanwhile, records_per_file=5)
+    keys = ["topic", "partition", "offset"]
+    expected = Counter(map(tuple, read_table(spark, small_tables, "tweet_records").select(*keys).distinct().collect()))
+    assert Counter(map(tuple, read_archive(spark, root).select(*keys).collect())) == expected
+    compact_archive_files(spark, root)
+    assert len(archive_folders(spark, root)) == 1
+    assert Counter(map(tuple, read_archive(spark, root).select(*keys).collect())) == expected
+
+
 def _batch_counts(df, clock, size, key):
     return Counter(
         (r.window_start, r.player, r.mentions)

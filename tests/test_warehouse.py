@@ -37,7 +37,7 @@ def test_erased_posts_are_in_no_file(spark, scratch_dir, monkeypatch):
     assert warehouse.posts_naming(left, "Ana Lopez").count() == 0
     folders = {path.removeprefix(f"{job}/").split("/")[0] for path in glob.glob(f"{job}/**/part-*", recursive=True)}
     assert folders == {"archive", "land_tweets_kept", "fact_kept"}
-    assert not glob.glob(f"{job}/archive/v000001")
+    assert [path.rpartition("=")[2][0] for path in glob.glob(f"{job}/archive/files=*")] == ["r"]  # no batch is left
 
 
 def test_average_ticket_price_needs_count_and_price(spark, scratch_dir):
