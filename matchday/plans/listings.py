@@ -360,6 +360,42 @@ def ticket_market_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+STOCK_FLOWS = ["opening", "listed", "raised", "reduced", "withdrawn", "closing"]
+
+
+def ticket_stock_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticket between extracts accounted for: per run and event, tickets on
+    offer before and now, and those listed, raised, reduced and withdrawn between.
+
+    A listing that moves to another event is withdrawn from one and listed in the
+    other. Each row stands for its own run and for the one after, so both sides
+    of a listing meet in one aggregation; an event's flows are summed in each task
+    before they are by event."""
+    stored = extracts(spark, tables_dir)
+    rows = stored.join(run_steps(spark, run_times(stored)), "run_ts").select(
+        "run_ts", "next_run", "listid", F.struct("eventid", F.coalesce("numtickets", F.lit(0)).cast("bigint").alias("n")).alias("offer")
+    )
+    none = F.lit(None).cast(rows.schema["offer"].dataType)
+    now = rows.select("run_ts", "listid", F.col("offer").alias("now"), none.alias("was"))
+    was = rows.where(F.col("next_run").isNotNull()).select(F.col("next_run").alias("run_ts"), "listid", none, "offer")
+    listings = now.union(was).groupBy("run_ts", "listid").agg(F.max("now").alias("now"), F.max("was").alias("was"))
+
+    def flow(event: str, **flows: Column) -> Column:
+        amounts = [flows.get(name, F.lit(0)).cast("bigint").alias(name) for name in STOCK_FLOWS]
+        return F.struct(F.col(event).alias("eventid"), *amounts)
+
+    before, after = F.col("was.n"), F.col("now.n")
+    zero = F.lit(0)
+    stays = F.col("now").isNotNull() & F.col("was").isNotNull() & F.col("now.eventid").eqNullSafe(F.col("was.eventid"))
+    both = flow("now.eventid", opening=before, closing=after, raised=F.greatest(after - before, zero),
+                reduced=F.greatest(before - after, zero))
+    came = F.when(F.col("now").isNotNull(), flow("now.eventid", listed=after, closing=after))
+    went = F.when(F.col("was").isNotNull(), flow("was.eventid", opening=before, withdrawn=before))
+    flows = listings.select("run_ts", F.explode(F.when(stays, F.array(both)).otherwise(F.array_compact(F.array(came, went)))).alias("f"))
+    sums = flows.select("run_ts", "f.*").groupBy("run_ts", "eventid").agg(*[F.sum(name).alias(name) for name in STOCK_FLOWS])
+    return sums.select("run_ts", "eventid", "opening", "listed", "raised", "reduced", "withdrawn", "closing")
+
+
 # Relative rank accuracy of the per-seller price percentiles.
 PRICE_PERCENTILE_ACCURACY = 10_000
 
@@ -549,6 +585,26 @@ FROM ({_LIVE}) l LEFT JOIN ({LOAD_CALENDAR_SQL}) c ON c.dateid = l.dateid
 GROUP BY 1, 2
 """
 
+TICKET_STOCK_FLOW_SQL = """
+WITH s AS (SELECT DISTINCT run_ts, listid, eventid, coalesce(numtickets, 0) AS n FROM listing_states),
+runs AS (SELECT run_ts, lag(run_ts) OVER (ORDER BY run_ts) AS prev_run FROM (SELECT DISTINCT run_ts FROM s)),
+cur AS (SELECT s.*, prev_run FROM s JOIN runs USING (run_ts)),
+prev AS (SELECT s.*, runs.run_ts AS next_run FROM s JOIN runs ON runs.prev_run = s.run_ts),
+j AS (SELECT coalesce(c.run_ts, p.next_run) AS run_ts,
+             CASE WHEN c.listid IS NULL THEN p.eventid ELSE c.eventid END AS eventid,
+             p.n AS was, c.n AS now
+      FROM cur c FULL JOIN prev p
+        ON c.run_ts = p.next_run AND c.listid = p.listid AND c.eventid IS NOT DISTINCT FROM p.eventid)
+SELECT run_ts, eventid,
+       CAST(coalesce(sum(was), 0) AS BIGINT) AS opening,
+       CAST(coalesce(sum(now) FILTER (WHERE was IS NULL), 0) AS BIGINT) AS listed,
+       CAST(coalesce(sum(now - was) FILTER (WHERE now > was), 0) AS BIGINT) AS raised,
+       CAST(coalesce(sum(was - now) FILTER (WHERE now < was), 0) AS BIGINT) AS reduced,
+       CAST(coalesce(sum(was) FILTER (WHERE now IS NULL), 0) AS BIGINT) AS withdrawn,
+       CAST(coalesce(sum(now), 0) AS BIGINT) AS closing
+FROM j GROUP BY 1, 2
+"""
+
 TICKET_MARKET_BY_RUN_SQL = f"""
 WITH runs AS (SELECT run_ts, lag(run_ts) OVER (ORDER BY run_ts) AS before
               FROM (SELECT DISTINCT run_ts FROM listing_states)),
