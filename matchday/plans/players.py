@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -87,10 +87,10 @@ def build_player_warehouse(spark: SparkSession, tables_dir: str, root: str | Non
                            without: str | None = None) -> PlayerWarehouse:
     """Run every players extract, but for one ``without``, through the history, then the dimension.
 
-    After each snapshot run the dimension reads its high-water mark (the
-    greatest ``dbt_updated_at`` of the runs before), appends the history rows
-    past it with their team names into a new folder, and logs the mark and the
-    number of rows appended. Rows past the mark are always among those the run
+    After each snapshot run the dimension takes its high-water mark (the
+    greatest ``dbt_updated_at`` of the runs before) from its log, without reading
+    any rows, appends the history rows past it with their team names into a new
+    folder, and logs the mark, the next one and the number of rows appended. Rows past the mark are always among those the run
     touched, so older history is not read. Loaded rows are never rewritten.
     """
     # A build is reused within the session only while its inputs are unchanged.
@@ -104,22 +104,17 @@ def build_player_warehouse(spark: SparkSession, tables_dir: str, root: str | Non
     team_names = teams(spark, tables_dir)
 
     def append_dim(seq: int, run_text: str, touched: DataFrame, source: DataFrame) -> None:
-        existing = None
-        if seq > 1:
-            existing = loads.touched_by_runs().where(F.col("seq") < seq).drop("seq", "state")
-        # The mark travels as text so that no time zone touches it.
-        mark = (
-            existing.select(F.date_format(F.max("dbt_updated_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
-            if existing is not None
-            else None
-        )
+        log = [json.loads(text) for _, text in loads.completed()[: seq - 1]]
+        mark = log[-1]["greatest"] if log else None
         new = newer_than(touched, "dbt_updated_at", run_literal(mark) if mark is not None else None)
         rows = dimension_rows(new, team_names)
-        if existing is not None:
-            rows = guard_schema(existing.schema, rows, "fail")
-        loads.write_run(seq, rows)
-        appended = loads.written_by(seq).count()
-        loads.complete(seq, json.dumps({"run_ts": run_text, "mark": mark, "appended": appended}))
+        if log:
+            rows = guard_schema(loads.written_by(seq - 1).schema, rows, "fail")
+        # The next mark is found while the rows are written. It travels as text so that no time zone touches it.
+        written, greatest = Observation(), F.date_format(F.max("dbt_updated_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        loads.write_run(seq, rows.observe(written, greatest.alias("greatest")))
+        entry = {"run_ts": run_text, "mark": mark, "appended": loads.written_by(seq).count()}
+        loads.complete(seq, json.dumps(entry | {"greatest": written.get["greatest"] or mark}))
 
     src = table(spark, tables_dir, "player_states")
     if without is not None:
