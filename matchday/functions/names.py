@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 
 # Ship this module's code with the UDF so executors need no installed copy.
@@ -36,3 +36,13 @@ def normalize_name(c: Column | str) -> Column:
     helper; apply it to distinct names, not to every raw row.
     """
     return _normalize(F.col(c) if isinstance(c, str) else c)
+
+
+@pandas_udf(ArrayType(StringType()))
+def _normalize_all(lists: pd.Series) -> pd.Series:
+    return lists.map(lambda names: None if names is None else [normalize_text(s) for s in names])
+
+
+def normalize_names(c: Column | str) -> Column:
+    """Normalised forms of all names of an array, in order."""
+    return _normalize_all(F.col(c) if isinstance(c, str) else c)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from matchday.functions import normalize_name, strip_edge_quotes
+from matchday.functions import decode_json_string, normalize_name, normalize_names, strip_edge_quotes
 from matchday.operators.graph import connected_components
 from matchday.operators.history import run_steps, run_times
 from matchday.operators.incremental import materialize
@@ -19,6 +19,7 @@ from matchday.operators.mentions import (
     MESSAGE_KEY,
     conform_schema,
     created_instant,
+    decoded_players,
     distinct_messages,
     mention_rows,
     seconds_between,
@@ -382,6 +383,61 @@ def mention_player_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Letters, combining marks and digits: what may not stand right beside a name.
+WORD_CHARACTERS = r"\p{L}\p{M}\p{Nd}"
+
+
+def _pieces(text: str) -> Column:
+    """A text cut into its words and the single characters between them."""
+    return F.regexp_extract_all(F.col(text), F.lit(f"[{WORD_CHARACTERS}]+|[^{WORD_CHARACTERS}]"), F.lit(0))
+
+
+def _phrases(pieces: str, lengths: str) -> Column:
+    """Every run of so many pieces with no word right beside it, each once."""
+    size = F.size(pieces)
+
+    def beside(place: Column) -> Column:  # whether the piece at a place (from 0) is a word
+        return F.coalesce(F.get(F.col(pieces), place).rlike(f"^[{WORD_CHARACTERS}]"), F.lit(False))
+
+    def of_length(n: Column) -> Column:
+        starts = F.when(size >= n, F.sequence(F.lit(0), size - n)).otherwise(F.array().cast("array<int>"))
+        free = F.filter(starts, lambda i: ~beside(i - 1) & ~beside(i + n))
+        return F.transform(free, lambda i: F.array_join(F.slice(pieces, i + 1, n), ""))
+
+    return F.array_distinct(F.flatten(F.transform(F.col(lengths), of_length)))
+
+
+def tags_against_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Athlete tags against the posts' own words: per player of the latest run,
+    messages that tag the name, write it, or do both.
+
+    A text is searched for all names at once: its phrases with as many pieces as
+    some name has are joined to the names. Tags and phrases of a message are
+    compared in its own row, so only names that are found are counted."""
+    names = latest_players(spark, tables_dir).select("name").distinct().select(normalize_name("name").alias("player"))
+    names = names.where("player != ''").distinct().withColumn("pieces", _pieces("player"))
+    lengths = names.agg(F.collect_set(F.size("pieces"))).scalar()
+    posts = messages(spark, tables_dir).select(
+        normalize_name(decode_json_string("tweet")).alias("text"),
+        F.array_distinct(F.coalesce(normalize_names(decoded_players()), F.array().cast("array<string>"))).alias("tagged"),
+        lengths.alias("lengths"),
+    )
+    posts = posts.select("tagged", "lengths", F.coalesce(_pieces("text"), F.array().cast("array<string>")).alias("pieces"))
+    posts = posts.select("tagged", _phrases("pieces", "lengths").alias("written"))
+
+    def found(player: Column, tagged: Column, written: bool) -> Column:
+        return F.struct(player.alias("player"), tagged.alias("tagged"), F.lit(written).alias("written"))
+
+    in_text = F.transform("written", lambda x: found(x, F.coalesce(F.array_contains("tagged", x), F.lit(False)), True))
+    not_in_text = F.transform(F.array_except("tagged", "written"), lambda x: found(x, F.lit(True), False))
+    rows = posts.select(F.inline(F.concat(in_text, not_in_text))).join(names.select("player"), "player")
+    return rows.groupBy("player").agg(
+        F.count_if(F.col("tagged") & F.col("written")).alias("both"),
+        F.count_if(~F.col("written")).alias("tagged_only"),
+        F.count_if(~F.col("tagged")).alias("written_only"),
+    )
+
+
 def team_mentions_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mentions per team per UTC day of creation, credited to the player's
     team in the latest source run at or before the post's creation.
@@ -583,6 +639,21 @@ FROM names n LEFT JOIN norm_players p
   ON trim(regexp_replace(lower(nfc_normalize(n.player)), '\\s+', ' ', 'g')) = p.norm
 """
 
+_NORMAL = r"trim(regexp_replace(lower(nfc_normalize({})), '\s+', ' ', 'g'))"
+TAGS_AGAINST_TEXTS_SQL = f"""
+WITH names AS (SELECT DISTINCT {_NORMAL.format("name")} AS player FROM player_states
+               WHERE run_ts = (SELECT max(run_ts) FROM player_states) AND {_NORMAL.format("name")} != ''),
+m AS (SELECT DISTINCT ON (topic, "partition", "offset") {_NORMAL.format("json_extract_string(tweet, '$')")} AS text,
+             list_transform(players, lambda x: {_NORMAL.format("json_extract_string(x, '$')")}) AS tags FROM tweet_records),
+f AS (SELECT player, list_contains(tags, player) AS tagged,
+             contains(text, player) AND regexp_matches(text, '(^|[^{WORD_CHARACTERS}])' || regexp_escape(player)
+                                                             || '($|[^{WORD_CHARACTERS}])') AS written
+      FROM names, m WHERE list_contains(tags, player) OR contains(text, player))
+SELECT player, count(*) FILTER (WHERE tagged AND written) AS both, count(*) FILTER (WHERE NOT written) AS tagged_only,
+       count(*) FILTER (WHERE NOT tagged) AS written_only
+FROM f WHERE tagged OR written GROUP BY player
+"""
+
 TEAM_MENTIONS_BY_DAY_SQL = f"""
 WITH matched AS (SELECT player, player_id FROM ({MENTION_PLAYER_MATCH_SQL}) WHERE status = 'matched'),
 m AS (SELECT mt.player_id,
