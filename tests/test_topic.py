@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import defaultdict
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matchday.operators.mentions import conform_schema
 from matchday.plans import listings, topic
+from matchday.sources.tables import TABLE_SCHEMAS
 from tests.helpers import write_tables
 
 RECORD_SCHEMA = (
@@ -178,3 +180,25 @@ def test_a_gap_of_fifteen_minutes_starts_a_session(spark, scratch_dir):
     found = topic.player_mention_sessions(spark, scratch_dir).orderBy("session_start")
     seconds = [(r.mentions, r.length) for r in found.selectExpr("mentions", "timestampdiff(MICROSECOND, session_start, session_end) AS length").collect()]
     assert seconds == [(2, 2 * 900_000_000 - 1), (1, 900_000_000)]
+
+
+def test_names_are_found_in_texts_only_as_whole_words(spark, scratch_dir):
+    names = ["Ann Lee", "Bo", "D'Or Jr.", "!Kai", " ", None, "ann  LEE", "Jos\u00e9"]
+    run, ts = dt.datetime(2026, 3, 2, 2), dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    posts = [  # made-up posts: text and tags
+        ("Ann\nLee, bo!", ["Ann Lee", "Ann Lee"]),
+        ("Joann Lee and Ann Leed; Bo2 _Bo_", ["ann lee"]),
+        ("d'or jr. scores", []),
+        ("d'or jr.x and x!Kai", []),
+        ("?!kai", ["!Kai"]),
+        ("Jose\u0301", []),
+        ("", ["Nobody"]),
+    ]
+    rows = [("tweets", 0, n, ts, '"k"', '"1"', json.dumps(text), '"c"', [json.dumps(tag) for tag in tags])
+            for n, (text, tags) in enumerate(posts)]
+    tables = write_tables(spark, scratch_dir, {
+        "player_states": ([(run, n, name, 1) for n, name in enumerate(names)], TABLE_SCHEMAS["player_states"]),
+        "tweet_records": (rows + rows[:1], TABLE_SCHEMAS["tweet_records"]),
+    })
+    found = {r.player: (r.both, r.tagged_only, r.written_only) for r in topic.tags_against_texts(spark, tables).collect()}
+    assert found == {"ann lee": (1, 1, 0), "bo": (0, 0, 2), "d'or jr.": (0, 0, 1), "!kai": (1, 0, 0), "jos\u00e9": (0, 0, 1)}
