@@ -105,6 +105,14 @@ def test_archive_file_limit_and_compaction(spark, small_tables, scratch_dir):
     assert all(v <= 1 for v in small.values())
 
 
+def test_archive_writes_one_file_for_each_group_of_messages(spark, small_tables, scratch_dir):
+    root = f"{scratch_dir}/archive"
+    archive_stream(read_table_stream(spark, small_tables, "tweet_records"), root, f"{scratch_dir}/checkpoint", records_per_file=2)
+    written = [os.path.join(folder, name) for folder, _, names in os.walk(f"{root}/files=b000000001") for name in names]
+    written = [path for path in written if os.path.basename(path) != "_SUCCESS"]
+    assert len(written) == len(_rows_per_file(spark, root))
+
+
 def test_archive_loses_nothing_when_compacted_while_written(spark, small_tables, scratch_dir, monkeypatch):
     from matchday.streaming import jobs
 
