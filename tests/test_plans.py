@@ -62,3 +62,9 @@ def test_ticket_ranks_count_the_events_with_more(spark):
     ranks = listings.ranks_by_total(spark.createDataFrame([(x,) for x in totals], "tickets long"))
     value = {x: -1 if x is None else x for x in totals}
     assert {tuple(row) for row in ranks.collect()} == {(x, 1 + sum(value[y] > value[x] for y in totals)) for x in totals}
+
+
+def test_type1_drift_moves_hashes_instead_of_whole_extract_rows(spark, small_tables):
+    plan = listings.listing_type1_drift(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert aggregates and not any("priceperticket" in line for line in aggregates)
