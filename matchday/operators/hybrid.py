@@ -35,7 +35,11 @@ from pyspark.sql import functions as F
 def overlay(t: DataFrame, s: DataFrame, d: DataFrame | None, *, key: str, version_key: str,
             type1: list[str], type1_hash: Callable[[Callable[[str], Column]], Column],
             stored_hash: str, run_ts: Column, output: list[str]) -> DataFrame:
-    """Dimension rows for history versions ``t`` (see module notes)."""
+    """Dimension rows for history versions ``t`` (see module notes).
+
+    ``d`` holds at most one row for each ``key``, the open one. It is found by
+    ``key`` like the source row, so the versions move once for both.
+    """
     sj = s.select(key, *type1).withColumn("_s", F.lit(True))
     j = t.alias("t").join(sj.alias("s"), F.col(f"t.{key}") == F.col(f"s.{key}"), "left")
     t_open = F.col("t.dbt_valid_to").isNull()
@@ -47,9 +51,9 @@ def overlay(t: DataFrame, s: DataFrame, d: DataFrame | None, *, key: str, versio
             values[c] = F.when(cond, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
         values["dbt_updated_at"] = F.when(cond, run_ts).otherwise(F.col("t.dbt_updated_at"))
     else:
-        dj = d.select(version_key, *type1, "dbt_updated_at", "dbt_valid_to").withColumn("_d", F.lit(True))
-        j = j.join(dj.alias("d"), F.col(f"t.{version_key}") == F.col(f"d.{version_key}"), "left")
-        d_exists = F.col("d._d").isNotNull()
+        dj = d.select(key, version_key, *type1, "dbt_updated_at", "dbt_valid_to")
+        j = j.join(dj.alias("d"), F.col(f"t.{key}") == F.col(f"d.{key}"), "left")
+        d_exists = F.col(f"t.{version_key}").eqNullSafe(F.col(f"d.{version_key}"))
         h_d = F.when(d_exists, type1_hash(lambda c: F.col(f"d.{c}")))
         differs = h_d != h_s
         take_s = F.col("d.dbt_valid_to").isNull() & d_exists & differs

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from matchday.operators.history import one_row_per_key
 from matchday.plans import feed, listings, lookups, players, star, topic
 
 # Queries that call the Arrow-batched name normalisation.
@@ -64,6 +65,20 @@ def test_ticket_ranks_count_the_events_with_more(spark):
     assert {tuple(row) for row in ranks.collect()} == {(x, 1 + sum(value[y] > value[x] for y in totals)) for x in totals}
 
 
+def _exchanged(df):
+    """The step below each exchange of a plan, as text."""
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    return [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning" in line]
+
+
+def test_extract_rows_move_to_their_key_before_they_are_compared(spark):
+    extract = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "id long, name string")
+    rows = one_row_per_key(extract, "id", ["id", "name"])
+    (moved,) = _exchanged(rows)
+    assert "Aggregate" not in moved
+    assert {tuple(row) for row in rows.collect()} == {(1, "a"), (2, None)}
+
+
 def test_type1_drift_moves_hashes_instead_of_whole_extract_rows(spark, small_tables):
     plan = listings.listing_type1_drift(spark, small_tables)._jdf.queryExecution().optimizedPlan().toString()
     aggregates = [line for line in plan.splitlines() if "Aggregate [" in line]
