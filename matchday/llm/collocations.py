@@ -5,10 +5,13 @@ the corpus. Phrases are counted by fingerprint instead:
 
 1. Words and word pairs are counted by hash. A longer phrase can only be
    frequent if all of its pairs are, so a bitmap of the frequent ones rules out
-   most phrases before they are counted.
-2. What remains is counted by 128-bit fingerprint, each with pointers to its
+   many phrases before they are counted.
+2. In a large corpus most common pairs are frequent, and most phrases made of
+   them still are not. Triples are therefore counted in a fixed number of shared
+   counters, which give a second bitmap for phrases of three words and more.
+3. What remains is counted by 128-bit fingerprint, each with pointers to its
    first and last occurrence, in the order of the texts' hashes.
-3. Only phrases that are frequent are read from the texts, at both pointers. If
+4. Only phrases that are frequent are read from the texts, at both pointers. If
    these differ, two phrases share a fingerprint, and the job fails.
 """
 
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +40,9 @@ _CLASSES = np.full(256, WORD, dtype=np.uint8)
 _CLASSES[[32, 9]] = GAP
 _CLASSES[[*b".,;:!?\n\v\f\r"]] = BREAK
 _POINTER = "struct<text: long, start: long, bytes: long>"
-HELD = 200_000  # counts that a task holds before it sends them on
+HELD = 400_000  # counts that a task holds before it sends them on
+COUNTERS = 1 << 24  # shared counters of triples, one byte each in every task
+_BLOCK = 1 << 14  # counters that are added up together
 _TALLY = np.dtype([("a", "i8"), ("b", "i8"), ("f", "i8"), ("text", "i8"), ("start", "i8"), ("bytes", "i8"), ("size", "i4"), ("lang", "i4")])
 
 
@@ -58,20 +64,73 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["key", "f"])
 
 
-def _likely(runs: Runs, frequent: HashFilter, salt: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+def _followed(at: np.ndarray, likely: np.ndarray, step: int) -> np.ndarray:
+    """The places with a likely phrase so many words further on."""
+    at = at[at + step < len(likely)]
+    return at[likely[at + step]]
+
+
+def _likely_pairs(runs: Runs, frequent: HashFilter, salt: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First words of the pairs that may be frequent, and of the triples made of two such pairs."""
+    at = runs.places(2)
+    at = at[frequent.may_hold(_keys(runs, at, 2, salt))]
+    pair = np.zeros(len(runs.starts), dtype=bool)
+    pair[at] = True
+    return at, _followed(at, pair, 1)
+
+
+def _likely(runs: Runs, frequent: HashFilter, triples: HashFilter, salt: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
     """First words of the phrases that may be frequent, by size. The phrase of no
     words stands at every word, so its count is the number of words."""
     everywhere = np.arange(len(runs.starts))
     yield 0, everywhere
     yield 1, everywhere[frequent.may_hold(_keys(runs, everywhere, 1, salt))]
-    pair = np.zeros(len(everywhere), dtype=bool)  # whether the pair that starts here may be frequent
-    at = runs.places(2)
-    pair[at] = frequent.may_hold(_keys(runs, at, 2, salt))
-    at = np.flatnonzero(pair)
-    for size in range(2, longest + 1):
+    pairs, at = _likely_pairs(runs, frequent, salt)
+    yield 2, pairs
+    at = at[triples.may_hold(_keys(runs, at, 3, salt))]
+    triple = np.zeros(len(everywhere), dtype=bool)
+    triple[at] = True
+    for size in range(3, longest + 1):
         yield size, at
-        at = at[at + size < len(pair)]
-        at = at[pair[at + size - 1]]
+        at = _followed(at, triple, size - 2)
+
+
+def _count_triples(batches: Iterator[pa.RecordBatch], frequent: HashFilter, enough: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of counters that triples of frequent pairs share by hash; each stops at ``enough``."""
+    counters = np.zeros(COUNTERS, dtype=np.uint8)
+    for part in text_parts(batches):
+        runs, salt = find_runs(part["text"], _CLASSES), _salt(part)
+        keys = _keys(runs, _likely_pairs(runs, frequent, salt)[1], 3, salt)
+        places, counts = np.unique(keys & np.uint64(COUNTERS - 1), return_counts=True)
+        counters[places] = np.minimum(counters[places] + counts, enough)
+    blocks = counters.reshape(-1, _BLOCK)
+    for used in np.array_split(np.flatnonzero(blocks.any(axis=1)), 16):
+        counts = pa.array([blocks[i].tobytes() for i in used], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), counts], names=["block", "counts"])
+
+
+def _triple_filter(hashed: DataFrame, frequent: Broadcast, least: int) -> HashFilter:
+    """A bitmap of the triples that may occur ``least`` times or more.
+
+    Triples that share a counter can only add to it, so none that is frequent is
+    lacking. The more triples share one, the more rare ones pass: the bitmap only
+    saves work."""
+    enough = min(least, 255)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count_triples(batches, frequent.value, enough)
+
+    def add(block: pa.Table) -> pa.Table:
+        total = np.zeros(_BLOCK, dtype=np.int64)
+        for counts in block["counts"]:
+            total += np.frombuffer(counts.as_py(), dtype=np.uint8)
+        bits = np.packbits(total >= enough, bitorder="little").tobytes()
+        return pa.table({"block": block["block"][:1], "bits": pa.array([bits])})
+
+    bits = np.zeros((COUNTERS // _BLOCK, _BLOCK // 8), dtype=np.uint8)
+    for row in hashed.mapInArrow(count, "block int, counts binary").groupBy("block").applyInArrow(add, "block int, bits binary").collect():
+        bits[row.block] = np.frombuffer(row.bits, dtype=np.uint8)
+    return HashFilter(bits.reshape(-1))
 
 
 def _groups(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +151,7 @@ def _merge(tallies: list[np.ndarray]) -> np.ndarray:
     return merged
 
 
-def _count_phrases(batches: Iterator[pa.RecordBatch], frequent: HashFilter, longest: int) -> Iterator[pa.RecordBatch]:
+def _count_phrases(batches: Iterator[pa.RecordBatch], frequent: HashFilter, triples: HashFilter, longest: int) -> Iterator[pa.RecordBatch]:
     """Counts of the phrases that may be frequent, added up over as many texts as
     ``HELD`` of them allow, each with a pointer to one occurrence."""
     langs: dict[str, int] = {}
@@ -101,7 +160,7 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], frequent: HashFilter, long
         runs, salt = find_runs(part["text"], _CLASSES), _salt(part)
         texts = part["text_hash"].to_numpy()
         lang = np.array([langs.setdefault(x, len(langs)) for x in part["lang"].to_pylist()], dtype=np.int32)
-        for size, at in _likely(runs, frequent, salt, longest):
+        for size, at in _likely(runs, frequent, triples, salt, longest):
             a, b = (_keys(runs, at, size, salt, i) for i in (0, 1)) if size else [salt[runs.text_of[at]]] * 2
             order, begin = _groups(a, b)
             rows, some = np.zeros(len(begin), dtype=_TALLY), order[begin]
@@ -125,7 +184,7 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], frequent: HashFilter, long
             held.append(rows)
             if sum(map(len, held)) > HELD:
                 held = [_merge(held)]
-            if len(held[0]) > HELD // 2:
+            if len(held[0]) > HELD * 3 // 4:
                 yield send(held.pop(0))
                 held.append(np.zeros(0, dtype=_TALLY))
     yield send(_merge(held))
@@ -154,9 +213,10 @@ def count_frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: i
     pairs = hashed.mapInArrow(_count_pairs, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
     pairs.where(F.col("f") >= least).select("key").write.parquet(f"{folder}/pairs")
     frequent = spark.sparkContext.broadcast(hash_filter(spark.read.parquet(f"{folder}/pairs"), "key"))
+    triples = spark.sparkContext.broadcast(_triple_filter(hashed, frequent, least))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_phrases(batches, frequent.value, longest)
+        return _count_phrases(batches, frequent.value, triples.value, longest)
 
     counted = hashed.mapInArrow(count, f"lang string, size int, a long, b long, f long, pointer {_POINTER}")
     counted.groupBy("lang", "size", "a", "b").agg(

@@ -13,10 +13,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matchday.llm.collocations import count_frequent_phrases, score_phrases
+from matchday.llm.collocations import _count_phrases, _triple_filter, count_frequent_phrases, score_phrases
 from matchday.llm.decontamination import find_contamination
 from matchday.llm.fill_middle import fill_in_middle, restored
-from matchday.llm.hash_filter import hash_filter
+from matchday.llm.hash_filter import HashFilter, hash_filter
 from matchday.llm.ngrams import find_runs
 
 UNIT = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
@@ -115,6 +115,19 @@ def test_phrases_are_counted_and_ranked(documents, odd_rows):
     assert {"und", "en"} <= {row[0] for row in expected}
 
 
+def test_rare_phrases_made_of_frequent_pairs_are_not_counted(spark):
+    words = random.Random(3).choices(string.ascii_lowercase[:20], k=8000)  # every pair is common, no triple is
+    texts = [" ".join(words), *["x y z"] * 12]
+    rows = [(text, "en", 7, i) for i, text in enumerate(texts)]
+    hashed = spark.createDataFrame(rows, "text string, lang string, lang_hash long, text_hash long")
+    every_pair = HashFilter(np.full(8, 255, dtype=np.uint8))
+    triples = _triple_filter(hashed, spark.sparkContext.broadcast(every_pair), 10)
+    sizes = Counter()
+    for batch in _count_phrases(iter(hashed.toArrow().to_batches()), every_pair, triples, 5):
+        sizes.update(batch["size"].to_pylist())
+    assert sizes[2] > 390 and (sizes[3], sizes[4], sizes[5]) == (1, 0, 0)
+
+
 def test_scores_pass_64_bits(spark):
     large = 10**12
     rows = [("en", 0, None, 9 * large), ("en", 1, "a", large), ("en", 1, "b", large - 7), ("en", 2, "a b", large - 9)]
