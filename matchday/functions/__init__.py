@@ -13,7 +13,7 @@ from matchday.functions.columns import (
     text_of,
     version_key,
 )
-from matchday.functions.names import normalize_name, normalize_names
+from matchday.functions.names import normalize_name, normalize_written
 
 __all__ = [
     "NULL_KEY_TOKEN",
@@ -21,7 +21,7 @@ __all__ = [
     "iso_instant",
     "json_literal",
     "normalize_name",
-    "normalize_names",
+    "normalize_written",
     "remove_quotes",
     "scd_id",
     "strict_cast",

@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import StringType
 
 
 # Ship this module's code with the UDF so executors need no installed copy.
@@ -38,11 +38,14 @@ def normalize_name(c: Column | str) -> Column:
     return _normalize(F.col(c) if isinstance(c, str) else c)
 
 
-@pandas_udf(ArrayType(StringType()))
-def _normalize_all(lists: pd.Series) -> pd.Series:
-    return lists.map(lambda names: None if names is None else [normalize_text(s) for s in names])
+# White space as :func:`normalize_text` knows it.
+_SPACE = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
 
-def normalize_names(c: Column | str) -> Column:
-    """Normalised forms of all names of an array, in order."""
-    return _normalize_all(F.col(c) if isinstance(c, str) else c)
+def normalize_written(c: Column) -> Column:
+    """Normalised form of any text (see :func:`normalize_text`), without Python workers.
+
+    For columns of whole texts, of which few repeat. Composing characters is
+    left to the ICU library that Spark itself brings along."""
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), F.coalesce(c, F.lit("")), F.lit(False))
+    return F.when(c.isNotNull(), F.trim(F.regexp_replace(F.lower(composed), _SPACE, " ")))

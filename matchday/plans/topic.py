@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from matchday.functions import decode_json_string, normalize_name, normalize_names, strip_edge_quotes
+from matchday.functions import decode_json_string, normalize_name, normalize_written, strip_edge_quotes
 from matchday.operators.graph import connected_components
 from matchday.operators.history import run_steps, run_times
 from matchday.operators.incremental import materialize
@@ -414,12 +414,12 @@ def tags_against_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     A text is searched for all names at once: its phrases with as many pieces as
     some name has are joined to the names. Tags and phrases of a message are
     compared in its own row, so only names that are found are counted."""
-    names = latest_players(spark, tables_dir).select("name").distinct().select(normalize_name("name").alias("player"))
+    names = latest_players(spark, tables_dir).select("name").distinct().select(normalize_written(F.col("name")).alias("player"))
     names = names.where("player != ''").distinct().withColumn("pieces", _pieces("player"))
     lengths = names.agg(F.collect_set(F.size("pieces"))).scalar()
     posts = messages(spark, tables_dir).select(
-        normalize_name(decode_json_string("tweet")).alias("text"),
-        F.array_distinct(F.coalesce(normalize_names(decoded_players()), F.array().cast("array<string>"))).alias("tagged"),
+        normalize_written(decode_json_string("tweet")).alias("text"),
+        F.array_distinct(F.coalesce(F.transform(decoded_players(), normalize_written), F.array().cast("array<string>"))).alias("tagged"),
         lengths.alias("lengths"),
     )
     posts = posts.select("tagged", "lengths", F.coalesce(_pieces("text"), F.array().cast("array<string>")).alias("pieces"))

@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import unicodedata
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from matchday.functions import normalize_written
+from matchday.functions.names import normalize_text
 from matchday.operators.mentions import conform_schema
 from matchday.plans import listings, topic
 from matchday.sources.tables import TABLE_SCHEMAS
@@ -202,3 +205,11 @@ def test_names_are_found_in_texts_only_as_whole_words(spark, scratch_dir):
     })
     found = {r.player: (r.both, r.tagged_only, r.written_only) for r in topic.tags_against_texts(spark, tables).collect()}
     assert found == {"ann lee": (1, 1, 0), "bo": (0, 0, 2), "d'or jr.": (0, 0, 1), "!kai": (1, 0, 0), "jos\u00e9": (0, 0, 1)}
+
+
+def test_texts_are_normalised_like_names(spark):
+    known = [chr(c) for c in range(1, 0x3100) if unicodedata.category(chr(c)) != "Cn"]  # to this version of Python
+    texts = [f"{c}\u0301 A{c} " for c in known]  # made-up texts, every space and many letters
+    texts += ["\u0391\u03a3 \u0391\u03a3.", "\u0130", "\u1100\u1161\u11a8", " \t", "", None]
+    rows = spark.createDataFrame([(x,) for x in texts], "x string").select("x", normalize_written(F.col("x")).alias("found"))
+    assert [r for r in rows.collect() if r.found != normalize_text(r.x)] == []
