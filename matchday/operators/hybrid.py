@@ -32,41 +32,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def overlay(t: DataFrame, s: DataFrame, d: DataFrame | None, *, key: str, version_key: str,
+def overlay(t: DataFrame, s: DataFrame, d: DataFrame | None, *, key: str,
             type1: list[str], type1_hash: Callable[[Callable[[str], Column]], Column],
             stored_hash: str, run_ts: Column, output: list[str]) -> DataFrame:
-    """Dimension rows for history versions ``t`` (see module notes).
+    """Dimension rows that are new or changed (see module notes).
 
-    ``d`` holds at most one row for each ``key``, the open one. It is found by
-    ``key`` like the source row, so the versions move once for both.
+    In a first build ``t`` holds all history versions. Later it holds those the
+    run inserted or closed, and ``d`` the open dimension rows before the run, at
+    most one for each ``key``. The other versions are as ``d`` has them, and the
+    row of an inserted version is the version itself.
     """
-    sj = s.select(key, *type1).withColumn("_s", F.lit(True))
-    j = t.alias("t").join(sj.alias("s"), F.col(f"t.{key}") == F.col(f"s.{key}"), "left")
-    t_open = F.col("t.dbt_valid_to").isNull()
+    live = s.select(key, *type1).withColumn("_s", F.lit(True)).alias("s")
     h_s = F.when(F.col("s._s"), type1_hash(lambda c: F.col(f"s.{c}")))
-    values: dict[str, Column] = {}
     if d is None:
-        cond = t_open & (F.col(f"t.{stored_hash}") != h_s)
-        for c in type1:
-            values[c] = F.when(cond, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}"))
-        values["dbt_updated_at"] = F.when(cond, run_ts).otherwise(F.col("t.dbt_updated_at"))
-    else:
-        dj = d.select(key, version_key, *type1, "dbt_updated_at", "dbt_valid_to")
-        j = j.join(dj.alias("d"), F.col(f"t.{key}") == F.col(f"d.{key}"), "left")
-        d_exists = F.col(f"t.{version_key}").eqNullSafe(F.col(f"d.{version_key}"))
-        h_d = F.when(d_exists, type1_hash(lambda c: F.col(f"d.{c}")))
-        differs = h_d != h_s
-        take_s = F.col("d.dbt_valid_to").isNull() & d_exists & differs
-        for c in type1:
-            values[c] = (
-                F.when(take_s, F.col(f"s.{c}"))
-                .when(d_exists, F.col(f"d.{c}"))
-                .otherwise(F.col(f"t.{c}"))
-            )
-        values["dbt_updated_at"] = (
-            F.when(t_open & differs, run_ts)
-            .when(d_exists, F.col("d.dbt_updated_at"))
-            .otherwise(F.col("t.dbt_updated_at"))
-        )
-    cols = [values[c].alias(c) if c in values else F.col(f"t.{c}").alias(c) for c in output]
-    return j.select(*cols)
+        j = t.alias("t").join(live, F.col(f"t.{key}") == F.col(f"s.{key}"), "left")
+        take_s = F.col("t.dbt_valid_to").isNull() & (F.col(f"t.{stored_hash}") != h_s)
+        values = {c: F.when(take_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) for c in type1}
+        values["dbt_updated_at"] = F.when(take_s, run_ts).otherwise(F.col("t.dbt_updated_at"))
+        return j.select(*[values.get(c, F.col(f"t.{c}")).alias(c) for c in output])
+
+    ended = t.where(F.col("dbt_valid_to").isNotNull()).select(key, F.col("dbt_valid_to").alias("_end")).alias("t")
+    j = d.select(*output).alias("d").join(live, F.col(f"d.{key}") == F.col(f"s.{key}"), "left")
+    j = j.join(ended, F.col(f"d.{key}") == F.col(f"t.{key}"), "left")
+    # Equal values have equal hashes, so only rows with a difference are hashed.
+    equal = F.lit(True)
+    for c in type1:
+        equal = equal & F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}"))
+    differs = F.when(~equal, type1_hash(lambda c: F.col(f"d.{c}")) != h_s)
+    end = F.col("t._end")
+    values = {c: F.when(differs, F.col(f"s.{c}")).otherwise(F.col(f"d.{c}")) for c in type1}
+    values["dbt_updated_at"] = F.when(end.isNull() & differs, run_ts).otherwise(F.col("d.dbt_updated_at"))
+    values["dbt_valid_to"] = end
+    changed = j.where(differs | end.isNotNull()).select(*[values.get(c, F.col(f"d.{c}")).alias(c) for c in output])
+    return changed.unionByName(t.where(F.col("dbt_valid_to").isNull()).select(*output))

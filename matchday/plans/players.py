@@ -100,7 +100,7 @@ def build_player_warehouse(spark: SparkSession, tables_dir: str, root: str | Non
     if reusable and key in _BUILDS:
         return _BUILDS[key]
     root = root or new_run_dir(spark, "player_warehouse")
-    loads = HistoryStore(spark, f"{root}/dim_players")
+    loads = HistoryStore(spark, f"{root}/dim_players", "player_id")
     team_names = teams(spark, tables_dir)
 
     def append_dim(seq: int, run_text: str, touched: DataFrame, source: DataFrame) -> None:
@@ -172,17 +172,11 @@ def dim_players_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def player_change_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each player per snapshot run: new, changed, unchanged or deleted.
-
-    The open versions before run N are the open rows stored by run N-1.
-    """
+    """Each player per snapshot run: new, changed, unchanged or deleted."""
     build = build_player_warehouse(spark, tables_dir)
     runs = spark.createDataFrame(list(enumerate(build.runs, start=1)), "seq int, run_text string")
-    before = (
-        build.history.touched_by_runs()
-        .where(F.col("state") == "open")
-        .select((F.col("seq") + 1).alias("seq"), "id", "name", "team_id")
-    )
+    # The open versions before a run are those after the run before it.
+    before = build.history.open_after_runs().select((F.col("seq") + 1).alias("seq"), "id", "name", "team_id")
     src = (
         table(spark, tables_dir, "player_states")
         .dropDuplicates(["run_ts", "id"])

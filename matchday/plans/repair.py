@@ -5,15 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators.history import run_times
+from matchday.operators.history import HistoryStore, run_times
 from matchday.plans.common import table
 from matchday.plans.listings import build_listing_warehouse
 from matchday.plans.players import build_player_warehouse
 from matchday.session import new_run_dir
 
 
-def _changed_versions(before: DataFrame, after: DataFrame, name: str, key: str) -> DataFrame:
-    """Versions that only one of two states of a table has, or that differ between them."""
+def _written_since(store: HistoryStore, late: str | None, runs: list[str]) -> DataFrame:
+    """Keys that the late run or one after it wrote, or those runs without it.
+
+    ``runs`` are the runs in the store. All other keys have the same rows whether
+    the late extract is in or not."""
+    if not runs:
+        return store.spark.createDataFrame([], f"{store.key} bigint")
+    shared = sum(late is None or run < late for run in runs)
+    return store.touched_by_runs().where(F.col("seq") > shared).select(store.key)
+
+
+def _changed_versions(before: DataFrame, after: DataFrame, written: DataFrame, name: str, key: str) -> DataFrame:
+    """Versions of the ``written`` keys that only one of two states of a table has,
+    or that differ between them."""
+    before, after = (state.join(written, key, "left_semi") for state in (before, after))
     columns = [c for c in after.columns if c not in (key, "dbt_valid_from")]
 
     def packed(state: DataFrame, side: str) -> DataFrame:
@@ -44,18 +57,23 @@ def late_extract_repair(spark: SparkSession, tables_dir: str, root: str | None =
     players = build_player_warehouse(spark, tables_dir, f"{root}/players", without=late)
     # Files of the state before stay as they are, so it can be read after the repair.
     before = [players.history.history(), players.dim(spark)]
+    written = [_written_since(store, late, players.runs) for store in (players.history, players.loads)]
     players = build_player_warehouse(spark, tables_dir, f"{root}/players")
     after = [players.history.history(), players.dim(spark)]
+    written_again = [_written_since(store, late, players.runs) for store in (players.history, players.loads)]
 
     late = _late_run(spark, tables_dir, "listing_states")
     listings = build_listing_warehouse(spark, tables_dir, f"{root}/listings", without=late)
     before += [listings.history.history(), listings.dimension()]
+    written += [_written_since(store, late, listings.runs) for store in (listings.history, listings.dim)]
     listings = build_listing_warehouse(spark, tables_dir, f"{root}/listings")
     after += [listings.history.history(), listings.dimension()]
+    written_again += [_written_since(store, late, listings.runs) for store in (listings.history, listings.dim)]
+    written = [first.union(again) for first, again in zip(written, written_again, strict=True)]
 
     names = ["player_history_snapshot", "dim_players", "listing_history_snapshot", "dim_listing"]
     keys = ["id", "player_id", "listid", "listid"]
-    first, *others = (_changed_versions(*x) for x in zip(before, after, names, keys, strict=True))
+    first, *others = (_changed_versions(*x) for x in zip(before, after, written, names, keys, strict=True))
     for other in others:
         first = first.unionByName(other)
     return first

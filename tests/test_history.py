@@ -135,6 +135,14 @@ def test_hybrid_listing_dimension_and_rebuild(spark, scratch_dir):
     assert drift == {_key(2, R1): ["dbt_updated_at"], _key(4, R1): ["numtickets"]}
 
 
+def test_runs_write_only_the_versions_they_change(spark, scratch_dir):
+    build = listings.build_listing_warehouse(spark, listing_tables(spark, scratch_dir), f"{scratch_dir}/built")
+    moved = {(2, 3, R1), (2, 3, R2), (2, 4, R1), (2, 4, R2), (2, 6, R2)}
+    for store, expected in ((build.history, moved), (build.dim, moved | {(2, 2, R1), (3, 3, R2)})):
+        rows = store.touched_by_runs().where("seq > 1").select("seq", "listid", "dbt_valid_from").collect()
+        assert Counter(map(tuple, rows)) == Counter(expected)
+
+
 def test_history_laws_on_generated_tables(spark, tables):
     for hist, key in ((listings.listing_history_snapshot(spark, tables), "listid"),
                       (players.player_history_snapshot(spark, tables), "id")):
