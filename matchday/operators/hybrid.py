@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 def overlay(t: DataFrame, s: DataFrame, d: DataFrame | None, *, key: str,
             type1: list[str], type1_hash: Callable[[Callable[[str], Column]], Column],
-            stored_hash: str, run_ts: Column, output: list[str]) -> DataFrame:
+            run_ts: Column, output: list[str]) -> DataFrame:
     """Dimension rows that are new or changed (see module notes).
 
     In a first build ``t`` holds all history versions. Later it holds those the
@@ -43,10 +43,18 @@ def overlay(t: DataFrame, s: DataFrame, d: DataFrame | None, *, key: str,
     row of an inserted version is the version itself.
     """
     live = s.select(key, *type1).withColumn("_s", F.lit(True)).alias("s")
-    h_s = F.when(F.col("s._s"), type1_hash(lambda c: F.col(f"s.{c}")))
+
+    def differs_from_source(side: str) -> Column:
+        """Whether the hashes differ. Equal values have equal hashes, so only rows with a difference are hashed."""
+        equal = F.lit(True)
+        for c in type1:
+            equal = equal & F.col(f"{side}.{c}").eqNullSafe(F.col(f"s.{c}"))
+        h_side, h_s = (type1_hash(lambda c, x=x: F.col(f"{x}.{c}")) for x in (side, "s"))
+        return F.when(~equal & F.col("s._s"), h_side != h_s)
+
     if d is None:
         j = t.alias("t").join(live, F.col(f"t.{key}") == F.col(f"s.{key}"), "left")
-        take_s = F.col("t.dbt_valid_to").isNull() & (F.col(f"t.{stored_hash}") != h_s)
+        take_s = F.col("t.dbt_valid_to").isNull() & differs_from_source("t")
         values = {c: F.when(take_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) for c in type1}
         values["dbt_updated_at"] = F.when(take_s, run_ts).otherwise(F.col("t.dbt_updated_at"))
         return j.select(*[values.get(c, F.col(f"t.{c}")).alias(c) for c in output])
@@ -54,11 +62,7 @@ def overlay(t: DataFrame, s: DataFrame, d: DataFrame | None, *, key: str,
     ended = t.where(F.col("dbt_valid_to").isNotNull()).select(key, F.col("dbt_valid_to").alias("_end")).alias("t")
     j = d.select(*output).alias("d").join(live, F.col(f"d.{key}") == F.col(f"s.{key}"), "left")
     j = j.join(ended, F.col(f"d.{key}") == F.col(f"t.{key}"), "left")
-    # Equal values have equal hashes, so only rows with a difference are hashed.
-    equal = F.lit(True)
-    for c in type1:
-        equal = equal & F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}"))
-    differs = F.when(~equal, type1_hash(lambda c: F.col(f"d.{c}")) != h_s)
+    differs = differs_from_source("d")
     end = F.col("t._end")
     values = {c: F.when(differs, F.col(f"s.{c}")).otherwise(F.col(f"d.{c}")) for c in type1}
     values["dbt_updated_at"] = F.when(end.isNull() & differs, run_ts).otherwise(F.col("d.dbt_updated_at"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import itertools
 import os
 from collections import Counter
@@ -143,6 +144,20 @@ def test_runs_write_only_the_versions_they_change(spark, scratch_dir):
         assert Counter(map(tuple, rows)) == Counter(expected)
 
 
+def test_a_later_run_stores_its_changes_in_few_files_and_no_hashes(spark, scratch_dir):
+    # Made-up players; every second one changes teams at the second run.
+    everyone = spark.range(200).select("id", F.lit("Ann").alias("name"))
+    first = everyone.select(F.lit(R1).cast("timestamp_ntz").alias("run_ts"), "id", "name", F.lit(1).alias("team_id"))
+    moved = (F.col("id") % 2 + 1).cast("int")
+    second = everyone.select(F.lit(R2).cast("timestamp_ntz").alias("run_ts"), "id", "name", moved.alias("team_id"))
+    store = maintain_history(spark, first.union(second), players.PLAYER_SPEC, scratch_dir)
+    for state in ("open", "closed"):
+        files = glob.glob(f"{scratch_dir}/runs/take=*/seq=000002/state={state}/*.parquet")
+        assert len(files) == 1
+        assert "dbt_scd_id" not in spark.read.parquet(*files).columns
+    assert store.history().select("dbt_scd_id").distinct().count() == 300
+
+
 def test_history_laws_on_generated_tables(spark, tables):
     for hist, key in ((listings.listing_history_snapshot(spark, tables), "listid"),
                       (players.player_history_snapshot(spark, tables), "id")):
