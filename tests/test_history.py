@@ -144,6 +144,16 @@ def test_runs_write_only_the_versions_they_change(spark, scratch_dir):
         assert Counter(map(tuple, rows)) == Counter(expected)
 
 
+def test_versions_move_once_and_without_their_keys(spark, scratch_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    build = listings.build_listing_warehouse(session, listing_tables(spark, scratch_dir), f"{scratch_dir}/built")
+    assert "listing_key" not in spark.read.parquet(f"{scratch_dir}/built/dim_listing/runs").columns
+    joined = build.history.history().join(session.range(9).withColumnRenamed("id", "listid"), "listid")
+    # One exchange each for the versions, the runs that wrote last and the other table.
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+
+
 def test_a_later_run_stores_its_changes_in_few_files_and_no_hashes(spark, scratch_dir):
     # Made-up players; every second one changes teams at the second run.
     everyone = spark.range(200).select("id", F.lit("Ann").alias("name"))
