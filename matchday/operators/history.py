Late extract repair: compare only what the runs from the late one on wrote (late_extract_repair)

Symptom: late_extract_repair reads and shuffles both full states of every table to list the versions that a late extract changes.
Evidence: With 235,000 listing rows the query read 3,355,409 rows and shuffled 61 MB; earlier runs' versions were read twice for each listing table, though they are the same in both states.
Fix: The comparison reads the rows that the redone runs wrote in each state, and the open versions before them once. Computed keys and hashes follow from the compared columns and no longer move.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1352 -> 1324 s, shuffle 6.98 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 6.15 GB, longest task 6 -> 2 s, peak JVM execution memory of a task 319 -> 285 MB; at 6 GB of input CPU 4354 -> 3279 s, shuffle 42.56 -> 35.46 GB, spill 0.00 -> 0.00 GB, read 52.43 -> 35.70 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 403 -> 352 MB; with hot keys, at 1 GB of input CPU 2331 -> 1607 s, shuffle 17.76 -> 12.36 GB, spill 0.00 -> 0.00 GB, read 12.81 -> 8.88 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -57,10 +57,15 @@ class Scd2Spec:
         extra = [c for c in self.on_insert if c not in self.leading]
         return self.leading + self.columns + extra + HISTORY_COLUMNS
 
+    @property
+    def computed(self) -> list[str]:
+        """The columns that follow from the others."""
+        return [*self.on_insert, "dbt_scd_id"]
+
     @property
     def stored(self) -> list[str]:
         """The columns that the others are computed from."""
-        return [c for c in self.output if c not in self.on_insert and c != "dbt_scd_id"]
+        return [c for c in self.output if c not in self.computed]
 
     def with_computed(self, versions: DataFrame) -> DataFrame:
         """Versions in ``output`` order, with the columns that follow from their values and start."""
@@ -264,28 +269,30 @@ class HistoryStore:
         runs = self._runs().where(F.col("seq") <= seq)
         return self._without_replaced(runs.where(F.col("state") == "open"), runs, seq)
 
-    def _without_replaced(self, rows: DataFrame, runs: DataFrame, seq: int) -> DataFrame:
-        """The rows without open ones that a later run of the first ``seq`` replaced."""
-        if seq > 1:
+    def _without_replaced(self, rows: DataFrame, runs: DataFrame, seq: int, since: int = 0) -> DataFrame:
+        """The rows without open ones that a later run replaced, for runs after ``since`` up to ``seq``."""
+        first = since + 1
+        if seq > first:
             # The first run replaces nothing, so only the changes since then are grouped.
-            last = runs.where(F.col("seq") > 1).groupBy(F.col(self.key).alias("_key")).agg(F.max("seq").alias("_last"))
+            last = runs.where(F.col("seq") > first).groupBy(F.col(self.key).alias("_key")).agg(F.max("seq").alias("_last"))
             rows = rows.join(last, F.col(self.key) == F.col("_key"), "left").where(
                 (F.col("state") == "closed") | F.col("_last").isNull() | (F.col("_last") == F.col("seq"))
             )
         return rows.drop("seq", "state", "_key", "_last")
 
-    def history(self) -> DataFrame:
+    def history(self, since: int = 0) -> DataFrame:
         """Every version: the closed parts of all runs plus the open versions after the last.
 
-        Closed versions take part in the join on the key too, so all versions of a key
-        lie together for later joins on it."""
+        With ``since``, only versions written by the runs after that one; all others are
+        as they were after it. Closed versions take part in the join on the key too, so
+        all versions of a key lie together for later joins on it."""
         done = self.completed()
         if not done:
             if self.schema is None:
                 raise ValueError(f"no history stored at {self.root}")
             return self._computed(self.spark.createDataFrame([], self.schema))
-        runs = self._runs()
-        return self._computed(self._without_replaced(runs, runs, done[-1][0]))
+        runs = self._runs().where(F.col("seq") > since)
+        return self._computed(self._without_replaced(runs, runs, done[-1][0], since))
 
     def open_after_runs(self) -> DataFrame:
         """The versions open after each run, with the run's ``seq``."""

@@ -92,9 +92,10 @@ class ListingWarehouse:
         self.dim = dim
         self.runs = runs
 
-    def dimension(self) -> DataFrame:
-        """The dimension's rows; before the first run it is as empty as the history."""
-        return (self.dim if self.runs else self.history).history().select(*DIM_COLUMNS)
+    def dimension(self, since: int = 0) -> DataFrame:
+        """The dimension's rows, or those that runs after ``since`` wrote; before the
+        first run it is as empty as the history."""
+        return (self.dim if self.runs else self.history).history(since).select(*DIM_COLUMNS)
 
 
 _BUILDS: dict[tuple, ListingWarehouse] = {}

@@ -63,10 +63,11 @@ class PlayerWarehouse:
         self.loads = loads  # the dimension's rows, and a log entry for each run
         self.runs = runs
 
-    def dim(self, spark: SparkSession) -> DataFrame:
+    def dim(self, spark: SparkSession, since: int = 0) -> DataFrame:
+        """The dimension's rows, or those that runs after ``since`` appended."""
         if not self.runs:
             return dimension_rows(self.history.history(), spark.createDataFrame([], "team_id int, team string"))
-        return self.loads.touched_by_runs().drop("seq", "state")
+        return self.loads.touched_by_runs().where(F.col("seq") > since).drop("seq", "state")
 
     def load_log(self) -> list[dict]:
         return [json.loads(text) for _, text in self.loads.completed()]

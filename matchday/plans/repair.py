@@ -2,42 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchday.operators.history import HistoryStore, run_times
+from matchday.operators.history import run_times
 from matchday.plans.common import table
 from matchday.plans.listings import build_listing_warehouse
 from matchday.plans.players import build_player_warehouse
 from matchday.session import new_run_dir
 
 
-def _written_since(store: HistoryStore, late: str | None, runs: list[str]) -> DataFrame:
-    """Keys that the late run or one after it wrote, or those runs without it.
-
-    ``runs`` are the runs in the store. All other keys have the same rows whether
-    the late extract is in or not."""
-    if not runs:
-        return store.spark.createDataFrame([], f"{store.key} bigint")
-    shared = sum(late is None or run < late for run in runs)
-    return store.touched_by_runs().where(F.col("seq") > shared).select(store.key)
-
+def _changed_versions(open_before: DataFrame | None, before: DataFrame, after: DataFrame,
+                      name: str, key: str, computed: Collection[str] = ()) -> DataFrame:
+    """Versions that only one of two states of a table has, or that differ between them.
 
-def _changed_versions(before: DataFrame, after: DataFrame, written: DataFrame, name: str, key: str) -> DataFrame:
-    """Versions of the ``written`` keys that only one of two states of a table has,
-    or that differ between them."""
-    before, after = (state.join(written, key, "left_semi") for state in (before, after))
-    columns = [c for c in after.columns if c not in (key, "dbt_valid_from")]
+    ``before`` and ``after`` are the rows that each state's runs from the late one on
+    wrote; all others are the same in both. A run that changes a key writes the open
+    version it finds, so a version of ``open_before``, the open ones before those runs,
+    that only one state wrote is unchanged in the other. ``computed`` columns follow
+    from the others and are not compared."""
+    columns = [c for c in after.columns if c not in (key, "dbt_valid_from", *computed)]
 
     def packed(state: DataFrame, side: str) -> DataFrame:
         return state.select(F.col(key).alias("id"), F.col("dbt_valid_from").alias("valid_from"), F.struct(*columns).alias(side))
 
     both = packed(before, "old").join(packed(after, "new"), ["id", "valid_from"], "full")
+    if open_before is not None:
+        both = both.join(packed(open_before, "kept"), ["id", "valid_from"], "left").withColumns(
+            {side: F.coalesce(side, "kept") for side in ("old", "new")}
+        )
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     differing = both.where(~F.col("old").eqNullSafe(F.col("new")))
     return differing.select(F.lit(name).alias("table_name"), "id", "valid_from", change.alias("change"))
 
 
+def _shared_runs(late: str | None, runs: list[str]) -> int:
+    """How many of the stored runs come before the late one and so stay as they are."""
+    return sum(late is None or run < late for run in runs)
+
+
 def _late_run(spark: SparkSession, tables_dir: str, name: str) -> str | None:
     """The source's next-to-last extract, which stands for the one that comes late."""
     runs = run_times(table(spark, tables_dir, name))
@@ -55,25 +60,25 @@ def late_extract_repair(spark: SparkSession, tables_dir: str, root: str | None =
     root = root or new_run_dir(spark, "late_extract_repair")
     late = _late_run(spark, tables_dir, "player_states")
     players = build_player_warehouse(spark, tables_dir, f"{root}/players", without=late)
+    shared = _shared_runs(late, players.runs)
     # Files of the state before stay as they are, so it can be read after the repair.
-    before = [players.history.history(), players.dim(spark)]
-    written = [_written_since(store, late, players.runs) for store in (players.history, players.loads)]
+    open_before = [players.history.open_versions(shared) if shared else None, None]  # the dimension only grows
+    before = [players.history.history(shared), players.dim(spark, shared)]
     players = build_player_warehouse(spark, tables_dir, f"{root}/players")
-    after = [players.history.history(), players.dim(spark)]
-    written_again = [_written_since(store, late, players.runs) for store in (players.history, players.loads)]
+    after = [players.history.history(shared), players.dim(spark, shared)]
 
     late = _late_run(spark, tables_dir, "listing_states")
     listings = build_listing_warehouse(spark, tables_dir, f"{root}/listings", without=late)
-    before += [listings.history.history(), listings.dimension()]
-    written += [_written_since(store, late, listings.runs) for store in (listings.history, listings.dim)]
+    shared = _shared_runs(late, listings.runs)
+    open_before += [store.open_versions(shared) if shared else None for store in (listings.history, listings.dim)]
+    before += [listings.history.history(shared), listings.dimension(shared)]
     listings = build_listing_warehouse(spark, tables_dir, f"{root}/listings")
-    after += [listings.history.history(), listings.dimension()]
-    written_again += [_written_since(store, late, listings.runs) for store in (listings.history, listings.dim)]
-    written = [first.union(again) for first, again in zip(written, written_again, strict=True)]
+    after += [listings.history.history(shared), listings.dimension(shared)]
 
     names = ["player_history_snapshot", "dim_players", "listing_history_snapshot", "dim_listing"]
     keys = ["id", "player_id", "listid", "listid"]
-    first, *others = (_changed_versions(*x) for x in zip(before, after, written, names, keys, strict=True))
+    computed = [players.history.spec.computed, (), listings.history.spec.computed, listings.dim.spec.computed]
+    first, *others = (_changed_versions(*x) for x in zip(open_before, before, after, names, keys, computed, strict=True))
     for other in others:
         first = first.unionByName(other)
     return first

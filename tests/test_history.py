@@ -416,6 +416,15 @@ def test_history_queries_accept_empty_sources(spark, scratch_dir):
         assert query(spark, tables_dir).count() == 0
 
 
+def test_repair_compares_only_what_the_late_run_and_those_after_it_wrote(spark, scratch_dir):
+    # Run 2 changes listings 3, 4 and 6; listings 1 and 5 stay as run 1 wrote them.
+    build = listings.build_listing_warehouse(spark, listing_tables(spark, scratch_dir), f"{scratch_dir}/built")
+    for rows in (build.history.history(1), build.dimension(1)):
+        assert {1, 5}.isdisjoint(row.listid for row in rows.collect())
+    whole = Counter(map(tuple, build.history.history().where("listid in (3, 4, 6)").collect()))
+    assert Counter(map(tuple, build.history.history(1).where("listid in (3, 4, 6)").collect())) == whole
+
+
 def test_late_extract_repair_lists_what_the_extract_changes(spark, small_tables, scratch_dir):
     found = Counter(map(tuple, repair.late_extract_repair(spark, small_tables).collect()))
     run = "2026-03-04 02:00:00.000000"
