@@ -20,7 +20,7 @@ from matchday.operators.changes import (
     latest_per_key,
     live_rows,
 )
-from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history, run_literal, run_times
+from matchday.operators.history import HistoryStore, Scd2Spec, maintain_history, run_files, run_literal, run_times
 from matchday.operators.incremental import guard_schema, newer_than
 from matchday.plans.common import table
 from matchday.session import fingerprint, new_run_dir
@@ -120,7 +120,7 @@ def build_player_warehouse(spark: SparkSession, tables_dir: str, root: str | Non
     src = table(spark, tables_dir, "player_states")
     if without is not None:
         src = src.where(F.col("run_ts") != run_literal(without))
-    history = maintain_history(spark, src, PLAYER_SPEC, f"{root}/history", after_run=append_dim)
+    history = maintain_history(spark, src, PLAYER_SPEC, f"{root}/history", after_run=append_dim, files=run_files(src))
     build = PlayerWarehouse(history, loads, [r for _, r in history.completed()])
     if reusable:
         _BUILDS[key] = build

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchday.plans import lookups
 from matchday.operators import incremental, keyed
-from matchday.operators.history import HistoryStore, maintain_history
+from matchday.operators.history import HistoryStore, maintain_history, run_files, run_times
 from matchday.plans import listings, players, repair
 from matchday.sources.tables import TABLE_SCHEMAS
 from tests.helpers import write_tables
@@ -154,6 +154,23 @@ def test_versions_move_once_and_without_their_keys(spark, scratch_dir):
     assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
 
 
+def test_a_run_reads_only_the_files_that_hold_it(spark, scratch_dir):
+    # Made-up players: run 1 lies in two files, one of them shared with run 2.
+    parts = [[(R1, 1, "Ann", 1)], [(R1, 2, "Bea", 1), (R2, 1, "Ann", 2)], [(R2, 2, "Bea", 1)]]
+    for part in parts:
+        spark.createDataFrame(part, PLAYER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/a b")
+    extracts = spark.read.parquet(f"{scratch_dir}/a b")
+    files = run_files(extracts)
+    assert list(files) == run_times(extracts) and [len(x) for x in files.values()] == [2, 2]
+    found, whole = (
+        maintain_history(spark, extracts, players.PLAYER_SPEC, f"{scratch_dir}/{name}", files=given).history().collect()
+        for name, given in (("found", files), ("whole", None))
+    )
+    assert Counter(map(tuple, found)) == Counter(map(tuple, whole)) and len(found) == 3
+    first = extracts.where(F.col("_metadata.file_path").isin(files[run_times(extracts)[0]]))
+    assert first.rdd.getNumPartitions() <= 2 and first.count() == 3
+
+
 def test_a_later_run_stores_its_changes_in_few_files_and_no_hashes(spark, scratch_dir):
     # Made-up players; every second one changes teams at the second run.
     everyone = spark.range(200).select("id", F.lit("Ann").alias("name"))
